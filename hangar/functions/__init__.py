@@ -3,6 +3,7 @@
 from hangar.functions.calendar import date_key, month_code, month_length, year_of, year_text
 from hangar.functions.rounding import (
     decimal_hundredths,
+    floor_ratio,
     round_half_even_ratio,
     round_half_up_ratio,
     rounded_ratio,
@@ -22,6 +23,7 @@ __all__ = [
     "MICROS_PER_MINUTE",
     "date_key",
     "decimal_hundredths",
+    "floor_ratio",
     "micros_between",
     "month_code",
     "month_length",

@@ -95,3 +95,9 @@ def sql_round_half_even_ratio(num: str, den: str) -> str:
         f"(CASE WHEN {twice_rest} > {b} OR ({twice_rest} = {b} AND {q} % 2 = 1) "
         f"THEN {q} + 1 ELSE {q} END)"
     )
+
+
+def floor_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
+    """Truncating integer division ``num div den`` of non-negative integers, exact; NULL for ``den = 0``."""
+    a, b = _integral(num), _integral(den)
+    return F.when(b != 0, _quotient(a, b).cast("long"))

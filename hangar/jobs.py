@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from hangar import sources as src
 from hangar.operators import flights as fl
+from hangar.operators import integrity
 from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
-from hangar.plans import kpis
+from hangar.plans import fleet, kpis, logbook, reconcile, refresh, source_kpis
 from hangar.plans import warehouse as wh
+from hangar.session import warehouse_root
 
 
 def load(spark: SparkSession, source_dir: str) -> src.FleetSources:
@@ -188,3 +190,128 @@ def kpi_reporting(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_reporting_per_role(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report rates per manufacturer, year and role, from the warehouse."""
     return kpis.kpi_reporting_per_role(build(spark, source_dir).warehouse)
+
+
+def fact_logbook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The logbook fact; fails naming the key when a reporteur has two roles in one aircraft-month."""
+    return logbook.checked_fact_logbook(build(spark, source_dir).report_counts)
+
+
+def logbook_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The logbook fact joined to its reporteur's role and airport."""
+    sources = load(spark, source_dir)
+    kept = wh.build_warehouse(sources).kept_reports
+    return logbook.logbook_build(kept, sources.staff)
+
+
+def fleet_by_manufacturer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The registrations of each manufacturer name in the registry."""
+    return fleet.fleet_by_manufacturer(load(spark, source_dir).aircraft)
+
+
+def fleet_size_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft counted by the per-aircraft KPIs, per manufacturer and year."""
+    return fleet.fleet_size_by_year(build(spark, source_dir).warehouse)
+
+
+# Source-direct KPIs ----------------------------------------------------------------------------
+
+
+def manufacturer_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every registration seen in the operational tables with its source-side manufacturer label."""
+    return source_kpis.manufacturer_lookup(load(spark, source_dir))
+
+
+def activity_union(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw flights and slots stacked into one activity table."""
+    return source_kpis.activity_union(load(spark, source_dir))
+
+
+def source_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Utilization KPIs straight from the raw flights and slots."""
+    return source_kpis.source_utilization(load(spark, source_dir))
+
+
+def source_reporting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report rates straight from the raw reports and flights."""
+    return source_kpis.source_reporting(load(spark, source_dir))
+
+
+def source_reporting_per_role(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-class report rates straight from the raw reports and flights."""
+    return source_kpis.source_reporting_per_role(load(spark, source_dir))
+
+
+def classify_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights per manufacturer, year and warehouse delay class."""
+    return source_kpis.classify_delays(load(spark, source_dir))
+
+
+def classify_delays_uncapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights and source-rule delays per manufacturer label and year."""
+    return source_kpis.classify_delays_uncapped(load(spark, source_dir))
+
+
+def reconcile_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse KPIs beside their source-direct twins, where the two disagree."""
+    sources = load(spark, source_dir)
+    warehouse = wh.build_warehouse(sources).warehouse
+    return reconcile.reconcile(
+        [
+            ("utilization", kpis.kpi_utilization(warehouse), source_kpis.source_utilization(sources), reconcile.UTILIZATION_KPIS),
+            ("reporting", kpis.kpi_reporting(warehouse), source_kpis.source_reporting(sources), reconcile.RATE_KPIS),
+            (
+                "reporting_per_role",
+                kpis.kpi_reporting_per_role(warehouse),
+                source_kpis.source_reporting_per_role(sources),
+                reconcile.RATE_KPIS,
+            ),
+        ]
+    )
+
+
+# Checks, reject log and publishing ----------------------------------------------------------
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate or NULL keys of the seven candidate warehouse tables."""
+    return integrity.primary_key_problems(build(spark, source_dir, strict=False).warehouse.tables())
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidate warehouse rows whose aircraft, month, date or reporteur has no parent."""
+    return integrity.foreign_key_problems(build(spark, source_dir, strict=False).warehouse.tables())
+
+
+def reject_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the reject log of the overlap and unknown-aircraft rules, replacing the previous one."""
+    root = warehouse_root(spark, source_dir)
+    refresh.publish(spark, root, {"reject_log": build(spark, source_dir).warehouse.reject_log})
+    return refresh.open_table(spark, root, "reject_log")
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and publish the whole warehouse; one row per published table with its row count."""
+    return refresh.full_refresh(spark, load(spark, source_dir), warehouse_root(spark, source_dir))
+
+
+def warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse, then read its seven tables back with their key health."""
+    root = warehouse_root(spark, source_dir)
+    refresh.full_refresh(spark, load(spark, source_dir), root)
+    return refresh.table_health(spark, root)
+
+
+def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check and publish the aircraft and reporteur dimensions; return them read back."""
+    return refresh.load_dimensions(spark, build(spark, source_dir), warehouse_root(spark, source_dir))
+
+
+def load_date_snowflake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the month and then the day dimension; return days with month and year."""
+    return refresh.load_date_snowflake(spark, build(spark, source_dir), warehouse_root(spark, source_dir))
+
+
+def load_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check and publish the three facts; return a summary per fact."""
+    return refresh.load_facts(spark, build(spark, source_dir), warehouse_root(spark, source_dir))

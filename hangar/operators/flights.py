@@ -264,3 +264,34 @@ def as_flight_sums(totals: DataFrame, period: str) -> DataFrame:
         "delays",
         per_unit("delay_us", MICROS_PER_MINUTE).alias("delay_minutes"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the flight_legs table.
+
+VALIDATE_FLIGHT_SOURCES_SQL = """
+SELECT problem, flight_id, aircraftregistration, scheduleddeparture FROM (
+  SELECT CASE WHEN cancelled IS NULL THEN 'null_cancelled'
+      WHEN cancelled = false AND (actualdeparture IS NULL OR actualarrival IS NULL) THEN 'missing_actual_time' END AS problem,
+    flight_id, aircraftregistration, scheduleddeparture
+  FROM flight_legs WHERE aircraftregistration IS NOT NULL)
+WHERE problem IS NOT NULL"""
+
+STAGE_FLIGHTS_SQL = """
+WITH repaired AS (
+  SELECT * REPLACE (
+      CASE WHEN cancelled = false AND actualdeparture > actualarrival THEN actualarrival ELSE actualdeparture END AS actualdeparture,
+      CASE WHEN cancelled = false AND actualdeparture > actualarrival THEN actualdeparture ELSE actualarrival END AS actualarrival)
+  FROM flight_legs WHERE aircraftregistration IS NOT NULL
+),
+measured AS (
+  SELECT *, CASE WHEN cancelled THEN NULL ELSE epoch_us(actualarrival) - epoch_us(scheduledarrival) END AS d FROM repaired
+)
+SELECT aircraftregistration AS aircraft_id, CAST(scheduleddeparture AS DATE) AS flight_date,
+  strftime(scheduleddeparture, '%Y-%m') AS month_code,
+  CASE WHEN cancelled THEN 0.0 ELSE CAST(epoch_us(actualarrival) - epoch_us(actualdeparture) AS DOUBLE) / 3600000000 END AS flight_hours,
+  CASE WHEN cancelled THEN 0 ELSE 1 END AS take_off,
+  CASE WHEN cancelled THEN 1 ELSE 0 END AS cancellation,
+  CAST(d AS DOUBLE) / 60000000 AS arrival_delay_minutes,
+  CASE WHEN d > 900000000 AND d < 21600000000 THEN 1 ELSE 0 END AS delayed,
+  CASE WHEN d > 900000000 AND d < 21600000000 THEN CAST(d AS DOUBLE) / 60000000 ELSE 0.0 END AS delay_minutes
+FROM measured"""

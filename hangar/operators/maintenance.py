@@ -64,3 +64,19 @@ def maintenance_by_month(slots: DataFrame) -> DataFrame:
         per_unit("scheduled_us", MICROS_PER_DAY).alias("adoss"),
         per_unit("unscheduled_us", MICROS_PER_DAY).alias("adosu"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the maintenance_slots table.
+
+OUT_OF_SERVICE_DAYS_SQL = """
+SELECT slotid, aircraftregistration AS aircraft_id, strftime(scheduleddeparture, '%Y-%m') AS month_code,
+  CAST(epoch_us(scheduledarrival) - epoch_us(scheduleddeparture) AS DOUBLE) / 86400000000 AS days,
+  CASE WHEN programmed THEN CAST(epoch_us(scheduledarrival) - epoch_us(scheduleddeparture) AS DOUBLE) / 86400000000 ELSE 0.0 END AS adoss,
+  CASE WHEN programmed THEN 0.0 ELSE CAST(epoch_us(scheduledarrival) - epoch_us(scheduleddeparture) AS DOUBLE) / 86400000000 END AS adosu
+FROM maintenance_slots"""
+
+MAINTENANCE_BY_MONTH_SQL = """
+SELECT aircraftregistration AS aircraft_id, strftime(scheduleddeparture, '%Y-%m') AS month_code,
+  CAST(sum(CASE WHEN programmed THEN epoch_us(scheduledarrival) - epoch_us(scheduleddeparture) ELSE 0 END) AS DOUBLE) / 86400000000 AS adoss,
+  CAST(sum(CASE WHEN programmed THEN 0 ELSE epoch_us(scheduledarrival) - epoch_us(scheduleddeparture) END) AS DOUBLE) / 86400000000 AS adosu
+FROM maintenance_slots WHERE aircraftregistration IS NOT NULL GROUP BY 1, 2"""

@@ -89,3 +89,11 @@ def report_counts(kept: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("reports"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the report and registry tables.
+
+VALIDATE_REPORT_AIRCRAFT_SQL = """
+SELECT workorderid, aircraftregistration, reporteurid, reportingdate,
+  coalesce(aircraftregistration IN (SELECT aircraft_reg_code FROM aircraft_registry), false) AS known
+FROM postflight_reports"""

@@ -187,3 +187,11 @@ def scan_aircraft_lookup(sources: FleetSources) -> DataFrame:
 def scan_personnel_lookup(sources: FleetSources) -> DataFrame:
     """The maintenance staff lookup of employee ids and home airports."""
     return sources.staff.select(*schemas.MAINTENANCE_STAFF.fieldNames())
+
+
+# Reference SQL (DuckDB dialect) of the scans: the declared columns, unchanged.
+SCAN_FLIGHTS_SQL = f"SELECT {', '.join(schemas.FLIGHT_COLUMNS)} FROM flight_legs"
+SCAN_MAINTENANCE_SQL = f"SELECT {', '.join(schemas.SLOT_COLUMNS)} FROM maintenance_slots"
+SCAN_REPORTS_SQL = f"SELECT {', '.join(schemas.REPORT_COLUMNS)} FROM postflight_reports"
+SCAN_AIRCRAFT_LOOKUP_SQL = f"SELECT {', '.join(schemas.AIRCRAFT_REGISTRY.fieldNames())} FROM aircraft_registry"
+SCAN_PERSONNEL_LOOKUP_SQL = f"SELECT {', '.join(schemas.MAINTENANCE_STAFF.fieldNames())} FROM maintenance_staff"

@@ -16,7 +16,7 @@ from hangar.operators import flights as fl
 from hangar.operators import integrity
 from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
-from hangar.plans import fleet, kpis, logbook, reconcile, refresh, source_kpis
+from hangar.plans import fleet, kpis, logbook, olap, reconcile, refresh, source_kpis
 from hangar.plans import warehouse as wh
 from hangar.session import warehouse_root
 
@@ -315,3 +315,26 @@ def load_date_snowflake(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check and publish the three facts; return a summary per fact."""
     return refresh.load_facts(spark, build(spark, source_dir), warehouse_root(spark, source_dir))
+
+
+# OLAP roll-ups -------------------------------------------------------------------------------
+
+
+def rollup_hours_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flight hours and take-offs by aircraft, model or manufacturer and by day, month or year."""
+    return olap.rollup_hours_cycles(build(spark, source_dir).warehouse)
+
+
+def rollup_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Availability and punctuality KPIs by aircraft level and by month or year."""
+    return olap.rollup_availability(build(spark, source_dir).warehouse)
+
+
+def rollup_report_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All, pilot and maintenance report rates by aircraft level and by month or year."""
+    return olap.rollup_report_rates(build(spark, source_dir).warehouse)
+
+
+def maintenance_rates_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintenance report rates per engineer airport and aircraft level, over all time."""
+    return olap.maintenance_rates_by_airport(build(spark, source_dir).warehouse)

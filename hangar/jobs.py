@@ -16,7 +16,7 @@ from hangar.operators import flights as fl
 from hangar.operators import integrity
 from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
-from hangar.plans import fleet, kpis, logbook, olap, reconcile, refresh, source_kpis
+from hangar.plans import analytics, fleet, kpis, logbook, olap, reconcile, refresh, source_kpis
 from hangar.plans import warehouse as wh
 from hangar.session import warehouse_root
 
@@ -338,3 +338,75 @@ def rollup_report_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def maintenance_rates_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintenance report rates per engineer airport and aircraft level, over all time."""
     return olap.maintenance_rates_by_airport(build(spark, source_dir).warehouse)
+
+
+# Analytics -------------------------------------------------------------------------------------
+
+
+def delay_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of arrival delays of flown, cleaned flights per manufacturer and year."""
+    return analytics.delay_distribution(build(spark, source_dir))
+
+
+def approx_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile arrival delay per manufacturer and year."""
+    return analytics.approx_delay_percentiles(build(spark, source_dir))
+
+
+def approx_fleet_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active aircraft per manufacturer label and year."""
+    return analytics.approx_fleet_size(load(spark, source_dir))
+
+
+def approx_reporteurs_per_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct maintenance engineers reporting from each airport per year."""
+    sources = load(spark, source_dir)
+    return analytics.approx_reporteurs_per_airport(wh.build_warehouse(sources), sources.staff)
+
+
+def top_delayed_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten aircraft with the highest delay rate in each year."""
+    return analytics.top_delayed_aircraft(build(spark, source_dir).warehouse)
+
+
+def monthly_kpi_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly flight hours per aircraft by manufacturer, with the change from the previous month."""
+    return analytics.monthly_kpi_trend(build(spark, source_dir).warehouse)
+
+
+def overlap_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flown flights and overlap rejects per aircraft and year."""
+    return analytics.overlap_reject_summary(build(spark, source_dir, strict=False))
+
+
+def overlap_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of mutually overlapping flown flights per aircraft."""
+    return analytics.overlap_clusters(build(spark, source_dir, strict=False))
+
+
+def merged_out_of_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintenance slots merged into maximal out-of-service periods per aircraft."""
+    return analytics.merged_out_of_service(load(spark, source_dir))
+
+
+def flight_maintenance_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept flights flown while the same aircraft was booked for maintenance."""
+    sources = load(spark, source_dir)
+    return analytics.flight_maintenance_conflicts(wh.build_warehouse(sources, strict=False), sources.slots)
+
+
+def reporteur_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly activity of each reporting person."""
+    sources = load(spark, source_dir)
+    return analytics.reporteur_activity(wh.build_warehouse(sources), sources.staff)
+
+
+def report_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft-months whose report rate lies over three standard deviations from their model-year mean."""
+    return analytics.report_rate_anomalies(build(spark, source_dir).warehouse)
+
+
+def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows hit by each data-quality issue of each operational table."""
+    sources = load(spark, source_dir)
+    return analytics.data_quality_profile(sources, wh.build_warehouse(sources, strict=False))

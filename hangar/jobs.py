@@ -8,6 +8,8 @@ except the refresh jobs, which write the warehouse and return a summary.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
 from hangar.plans import analytics, fleet, kpis, logbook, olap, reconcile, refresh, source_kpis
 from hangar.plans import warehouse as wh
-from hangar.session import warehouse_root
+from hangar.session import checkpoint_dir, warehouse_root
+from hangar.streaming import jobs as streams
 
 
 def load(spark: SparkSession, source_dir: str) -> src.FleetSources:
@@ -410,3 +413,72 @@ def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows hit by each data-quality issue of each operational table."""
     sources = load(spark, source_dir)
     return analytics.data_quality_profile(sources, wh.build_warehouse(sources, strict=False))
+
+
+# Streaming ------------------------------------------------------------------------------------
+# Each job streams the whole table of ``source_dir`` into a fresh folder under
+# the session's checkpoint folder, waits until everything is consumed, and
+# returns the job's result.
+
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _flights_path(source_dir: str) -> str:
+    return f"{source_dir.rstrip('/')}/flight_legs*.parquet"
+
+
+def _reports_path(source_dir: str) -> str:
+    return f"{source_dir.rstrip('/')}/postflight_reports*.parquet"
+
+
+def stream_flight_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop re-delivered flight rows from the flight stream, keeping each record's first delivery."""
+    base = _stream_folder(spark, "flight_dedup")
+    query = streams.run_flight_dedup(streams.flight_stream(spark, _flights_path(source_dir)), f"{base}/out", f"{base}/checkpoint")
+    query.awaitTermination()
+    return streams.read_flight_dedup(spark, f"{base}/out")
+
+
+def stream_report_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log reports on unknown aircraft as they arrive."""
+    base = _stream_folder(spark, "report_rejects")
+    aircraft = load(spark, source_dir).aircraft
+    query = streams.run_report_rejects(
+        streams.report_stream(spark, _reports_path(source_dir)), aircraft, f"{base}/out", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return streams.read_report_rejects(spark, f"{base}/out")
+
+
+def stream_report_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running logbook counts per aircraft, month, class and reporteur."""
+    base = _stream_folder(spark, "report_counts")
+    aircraft = load(spark, source_dir).aircraft
+    query = streams.run_report_counts(
+        streams.report_stream(spark, _reports_path(source_dir)), aircraft, f"{base}/out", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return streams.read_report_counts(spark, f"{base}/out")
+
+
+def stream_delay_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running daily flown and delayed flight counts per manufacturer."""
+    base = _stream_folder(spark, "delay_monitor")
+    aircraft = load(spark, source_dir).aircraft
+    query = streams.run_delay_monitor(
+        streams.flight_stream(spark, _flights_path(source_dir)), aircraft, f"{base}/out", f"{base}/seen", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return streams.read_delay_monitor(spark, f"{base}/out")
+
+
+def stream_fact_flight_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily flight fact maintained from the flight stream."""
+    base = _stream_folder(spark, "fact_flight_daily")
+    query = streams.run_fact_flight_daily(
+        streams.flight_stream(spark, _flights_path(source_dir)), f"{base}/out", f"{base}/arrived", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return streams.read_fact_flight_daily(spark, f"{base}/out")

@@ -17,8 +17,10 @@ module never deletes anything.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -60,20 +62,32 @@ def _new_version() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _write_table(name: str, df: DataFrame, path: str) -> None:
+    schema = TABLE_SCHEMAS.get(name)
+    out = df.select(*schema.fieldNames()) if schema else df
+    out.sortWithinPartitions(*_SORT_KEYS.get(name, [])).write.mode("errorifexists").parquet(path)
+
+
+def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], parallelism: int = 4) -> DataFrame:
     """Write ``tables`` as one new version and publish them together.
 
-    Returns the manifest rows (table_name, row_count) of this publish.
+    The tables are independent Spark jobs and are submitted concurrently, so
+    small dimensions do not wait behind large facts. Returns the manifest rows
+    (table_name, row_count) of this publish.
     """
     version = _new_version()
-    rows = []
-    for name, df in tables.items():
-        path = f"{root}/versions/{version}/{name}"
-        schema = TABLE_SCHEMAS.get(name)
-        out = df.select(*schema.fieldNames()) if schema else df
-        out.sortWithinPartitions(*_SORT_KEYS.get(name, [])).write.mode("errorifexists").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    paths = {name: f"{root}/versions/{version}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        for future in [pool.submit(_write_table, name, df, paths[name]) for name, df in tables.items()]:
+            future.result()
+    counted = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count"
+        )
+        for name, path in paths.items()
+    ]
+    manifest_rows = functools.reduce(DataFrame.unionByName, counted).collect()
+    manifest = spark.createDataFrame([tuple(r) for r in manifest_rows], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/_manifests/version={version}")
     return manifest.select("table_name", "row_count")
 
@@ -115,17 +129,28 @@ def validate_flights(sources: FleetSources) -> None:
 
 
 def check_candidate(warehouse: Warehouse) -> None:
-    """Fail, naming the offenders, on duplicate or NULL keys and on orphan references."""
+    """Fail, naming the offenders, on duplicate or NULL keys and on orphan references (one Spark job)."""
     tables = warehouse.tables()
-    require_empty(primary_key_problems(tables), "duplicate or NULL warehouse keys")
-    require_empty(foreign_key_problems(tables), "warehouse rows without a parent row")
+    keys = primary_key_problems(tables).select(
+        F.lit("key").alias("check"),
+        "table_name",
+        F.concat_ws(" ", "problem", F.coalesce("key_value", F.lit("NULL"))).alias("detail"),
+        "rows",
+    )
+    references = foreign_key_problems(tables).select(
+        F.lit("reference").alias("check"),
+        F.col("child_table").alias("table_name"),
+        F.concat_ws(" ", F.lit("no"), "reference", "key_value").alias("detail"),
+        F.col("orphan_rows").alias("rows"),
+    )
+    require_empty(keys.unionByName(references), "warehouse keys or references broken")
 
 
-class _Persisted:
-    """Keep a build's shared intermediates cached while its tables are checked and written."""
+class _Cached:
+    """Cache frames while a refresh checks and writes them; release them afterwards."""
 
-    def __init__(self, build: WarehouseBuild):
-        self.frames = [build.annotated_flights, build.daily_totals]
+    def __init__(self, *frames: DataFrame):
+        self.frames = list(frames)
 
     def __enter__(self):
         for df in self.frames:
@@ -137,17 +162,27 @@ class _Persisted:
             df.unpersist()
 
 
+def _materialize(tables: Mapping[str, DataFrame]) -> None:
+    """Fill the caches of all ``tables`` in one Spark job."""
+    counts = [df.agg(F.count(F.lit(1)).alias("n")) for df in tables.values()]
+    functools.reduce(DataFrame.unionByName, counts).collect()
+
+
 def full_refresh(spark: SparkSession, sources: FleetSources, root: str) -> DataFrame:
     """Rebuild and publish all seven warehouse tables and the reject log.
 
     Validates flights, then checks keys and references of the candidate tables;
-    any offender fails the run before anything is written.
+    any offender fails the run before anything is written. The flagged flights
+    (narrow projection), the daily sums and the small candidate tables are
+    cached so that the flight window runs once for checks and writes alike.
     """
     validate_flights(sources)
     build = build_warehouse(sources, strict=False)
-    with _Persisted(build):
+    tables = build.warehouse.tables()
+    with _Cached(build.flight_core, build.daily_totals), _Cached(*tables.values()):
+        _materialize(tables)
         check_candidate(build.warehouse)
-        return publish(spark, root, build.warehouse.tables())
+        return publish(spark, root, tables)
 
 
 def table_health(spark: SparkSession, root: str) -> DataFrame:

@@ -55,12 +55,31 @@ class Warehouse:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
+# Columns of the flagged flights that the warehouse tables and the reject log need.
+CORE_FLIGHT_COLUMNS = [
+    "aircraftregistration",
+    "scheduleddeparture",
+    "scheduledarrival",
+    "actualdeparture",
+    "actualarrival",
+    "cancelled",
+    "kept",
+    "next_departure",
+]
+
+
 @dataclass
 class WarehouseBuild:
-    """A lazily built warehouse plus the intermediate results other jobs reuse."""
+    """A lazily built warehouse plus the intermediate results other jobs reuse.
+
+    ``flight_core`` is the narrow projection of the flagged flights from which
+    every flight-side table and the overlap rejects derive; a refresh caches it
+    so the flight window runs once.
+    """
 
     warehouse: Warehouse
     annotated_flights: DataFrame
+    flight_core: DataFrame
     daily_totals: DataFrame
     monthly_totals: DataFrame
     monthly_maintenance: DataFrame
@@ -156,7 +175,8 @@ def build_warehouse(sources: FleetSources, strict: bool = True) -> WarehouseBuil
     With ``strict`` the plan fails on flight rows the warehouse cannot take.
     """
     annotated = fl.annotate_flights(sources.flights, strict=strict)
-    daily = fl.daily_totals(annotated)
+    core = annotated.select(*CORE_FLIGHT_COLUMNS)
+    daily = fl.daily_totals(core)
     monthly = fl.monthly_totals(daily)
     slots = mx.monthly_out_of_service(sources.slots)
     first_day, last_day = flight_period(daily)
@@ -170,13 +190,14 @@ def build_warehouse(sources: FleetSources, strict: bool = True) -> WarehouseBuil
         fact_flight_daily=fact_flight_daily(daily),
         fact_flight_monthly=fact_flight_monthly(monthly, slots),
         fact_logbook=fact_logbook(counts),
-        reject_log=fl.overlap_rejects(annotated).unionByName(
+        reject_log=fl.overlap_rejects(core).unionByName(
             rp.unknown_aircraft_rejects(sources.reports, sources.aircraft)
         ),
     )
     return WarehouseBuild(
         warehouse=warehouse,
         annotated_flights=annotated,
+        flight_core=core,
         daily_totals=daily,
         monthly_totals=monthly,
         monthly_maintenance=slots,

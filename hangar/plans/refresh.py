@@ -35,7 +35,18 @@ from hangar.operators.integrity import (
     primary_key_problems,
     require_empty,
 )
-from hangar.plans.warehouse import WAREHOUSE_SQL_CTES, Warehouse, WarehouseBuild, build_warehouse
+from hangar.functions.rounding import rounded_ratio
+from hangar.functions.timespan import MICROS_PER_DAY
+from hangar.operators import maintenance as mx
+from hangar.operators import reports as rp
+from hangar.plans import warehouse as wh
+from hangar.plans.warehouse import (
+    CORE_FLIGHT_COLUMNS,
+    WAREHOUSE_SQL_CTES,
+    Warehouse,
+    WarehouseBuild,
+    build_warehouse,
+)
 from hangar.sources.readers import FleetSources, read_table
 
 MANIFEST_SCHEMA = StructType(
@@ -185,6 +196,96 @@ def full_refresh(spark: SparkSession, sources: FleetSources, root: str) -> DataF
         return publish(spark, root, tables)
 
 
+def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, cutoff) -> DataFrame:
+    """Bring the published warehouse up to date with flight rows recorded after ``cutoff``.
+
+    The published warehouse must have been built from the same sources
+    restricted to flight rows recorded at or before ``cutoff`` (the other
+    tables may have grown since). Only aircraft with new flight rows are
+    cleaned again, from all their rows, since a late flight can reject an
+    earlier one; the other aircraft keep their published fact rows and overlap
+    rejects. Day and month dimensions and the flight period follow from the
+    merged daily fact; slot sums, the logbook and the unknown-aircraft rejects
+    are rebuilt from their (much smaller) sources. The result equals a full
+    refresh of the current sources and is published as a new version; the
+    previous version stays readable until then.
+    """
+    validate_flights(sources)
+    current = open_warehouse(spark, root)
+    recorded_after = F.col("recorded_at") > F.lit(cutoff).cast("timestamp_ntz")
+    affected = (
+        sources.flights.where(recorded_after & F.col("aircraftregistration").isNotNull())
+        .select(F.col("aircraftregistration").alias("aircraft_id"))
+        .distinct()
+    )
+    affected_flights = sources.flights.join(
+        affected, sources.flights["aircraftregistration"] == affected["aircraft_id"], "left_semi"
+    )
+    core = fl.annotate_flights(affected_flights, strict=False).select(*CORE_FLIGHT_COLUMNS)
+    daily_new = fl.daily_totals(core)
+
+    def unaffected(df: DataFrame) -> DataFrame:
+        return df.join(affected, "aircraft_id", "left_anti")
+
+    fact_daily = unaffected(current.fact_flight_daily).unionByName(wh.fact_flight_daily(daily_new))
+    flight_columns = ["aircraft_id", "month_code", "flight_hours", "flight_cycles", "delays", "cancellations", "total_delay_minutes"]
+    new_months = wh.fact_flight_monthly(fl.monthly_totals(daily_new), _no_slots(spark)).select(*flight_columns)
+    flight_side = unaffected(current.fact_flight_monthly).select(*flight_columns).unionByName(new_months)
+    fact_monthly = _with_slot_days(flight_side, mx.monthly_out_of_service(sources.slots))
+
+    days = fact_daily.select(F.col("date_code").alias("flight_date"))
+    bounds = days.select(
+        F.struct(F.min("flight_date").alias("first_day"), F.max("flight_date").alias("last_day"))
+    ).scalar()
+    kept = rp.reports_in_range(sources.reports, sources.aircraft, bounds.getField("first_day"), bounds.getField("last_day"))
+    counts = rp.report_counts(kept)
+    rejects = (
+        current.reject_log.where(F.col("rule") == "overlap")
+        .join(affected, "aircraft_id", "left_anti")
+        .unionByName(fl.overlap_rejects(core))
+        .unionByName(rp.unknown_aircraft_rejects(sources.reports, sources.aircraft))
+    )
+    warehouse = Warehouse(
+        dim_aircraft=wh.dim_aircraft(sources.aircraft),
+        dim_reporteur=wh.dim_reporteur(counts, sources.staff),
+        dim_month=wh.dim_month(days),
+        dim_date=wh.dim_date(days),
+        fact_flight_daily=fact_daily,
+        fact_flight_monthly=fact_monthly,
+        fact_logbook=wh.fact_logbook(counts),
+        reject_log=rejects,
+    )
+    tables = warehouse.tables()
+    with _Cached(core, daily_new), _Cached(*tables.values()):
+        _materialize(tables)
+        check_candidate(warehouse)
+        return publish(spark, root, tables)
+
+
+def _no_slots(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "aircraft_id string, month_code string, scheduled_us bigint, unscheduled_us bigint")
+
+
+def _with_slot_days(flight_side: DataFrame, slot_sums: DataFrame) -> DataFrame:
+    """Monthly fact rows from rounded flight measures and exact slot sums (missing sides as zero)."""
+    joined = flight_side.join(slot_sums, ["aircraft_id", "month_code"], "full_outer")
+
+    def zero(c: str):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    return joined.select(
+        "aircraft_id",
+        "month_code",
+        F.coalesce(F.col("flight_hours"), F.lit(0).cast(schemas.HOURS)).cast(schemas.HOURS).alias("flight_hours"),
+        zero("flight_cycles").cast("int").alias("flight_cycles"),
+        rounded_ratio(zero("scheduled_us"), F.lit(MICROS_PER_DAY), 2).alias("adoss"),
+        rounded_ratio(zero("unscheduled_us"), F.lit(MICROS_PER_DAY), 2).alias("adosu"),
+        zero("delays").cast("int").alias("delays"),
+        zero("cancellations").cast("int").alias("cancellations"),
+        zero("total_delay_minutes").cast("int").alias("total_delay_minutes"),
+    )
+
+
 def table_health(spark: SparkSession, root: str) -> DataFrame:
     """Per published table: rows, distinct primary-key values and rows with a NULL key part."""
     warehouse = open_warehouse(spark, root)
@@ -275,6 +376,7 @@ __all__ = [
     "IntegrityError",
     "current_tables",
     "full_refresh",
+    "incremental_refresh",
     "load_date_snowflake",
     "load_dimensions",
     "load_facts",

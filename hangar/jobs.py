@@ -18,7 +18,7 @@ from hangar.operators import flights as fl
 from hangar.operators import integrity
 from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
-from hangar.plans import analytics, fleet, kpis, logbook, olap, reconcile, refresh, source_kpis
+from hangar.plans import analytics, fleet, kpis, logbook, models, olap, reconcile, refresh, source_kpis
 from hangar.plans import warehouse as wh
 from hangar.session import checkpoint_dir, warehouse_root
 from hangar.streaming import jobs as streams
@@ -482,3 +482,17 @@ def stream_fact_flight_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return streams.read_fact_flight_daily(spark, f"{base}/out")
+
+
+# Models ---------------------------------------------------------------------------------------
+
+
+def delay_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn the chance that a flight arrives late from past flights and score the last year's flights."""
+    sources = load(spark, source_dir)
+    return models.delay_risk_model(wh.build_warehouse(sources), sources.aircraft)
+
+
+def unscheduled_maintenance_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast the next three months of unscheduled out-of-service days per aircraft model."""
+    return models.unscheduled_maintenance_forecast(build(spark, source_dir).warehouse)

@@ -7,6 +7,7 @@ names them, collecting only a bounded sample to the driver.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,33 +26,35 @@ def key_text(columns: Sequence[str]) -> Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in columns])
 
 
+def _any_null(columns: Sequence[str]) -> Column:
+    return functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+
+
 def primary_key_problems(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Duplicate keys (one row per key value) and NULL keys (one row per table) of each table.
 
     Columns: table_name, problem ('duplicate' or 'null_key'), key_value, rows.
+    The keys of all tables are stacked as text and counted in one aggregation,
+    so the check costs a single shuffle however many tables it covers.
     """
     keys = keys or {name: key for name, (_, key) in schemas.WAREHOUSE_TABLES.items()}
-    parts = []
-    for name, key in keys.items():
-        df = tables[name]
-        any_null = F.lit(False)
-        for c in key:
-            any_null = any_null | F.col(c).isNull()
-        duplicates = (
-            df.where(~any_null)
-            .groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1)
-            .select(F.lit(name).alias("table_name"), F.lit("duplicate").alias("problem"), key_text(key).alias("key_value"), "rows")
-        )
-        nulls = (
-            df.where(any_null)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 0)
-            .select(F.lit(name).alias("table_name"), F.lit("null_key").alias("problem"), F.lit(None).cast("string").alias("key_value"), "rows")
-        )
-        parts += [duplicates, nulls]
-    return _union(parts)
+    stacked = _union(
+        [
+            tables[name].select(
+                F.lit(name).alias("table_name"),
+                _any_null(key).alias("_null"),
+                F.when(~_any_null(key), key_text(key)).alias("key_value"),
+            )
+            for name, key in keys.items()
+        ]
+    )
+    counted = stacked.groupBy("table_name", "_null", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+    return counted.where(F.col("_null") | (F.col("rows") > 1)).select(
+        "table_name",
+        F.when(F.col("_null"), F.lit("null_key")).otherwise(F.lit("duplicate")).alias("problem"),
+        "key_value",
+        "rows",
+    )
 
 
 def foreign_key_problems(
@@ -61,30 +64,26 @@ def foreign_key_problems(
     """Child rows whose key has no parent row, one row per (child, parent, key value).
 
     Columns: child_table, reference, key_value, orphan_rows. NULL keys are left
-    to the primary-key check.
+    to the primary-key check. All references are checked by one anti join of
+    stacked child keys against stacked parent keys.
     """
-    parts = []
-    for child, child_cols, parent, parent_cols in references:
-        child_df = tables[child].select(*child_cols)
-        parent_df = tables[parent].select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]).distinct()
-        not_null = F.lit(True)
-        for c in child_cols:
-            not_null = not_null & F.col(c).isNotNull()
-        orphans = (
-            child_df.where(not_null)
-            .join(parent_df, list(child_cols), "left_anti")
-            .groupBy(*child_cols)
-            .agg(F.count(F.lit(1)).alias("orphan_rows"))
-        )
-        parts.append(
-            orphans.select(
-                F.lit(child).alias("child_table"),
-                F.lit(parent).alias("reference"),
-                key_text(child_cols).alias("key_value"),
-                "orphan_rows",
-            )
-        )
-    return _union(parts)
+    children = _union(
+        [
+            tables[child]
+            .where(~_any_null(child_cols))
+            .select(F.lit(child).alias("child_table"), F.lit(parent).alias("reference"), key_text(child_cols).alias("key_value"))
+            for child, child_cols, parent, _ in references
+        ]
+    )
+    parent_keys = {(parent, tuple(parent_cols)) for _, _, parent, parent_cols in references}
+    parents = _union(
+        [
+            tables[parent].select(F.lit(parent).alias("reference"), key_text(parent_cols).alias("key_value"))
+            for parent, parent_cols in sorted(parent_keys)
+        ]
+    ).distinct()
+    orphans = children.join(parents, ["reference", "key_value"], "left_anti")
+    return orphans.groupBy("child_table", "reference", "key_value").agg(F.count(F.lit(1)).alias("orphan_rows"))
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -173,12 +173,6 @@ class _Cached:
             df.unpersist()
 
 
-def _materialize(tables: Mapping[str, DataFrame]) -> None:
-    """Fill the caches of all ``tables`` in one Spark job."""
-    counts = [df.agg(F.count(F.lit(1)).alias("n")) for df in tables.values()]
-    functools.reduce(DataFrame.unionByName, counts).collect()
-
-
 def full_refresh(spark: SparkSession, sources: FleetSources, root: str) -> DataFrame:
     """Rebuild and publish all seven warehouse tables and the reject log.
 
@@ -191,7 +185,6 @@ def full_refresh(spark: SparkSession, sources: FleetSources, root: str) -> DataF
     build = build_warehouse(sources, strict=False)
     tables = build.warehouse.tables()
     with _Cached(build.flight_core, build.daily_totals), _Cached(*tables.values()):
-        _materialize(tables)
         check_candidate(build.warehouse)
         return publish(spark, root, tables)
 
@@ -257,7 +250,6 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
     )
     tables = warehouse.tables()
     with _Cached(core, daily_new), _Cached(*tables.values()):
-        _materialize(tables)
         check_candidate(warehouse)
         return publish(spark, root, tables)
 

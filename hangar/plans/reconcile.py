@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from hangar.plans import kpis, source_kpis
 from hangar.plans.kpis import UTILIZATION_COLUMNS
 
 VALUE = DecimalType(14, 4)
@@ -57,3 +58,45 @@ def reconcile(pairs: list[tuple[str, DataFrame, DataFrame, list[str]]]) -> DataF
 
 UTILIZATION_KPIS = list(UTILIZATION_COLUMNS)
 RATE_KPIS = ["RRh", "RRc"]
+
+
+def _reconcile_sql() -> str:
+    def side(pair: str, source: str, names: list[str], with_role: bool) -> str:
+        role = "role" if with_role else "CAST(NULL AS VARCHAR) AS role"
+        casts = ", ".join(f'CAST("{n}" AS DECIMAL(14,4)) AS "{n}"' for n in names)
+        columns = ", ".join(f'"{n}"' for n in names)
+        return (
+            f"SELECT '{pair}' AS query_pair, manufacturer, year, role, kpi, value FROM "
+            f"(SELECT manufacturer, year, {role}, {casts} FROM {source}) "
+            f"UNPIVOT INCLUDE NULLS (value FOR kpi IN ({columns}))"
+        )
+
+    util, rates = UTILIZATION_KPIS, RATE_KPIS
+    return f"""WITH
+wu AS ({kpis.KPI_UTILIZATION_SQL}),
+su AS ({source_kpis.SOURCE_UTILIZATION_SQL}),
+wr AS ({kpis.KPI_REPORTING_SQL}),
+sr AS ({source_kpis.SOURCE_REPORTING_SQL}),
+wp AS ({kpis.KPI_REPORTING_PER_ROLE_SQL}),
+sp AS ({source_kpis.SOURCE_REPORTING_PER_ROLE_SQL}),
+w AS (
+  {side('utilization', 'wu', util, False)}
+  UNION ALL {side('reporting', 'wr', rates, False)}
+  UNION ALL {side('reporting_per_role', 'wp', rates, True)}
+),
+s AS (
+  {side('utilization', 'su', util, False)}
+  UNION ALL {side('reporting', 'sr', rates, False)}
+  UNION ALL {side('reporting_per_role', 'sp', rates, True)}
+)
+SELECT coalesce(w.query_pair, s.query_pair) AS query_pair, coalesce(w.manufacturer, s.manufacturer) AS manufacturer,
+  coalesce(w.year, s.year) AS year, coalesce(w.role, s.role) AS role, coalesce(w.kpi, s.kpi) AS kpi,
+  w.value AS warehouse_value, s.value AS source_value, CAST(s.value - w.value AS DECIMAL(15,4)) AS delta
+FROM w FULL OUTER JOIN s
+  ON w.query_pair IS NOT DISTINCT FROM s.query_pair AND w.manufacturer IS NOT DISTINCT FROM s.manufacturer
+  AND w.year IS NOT DISTINCT FROM s.year AND w.role IS NOT DISTINCT FROM s.role AND w.kpi IS NOT DISTINCT FROM s.kpi
+WHERE w.value IS DISTINCT FROM s.value"""
+
+
+# Reference SQL (DuckDB dialect) of the reconciliation over the source tables.
+RECONCILE_KPIS_SQL = _reconcile_sql()

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from hangar import jobs
 from hangar.operators import flights, integrity, maintenance, reports
-from hangar.plans import analytics, fleet, kpis, logbook, olap, refresh, source_kpis
+from hangar.plans import analytics, fleet, kpis, logbook, olap, reconcile, refresh, source_kpis
 from hangar.plans import warehouse as wh
 from hangar.sources import readers
 from sql_compare import assert_same
@@ -76,6 +76,7 @@ STRICT = {
     "monthly_kpi_trend": (jobs.monthly_kpi_trend, analytics.MONTHLY_KPI_TREND_SQL),
     "reporteur_activity": (jobs.reporteur_activity, analytics.REPORTEUR_ACTIVITY_SQL),
     "report_rate_anomalies": (jobs.report_rate_anomalies, analytics.REPORT_RATE_ANOMALIES_SQL),
+    "reconcile_kpis": (jobs.reconcile_kpis, reconcile.RECONCILE_KPIS_SQL),
 }
 
 WRITES = {

@@ -153,21 +153,31 @@ def stage_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def mark_overlaps(flights: DataFrame) -> DataFrame:
+def sequenced() -> Column:
+    """Rows that take part in the overlap rule: flown, with both actual times."""
+    return flown() & F.col("actualdeparture").isNotNull() & F.col("actualarrival").isNotNull()
+
+
+def mark_overlaps(flights: DataFrame, all_flights: DataFrame | None = None) -> DataFrame:
     """Apply the overlap rule to repaired flights with a registration.
 
     Adds ``next_departure`` (actual departure of the following flown flight of
     the same aircraft) and ``kept``. Only flown flights with both actual times
     take part; all other rows are kept. Among rows equal in the four ordering
     times and lasting longer than zero, all but one are rejected.
+
+    ``flights`` may hold only whole departure days of each aircraft when
+    ``all_flights`` holds every repaired flight; see :func:`next_start`.
     """
     order = ["actualdeparture", "actualarrival", "scheduleddeparture", "scheduledarrival"]
     order += [c for c in _TIE_BREAKERS if c in flights.columns]
-    sequenced = flown() & F.col("actualdeparture").isNotNull() & F.col("actualarrival").isNotNull()
-    in_sequence = flights.where(sequenced)
-    others = flights.where(~F.coalesce(sequenced, F.lit(False)))
+    in_sequence = flights.where(sequenced())
+    others = flights.where(~F.coalesce(sequenced(), F.lit(False)))
+    every = None if all_flights is None else all_flights.where(sequenced())
 
-    with_next = next_start(in_sequence, "aircraftregistration", "actualdeparture", order, out="next_departure")
+    with_next = next_start(
+        in_sequence, "aircraftregistration", "actualdeparture", order, out="next_departure", all_rows=every
+    )
     flown_marked = with_next.withColumn(
         "kept", F.coalesce(F.col("next_departure") >= F.col("actualarrival"), F.lit(True))
     )

@@ -28,17 +28,23 @@ def next_start(
     start: str,
     order: Sequence[str | Column],
     out: str = "next_start",
+    all_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``start`` of the following row of the same key.
 
     Rows are ordered by ``order``, whose first column must be ``start``. The
     last row of a key gets NULL. ``key`` and ``start`` must not be NULL.
+
+    ``df`` may hold only some whole days of each key when ``all_rows`` holds
+    every row: the rows of those days are then ordered among themselves and
+    the day boundaries come from ``all_rows`` (only its key and start are read).
     """
     bucketed = _with_bucket(df, start)
     in_day = Window.partitionBy(key, _BUCKET).orderBy(*order)
     with_next = bucketed.withColumn(out, F.lead(F.col(start)).over(in_day))
 
-    day_firsts = bucketed.groupBy(key, _BUCKET).agg(F.min(start).alias("_first_start"))
+    source = bucketed if all_rows is None else _with_bucket(all_rows.select(key, start), start)
+    day_firsts = source.groupBy(key, _BUCKET).agg(F.min(start).alias("_first_start"))
     by_day = Window.partitionBy(key).orderBy(_BUCKET)
     carried = day_firsts.select(
         key, _BUCKET, F.lead("_first_start").over(by_day).alias("_following_day_start")

@@ -23,7 +23,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -35,6 +35,7 @@ from hangar.operators.integrity import (
     primary_key_problems,
     require_empty,
 )
+from hangar.functions.calendar import month_code
 from hangar.functions.rounding import rounded_ratio
 from hangar.functions.timespan import MICROS_PER_DAY
 from hangar.operators import maintenance as mx
@@ -189,41 +190,97 @@ def full_refresh(spark: SparkSession, sources: FleetSources, root: str) -> DataF
         return publish(spark, root, tables)
 
 
+def _departure_day() -> Column:
+    return F.to_date("actualdeparture")
+
+
+def affected_months(repaired: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """(aircraft_id, month_code) whose flight sums new rows can change.
+
+    A new flight changes its own flag and at most that of the flight just
+    before it, which departs on the same day or on the aircraft's previous
+    active day. The affected months are the scheduled months of every flight
+    departing on those days, plus the scheduled months of the new rows.
+    """
+    key = "aircraftregistration"
+    days = repaired.where(fl.sequenced()).select(key, _departure_day().alias("dep_day")).distinct()
+    previous = days.withColumn("prev_day", F.lag("dep_day").over(Window.partitionBy(key).orderBy("dep_day")))
+    new_days = new_rows.where(fl.sequenced()).select(key, _departure_day().alias("dep_day")).distinct()
+    touched = new_days.unionByName(
+        new_days.join(previous, [key, "dep_day"]).where(F.col("prev_day").isNotNull()).select(
+            key, F.col("prev_day").alias("dep_day")
+        )
+    )
+    on_touched_days = repaired.where(fl.sequenced()).withColumn("dep_day", _departure_day()).join(
+        touched, [key, "dep_day"], "left_semi"
+    )
+    months = on_touched_days.select(key, month_code("scheduleddeparture").alias("month_code")).unionByName(
+        new_rows.select(key, month_code("scheduleddeparture").alias("month_code"))
+    )
+    return months.where(F.col(key).isNotNull()).distinct().withColumnRenamed(key, "aircraft_id")
+
+
+def reflag_months(repaired: DataFrame, months: DataFrame) -> DataFrame:
+    """Overlap flags of the flights scheduled in ``months`` and of every flight departing on their days.
+
+    Whole departure days are re-ordered; day boundaries come from all flights.
+    """
+    key = "aircraftregistration"
+    scheduled_in = repaired.join(
+        months,
+        (repaired[key] == months["aircraft_id"]) & (month_code(repaired["scheduleddeparture"]) == months["month_code"]),
+        "left_semi",
+    )
+    dep_days = scheduled_in.where(fl.sequenced()).select(key, _departure_day().alias("dep_day")).distinct()
+    on_days = repaired.where(fl.sequenced()).withColumn("dep_day", _departure_day()).join(
+        dep_days, [key, "dep_day"], "left_semi"
+    ).drop("dep_day")
+    others = scheduled_in.where(~F.coalesce(fl.sequenced(), F.lit(False)))
+    return fl.mark_overlaps(on_days.unionByName(others), all_flights=repaired)
+
+
 def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, cutoff) -> DataFrame:
     """Bring the published warehouse up to date with flight rows recorded after ``cutoff``.
 
     The published warehouse must have been built from the same sources
     restricted to flight rows recorded at or before ``cutoff`` (the other
-    tables may have grown since). Only aircraft with new flight rows are
-    cleaned again, from all their rows, since a late flight can reject an
-    earlier one; the other aircraft keep their published fact rows and overlap
-    rejects. Day and month dimensions and the flight period follow from the
-    merged daily fact; slot sums, the logbook and the unknown-aircraft rejects
-    are rebuilt from their (much smaller) sources. The result equals a full
-    refresh of the current sources and is published as a new version; the
-    previous version stays readable until then.
+    tables may have grown since). Only the aircraft-months that new rows can
+    change are recomputed (see :func:`affected_months`): their flights' days
+    are flagged again and their daily and monthly sums rebuilt; all other
+    fact rows and overlap rejects are kept from the published version. Day and
+    month dimensions and the flight period follow from the merged daily fact;
+    slot sums, the logbook and the unknown-aircraft rejects are rebuilt from
+    their (much smaller) sources. The result equals a full refresh of the
+    current sources and is published as a new version; the previous version
+    stays readable until then.
     """
     validate_flights(sources)
     current = open_warehouse(spark, root)
-    recorded_after = F.col("recorded_at") > F.lit(cutoff).cast("timestamp_ntz")
-    affected = (
-        sources.flights.where(recorded_after & F.col("aircraftregistration").isNotNull())
-        .select(F.col("aircraftregistration").alias("aircraft_id"))
-        .distinct()
-    )
-    affected_flights = sources.flights.join(
-        affected, sources.flights["aircraftregistration"] == affected["aircraft_id"], "left_semi"
+    repaired = fl.swap_reversed_times(sources.flights.where(F.col("aircraftregistration").isNotNull()))
+    new_rows = repaired.where(F.col("recorded_at") > F.lit(cutoff).cast("timestamp_ntz"))
+    months = affected_months(repaired, new_rows)
+    flagged = reflag_months(repaired, months)
+    core = flagged.select(*CORE_FLIGHT_COLUMNS)
+    in_months = core.join(
+        months,
+        (core["aircraftregistration"] == months["aircraft_id"])
+        & (month_code(core["scheduleddeparture"]) == months["month_code"]),
+        "left_semi",
     )
-    core = fl.annotate_flights(affected_flights, strict=False).select(*CORE_FLIGHT_COLUMNS)
-    daily_new = fl.daily_totals(core)
+    daily_new = fl.daily_totals(in_months)
 
-    def unaffected(df: DataFrame) -> DataFrame:
-        return df.join(affected, "aircraft_id", "left_anti")
+    def unaffected(df: DataFrame, month: Column) -> DataFrame:
+        return df.join(
+            months, (df["aircraft_id"] == months["aircraft_id"]) & (month == months["month_code"]), "left_anti"
+        )
 
-    fact_daily = unaffected(current.fact_flight_daily).unionByName(wh.fact_flight_daily(daily_new))
+    fact_daily = unaffected(current.fact_flight_daily, month_code(current.fact_flight_daily["date_code"])).unionByName(
+        wh.fact_flight_daily(daily_new)
+    )
     flight_columns = ["aircraft_id", "month_code", "flight_hours", "flight_cycles", "delays", "cancellations", "total_delay_minutes"]
     new_months = wh.fact_flight_monthly(fl.monthly_totals(daily_new), _no_slots(spark)).select(*flight_columns)
-    flight_side = unaffected(current.fact_flight_monthly).select(*flight_columns).unionByName(new_months)
+    published = current.fact_flight_monthly
+    flight_side = unaffected(published, published["month_code"]).select(*flight_columns).unionByName(new_months)
     fact_monthly = _with_slot_days(flight_side, mx.monthly_out_of_service(sources.slots))
 
     days = fact_daily.select(F.col("date_code").alias("flight_date"))
@@ -232,9 +289,13 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
     ).scalar()
     kept = rp.reports_in_range(sources.reports, sources.aircraft, bounds.getField("first_day"), bounds.getField("last_day"))
     counts = rp.report_counts(kept)
+    reflagged_days = flagged.where(fl.sequenced()).select(
+        F.col("aircraftregistration").alias("aircraft_id"), _departure_day().alias("dep_day")
+    ).distinct()
+    old_overlaps = current.reject_log.where(F.col("rule") == "overlap").withColumn("dep_day", F.to_date("departure"))
     rejects = (
-        current.reject_log.where(F.col("rule") == "overlap")
-        .join(affected, "aircraft_id", "left_anti")
+        old_overlaps.join(reflagged_days, ["aircraft_id", "dep_day"], "left_anti")
+        .drop("dep_day")
         .unionByName(fl.overlap_rejects(core))
         .unionByName(rp.unknown_aircraft_rejects(sources.reports, sources.aircraft))
     )
@@ -368,6 +429,7 @@ __all__ = [
     "IntegrityError",
     "current_tables",
     "full_refresh",
+    "affected_months",
     "incremental_refresh",
     "load_date_snowflake",
     "load_dimensions",
@@ -375,6 +437,7 @@ __all__ = [
     "open_table",
     "open_warehouse",
     "publish",
+    "reflag_months",
     "table_health",
 ]
 

@@ -14,6 +14,7 @@ from hangar.functions.timespan import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     micros_between,
+    ntz_literal,
     per_unit,
 )
 
@@ -27,6 +28,7 @@ __all__ = [
     "micros_between",
     "month_code",
     "month_length",
+    "ntz_literal",
     "per_unit",
     "round_half_even_ratio",
     "round_half_up_ratio",

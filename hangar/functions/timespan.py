@@ -28,3 +28,9 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def per_unit(micros: ColumnOrName, unit_micros: int) -> Column:
     """A microsecond count as a fractional number of units (hours, days, minutes)."""
     return _col(micros).cast("double") / F.lit(float(unit_micros))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp without zone from a ``datetime`` or ISO text, with no time-zone arithmetic."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

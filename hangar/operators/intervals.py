@@ -27,18 +27,19 @@ def merged_periods(
     """
     islands = interval_islands(df, key, start, end, [start, end, *order_extra], merge_touching=True, out="_island")
     aggregations = [
+        F.min(start).alias("period_start"),
         F.max(end).alias("period_end"),
         F.count(F.lit(1)).alias("rows"),
     ]
     if all_true is not None:
         aggregations.append(F.bool_and(F.coalesce(F.col(all_true), F.lit(False))).alias("all_true"))
-    merged = islands.groupBy(key, F.col("_island").alias("period_start")).agg(*aggregations)
+    merged = islands.groupBy(key, "_island").agg(*aggregations).drop("_island")
     return merged.withColumn("days", per_unit(micros_between("period_start", "period_end"), MICROS_PER_DAY))
 
 
 def overlap_clusters(df: DataFrame, key: str, start: str, end: str, order_extra: Sequence[str] = ()) -> DataFrame:
-    """Label rows with ``cluster_start``: connected groups of strictly overlapping intervals per key."""
-    return interval_islands(df, key, start, end, [start, end, *order_extra], merge_touching=False, out="cluster_start")
+    """Label rows with ``cluster``: connected groups of strictly overlapping intervals per key."""
+    return interval_islands(df, key, start, end, [start, end, *order_extra], merge_touching=False, out="cluster")
 
 
 def _day_bins(start: str, end: str):

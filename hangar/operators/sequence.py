@@ -63,21 +63,23 @@ def interval_islands(
     end: str,
     order: Sequence[str | Column],
     merge_touching: bool,
-    out: str = "island_start",
+    out: str = "island",
 ) -> DataFrame:
-    """Add ``out``: the start of the island each interval belongs to.
+    """Add ``out``: an identifier of the island each interval belongs to.
 
     Islands are the connected groups of a key's intervals, linked when they
     overlap (or, with ``merge_touching``, also when one ends exactly where the
     next begins). In ``order`` (which must start with ``start, end``) a row
     opens a new island when it starts after (or, for strict overlap, at or
-    after) the latest end of every earlier row of its key.
+    after) the latest end of every earlier row of its key. The identifier is
+    the (day, position within the day) of the island's opening row, so it is
+    unique per key even when two islands open at the same instant.
     """
     bucketed = _with_bucket(df, start)
-    before_in_day = Window.partitionBy(key, _BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    in_day = Window.partitionBy(key, _BUCKET).orderBy(*order)
+    before_in_day = in_day.rowsBetween(Window.unboundedPreceding, -1)
     earlier_days = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    bucketed = bucketed.withColumn("_position", F.row_number().over(in_day))
 
     day_ends = bucketed.groupBy(key, _BUCKET).agg(F.max(end).alias("_day_end"))
     carried_end = day_ends.select(key, _BUCKET, F.max("_day_end").over(earlier_days).alias("_carried_end"))
@@ -90,10 +92,10 @@ def interval_islands(
         .drop("_carried_end")
     )
 
-    # Starts never decrease in this order, so an island's start is the latest
-    # opening start at or before the row.
-    opening = F.when(F.col("_opens"), F.col(start))
-    up_to_row = Window.partitionBy(key, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Openings are numbered in order, so an island's identifier is the
+    # greatest opening identifier at or before the row.
+    opening = F.when(F.col("_opens"), F.struct(F.col(_BUCKET).alias("day"), F.col("_position").alias("position")))
+    up_to_row = in_day.rowsBetween(Window.unboundedPreceding, 0)
     day_openings = flagged.groupBy(key, _BUCKET).agg(F.max(opening).alias("_day_opening"))
     carried_opening = day_openings.select(
         key, _BUCKET, F.max("_day_opening").over(earlier_days).alias("_carried_opening")
@@ -101,5 +103,5 @@ def interval_islands(
     return (
         flagged.join(carried_opening, [key, _BUCKET], "left")
         .withColumn(out, F.greatest(F.max(opening).over(up_to_row), F.col("_carried_opening")))
-        .drop(_BUCKET, "_opens", "_carried_opening")
+        .drop(_BUCKET, "_opens", "_carried_opening", "_position")
     )

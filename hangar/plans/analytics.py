@@ -166,12 +166,15 @@ def overlap_clusters(build: WarehouseBuild) -> DataFrame:
         "actualarrival",
         ["scheduleddeparture", "scheduledarrival", "flight_id", "recorded_at"],
     )
-    clusters = labelled.groupBy(F.col("aircraftregistration").alias("aircraft_id"), "cluster_start").agg(
+    clusters = labelled.groupBy(F.col("aircraftregistration").alias("aircraft_id"), "cluster").agg(
+        F.min("actualdeparture").alias("cluster_start"),
         F.max("actualarrival").alias("cluster_end"),
         F.count(F.lit(1)).alias("flights"),
         F.count(F.when(~F.col("kept"), F.lit(1))).alias("rejected"),
     )
-    return clusters.where(F.col("flights") >= 2)
+    return clusters.where(F.col("flights") >= 2).select(
+        "aircraft_id", "cluster_start", "cluster_end", "flights", "rejected"
+    )
 
 
 def merged_out_of_service(sources: FleetSources) -> DataFrame:

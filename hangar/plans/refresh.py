@@ -37,7 +37,7 @@ from hangar.operators.integrity import (
 )
 from hangar.functions.calendar import month_code
 from hangar.functions.rounding import rounded_ratio
-from hangar.functions.timespan import MICROS_PER_DAY
+from hangar.functions.timespan import MICROS_PER_DAY, ntz_literal
 from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
 from hangar.plans import warehouse as wh
@@ -257,7 +257,7 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
     validate_flights(sources)
     current = open_warehouse(spark, root)
     repaired = fl.swap_reversed_times(sources.flights.where(F.col("aircraftregistration").isNotNull()))
-    new_rows = repaired.where(F.col("recorded_at") > F.lit(cutoff).cast("timestamp_ntz"))
+    new_rows = repaired.where(F.col("recorded_at") > ntz_literal(cutoff))
     months = affected_months(repaired, new_rows)
     flagged = reflag_months(repaired, months)
     core = flagged.select(*CORE_FLIGHT_COLUMNS)

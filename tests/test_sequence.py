@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from hangar.operators.intervals import merged_periods, overlapping_pairs
@@ -108,3 +109,16 @@ def test_overlapping_pairs_match_brute_force(spark):
         (a[1], b[1]) for a in left_rows for b in right_rows if a[0] == b[0] and a[2] < b[3] and b[2] < a[3]
     )
     assert got == want
+
+
+def test_next_start_on_some_days_uses_all_rows_for_boundaries(spark):
+    rows = random_intervals(6)
+    df = spark.createDataFrame(rows, SCHEMA)
+    chosen_days = {r[2].date() for r in rows[::7]}
+    subset = df.where(F.to_date("s").isin(sorted(chosen_days)))
+    got = {}
+    for r in next_start(subset, "k", "s", ["s", "e", "id"], out="nxt", all_rows=df).collect():
+        got.setdefault(r.id, []).append(r.nxt)
+    want = brute_next(rows)
+    for key, values in got.items():
+        assert sorted(values, key=lambda x: (x is None, x)) == want[key]

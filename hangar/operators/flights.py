@@ -158,7 +158,7 @@ def sequenced() -> Column:
     return flown() & F.col("actualdeparture").isNotNull() & F.col("actualarrival").isNotNull()
 
 
-def mark_overlaps(flights: DataFrame, all_flights: DataFrame | None = None) -> DataFrame:
+def mark_overlaps(flights: DataFrame, all_flights: DataFrame | None = None, bucket: str = "day") -> DataFrame:
     """Apply the overlap rule to repaired flights with a registration.
 
     Adds ``next_departure`` (actual departure of the following flown flight of
@@ -167,7 +167,8 @@ def mark_overlaps(flights: DataFrame, all_flights: DataFrame | None = None) -> D
     times and lasting longer than zero, all but one are rejected.
 
     ``flights`` may hold only whole departure days of each aircraft when
-    ``all_flights`` holds every repaired flight; see :func:`next_start`.
+    ``all_flights`` holds every repaired flight; see :func:`next_start`, which
+    also explains ``bucket``.
     """
     order = ["actualdeparture", "actualarrival", "scheduleddeparture", "scheduledarrival"]
     order += [c for c in _TIE_BREAKERS if c in flights.columns]
@@ -176,7 +177,7 @@ def mark_overlaps(flights: DataFrame, all_flights: DataFrame | None = None) -> D
     every = None if all_flights is None else all_flights.where(sequenced())
 
     with_next = next_start(
-        in_sequence, "aircraftregistration", "actualdeparture", order, out="next_departure", all_rows=every
+        in_sequence, "aircraftregistration", "actualdeparture", order, out="next_departure", all_rows=every, unit=bucket
     )
     flown_marked = with_next.withColumn(
         "kept", F.coalesce(F.col("next_departure") >= F.col("actualarrival"), F.lit(True))
@@ -187,7 +188,7 @@ def mark_overlaps(flights: DataFrame, all_flights: DataFrame | None = None) -> D
     return flown_marked.unionByName(others_marked)
 
 
-def annotate_flights(flights: DataFrame, strict: bool = True) -> DataFrame:
+def annotate_flights(flights: DataFrame, strict: bool = True, bucket: str = "day") -> DataFrame:
     """Repair, check and mark every flight with a registration (``kept``, ``next_departure``, ``swapped``).
 
     With ``strict`` the job fails on rows the warehouse cannot take.
@@ -196,7 +197,7 @@ def annotate_flights(flights: DataFrame, strict: bool = True) -> DataFrame:
     repaired = swap_reversed_times(with_registration)
     if strict:
         repaired = require_loadable(repaired)
-    return mark_overlaps(repaired)
+    return mark_overlaps(repaired, bucket=bucket)
 
 
 def drop_overlapping_flights(repaired: DataFrame) -> DataFrame:

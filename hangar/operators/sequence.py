@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 _BUCKET = "_day_bucket"
 
 
-def _with_bucket(df: DataFrame, start: str) -> DataFrame:
-    return df.withColumn(_BUCKET, F.to_date(F.col(start)))
+def _with_bucket(df: DataFrame, start: str, unit: str = "day") -> DataFrame:
+    """Bucket rows by the day (or, for extreme skew, the hour) of their start."""
+    bucket = F.to_date(F.col(start)) if unit == "day" else F.date_trunc(unit, F.col(start))
+    return df.withColumn(_BUCKET, bucket)
 
 
 def next_start(
@@ -29,6 +31,7 @@ def next_start(
     order: Sequence[str | Column],
     out: str = "next_start",
     all_rows: DataFrame | None = None,
+    unit: str = "day",
 ) -> DataFrame:
     """Add ``out``: the ``start`` of the following row of the same key.
 
@@ -38,12 +41,14 @@ def next_start(
     ``df`` may hold only some whole days of each key when ``all_rows`` holds
     every row: the rows of those days are then ordered among themselves and
     the day boundaries come from ``all_rows`` (only its key and start are read).
+    ``unit`` ('day' or 'hour') sets the bucket width; hours split a key that
+    flies very many flights a day into more tasks.
     """
-    bucketed = _with_bucket(df, start)
+    bucketed = _with_bucket(df, start, unit)
     in_day = Window.partitionBy(key, _BUCKET).orderBy(*order)
     with_next = bucketed.withColumn(out, F.lead(F.col(start)).over(in_day))
 
-    source = bucketed if all_rows is None else _with_bucket(all_rows.select(key, start), start)
+    source = bucketed if all_rows is None else _with_bucket(all_rows.select(key, start), start, unit)
     day_firsts = source.groupBy(key, _BUCKET).agg(F.min(start).alias("_first_start"))
     by_day = Window.partitionBy(key).orderBy(_BUCKET)
     carried = day_firsts.select(
@@ -64,6 +69,7 @@ def interval_islands(
     order: Sequence[str | Column],
     merge_touching: bool,
     out: str = "island",
+    unit: str = "day",
 ) -> DataFrame:
     """Add ``out``: an identifier of the island each interval belongs to.
 
@@ -73,9 +79,10 @@ def interval_islands(
     opens a new island when it starts after (or, for strict overlap, at or
     after) the latest end of every earlier row of its key. The identifier is
     the (day, position within the day) of the island's opening row, so it is
-    unique per key even when two islands open at the same instant.
+    unique per key even when two islands open at the same instant. ``unit``
+    sets the bucket width as in :func:`next_start`.
     """
-    bucketed = _with_bucket(df, start)
+    bucketed = _with_bucket(df, start, unit)
     in_day = Window.partitionBy(key, _BUCKET).orderBy(*order)
     before_in_day = in_day.rowsBetween(Window.unboundedPreceding, -1)
     earlier_days = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

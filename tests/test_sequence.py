@@ -122,3 +122,19 @@ def test_next_start_on_some_days_uses_all_rows_for_boundaries(spark):
     want = brute_next(rows)
     for key, values in got.items():
         assert sorted(values, key=lambda x: (x is None, x)) == want[key]
+
+
+def test_hour_buckets_give_the_same_answers(spark):
+    rows = random_intervals(8)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {}
+    for r in next_start(df, "k", "s", ["s", "e", "id"], out="nxt", unit="hour").collect():
+        got.setdefault(r.id, []).append(r.nxt)
+    assert {k: sorted(v, key=lambda x: (x is None, x)) for k, v in got.items()} == brute_next(rows)
+    labelled = interval_islands(df, "k", "s", "e", ["s", "e", "id"], merge_touching=False, out="isl", unit="hour")
+    islands = sorted(
+        (r.k, r.start, r.end, r.n)
+        for r in labelled.groupBy("k", "isl").agg({"s": "min", "e": "max", "*": "count"})
+        .toDF("k", "isl", "start", "end", "n").collect()
+    )
+    assert islands == brute_islands(rows, False)

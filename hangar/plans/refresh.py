@@ -179,13 +179,14 @@ def full_refresh(spark: SparkSession, sources: FleetSources, root: str) -> DataF
 
     Validates flights, then checks keys and references of the candidate tables;
     any offender fails the run before anything is written. The flagged flights
-    (narrow projection), the daily sums and the small candidate tables are
-    cached so that the flight window runs once for checks and writes alike.
+    (narrow projection) and the exact daily sums are cached, so the flight
+    window runs once for checks and writes alike; the candidate tables are
+    cheap aggregates of them and are not cached.
     """
     validate_flights(sources)
     build = build_warehouse(sources, strict=False)
     tables = build.warehouse.tables()
-    with _Cached(build.flight_core, build.daily_totals), _Cached(*tables.values()):
+    with _Cached(build.flight_core, build.daily_totals):
         check_candidate(build.warehouse)
         return publish(spark, root, tables)
 
@@ -310,7 +311,7 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
         reject_log=rejects,
     )
     tables = warehouse.tables()
-    with _Cached(core, daily_new), _Cached(*tables.values()):
+    with _Cached(core, daily_new):
         check_candidate(warehouse)
         return publish(spark, root, tables)
 

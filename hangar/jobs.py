@@ -409,6 +409,11 @@ def report_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.report_rate_anomalies(build(spark, source_dir).warehouse)
 
 
+def ata_chapter_report_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports per 1,000 flight hours by ATA system, aircraft model and year."""
+    return analytics.ata_chapter_report_rates(build(spark, source_dir))
+
+
 def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows hit by each data-quality issue of each operational table."""
     sources = load(spark, source_dir)

@@ -68,6 +68,7 @@ def reports_in_range(reports: DataFrame, aircraft: DataFrame, first_day: Column,
         "reporteurclass",
         "reporteurid",
         "reportingdate",
+        *[c for c in ("ata_chapter",) if c in reports.columns],
         month_code("reportingdate").alias("month_code"),
     )
 

@@ -258,6 +258,36 @@ def report_rate_anomalies(warehouse: Warehouse, threshold: float = 3.0) -> DataF
     )
 
 
+def ata_chapter_report_rates(build: WarehouseBuild) -> DataFrame:
+    """Kept reports per 1,000 flight hours by ATA system (first two digits of the chapter), model and year.
+
+    Reports are those of the logbook's flight period on registered aircraft
+    with a chapter; hours are the model-year totals of the monthly fact. Shows
+    which aircraft systems drive the logbook.
+    """
+    warehouse = build.warehouse
+    reports = (
+        build.kept_reports.where(F.col("ata_chapter").isNotNull())
+        .join(warehouse.dim_aircraft, "aircraft_id")
+        .groupBy(
+            F.substring("ata_chapter", 1, 2).alias("ata_system"),
+            "model",
+            F.substring("month_code", 1, 4).alias("year"),
+        )
+        .agg(F.count(F.lit(1)).alias("reports"))
+    )
+    hours = (
+        warehouse.fact_flight_monthly.join(warehouse.dim_aircraft, "aircraft_id")
+        .groupBy("model", F.substring("month_code", 1, 4).alias("year"))
+        .agg(F.sum(decimal_hundredths("flight_hours")).alias("_h"))
+    )
+    joined = reports.join(hours, ["model", "year"])
+    rate = rounded_ratio(F.col("reports") * F.lit(100), "_h", 3, 38)
+    return joined.select(
+        "ata_system", "model", "year", "reports", (F.lit(1000) * rate).cast(DecimalType(12, 3)).alias("RRh")
+    )
+
+
 FLIGHT_RECORD_COLUMNS = [
     "flight_id",
     "aircraftregistration",
@@ -512,3 +542,17 @@ DATA_QUALITY_PROFILE_SQL = _data_quality_sql().replace(
     "ALL_COLUMNS_PLACEHOLDER",
     "workorderid, aircraftregistration, reporteurclass, reporteurid, reportingdate, ata_chapter, description",
 )
+
+
+ATA_CHAPTER_REPORT_RATES_SQL = f"""WITH {WAREHOUSE_SQL_CTES},
+rep AS (
+  SELECT substr(k.ata_chapter, 1, 2) AS ata_system, a.model, substr(k.month_code, 1, 4) AS year, count(*) AS reports
+  FROM kept_reports k JOIN dim_aircraft a ON a.aircraft_id = k.aircraft_id
+  WHERE k.ata_chapter IS NOT NULL GROUP BY 1, 2, 3
+),
+hrs AS (
+  SELECT a.model, substr(f.month_code, 1, 4) AS year, sum(CAST(f.flight_hours * 100 AS HUGEINT)) AS h
+  FROM fact_flight_monthly f JOIN dim_aircraft a ON a.aircraft_id = f.aircraft_id GROUP BY 1, 2
+)
+SELECT ata_system, model, year, reports, CAST(1000 * {sql_rounded_ratio('100 * reports', 'h', 3, 18)} AS DECIMAL(12,3)) AS RRh
+FROM rep JOIN hrs USING (model, year)"""

@@ -297,7 +297,7 @@ monthly_slots AS (
 ),
 flight_period AS (SELECT min(flight_date) AS first_day, max(flight_date) AS last_day FROM daily_totals),
 kept_reports AS (
-  SELECT workorderid, aircraftregistration AS aircraft_id, reporteurclass, reporteurid, reportingdate,
+  SELECT workorderid, aircraftregistration AS aircraft_id, reporteurclass, reporteurid, reportingdate, ata_chapter,
     strftime(reportingdate, '%Y-%m') AS month_code
   FROM postflight_reports
   WHERE aircraftregistration IN (SELECT aircraft_reg_code FROM aircraft_registry)

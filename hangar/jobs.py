@@ -414,6 +414,11 @@ def ata_chapter_report_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.ata_chapter_report_rates(build(spark, source_dir))
 
 
+def merged_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Out-of-service days per model and month, summed per slot and as merged periods."""
+    return analytics.merged_availability(load(spark, source_dir))
+
+
 def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows hit by each data-quality issue of each operational table."""
     sources = load(spark, source_dir)

@@ -17,7 +17,8 @@ from pyspark.sql.types import DecimalType
 
 from hangar.functions.calendar import year_of, year_text
 from hangar.functions.rounding import decimal_hundredths, rounded_ratio, sql_rounded_ratio
-from hangar.functions.timespan import MICROS_PER_MINUTE, per_unit
+from hangar.functions.calendar import month_code
+from hangar.functions.timespan import MICROS_PER_DAY, MICROS_PER_MINUTE, micros_between, per_unit
 from hangar.operators import flights as fl
 from hangar.operators import intervals
 from hangar.operators import reports as rp
@@ -288,6 +289,41 @@ def ata_chapter_report_rates(build: WarehouseBuild) -> DataFrame:
     )
 
 
+def merged_availability(sources: FleetSources) -> DataFrame:
+    """Out-of-service days per aircraft model and month, as summed slots and as merged periods.
+
+    ``slot_days`` adds slot lengths (overlapping slots count twice, as in
+    ADOS); ``merged_days`` adds the lengths of each aircraft's merged periods,
+    attributed like slots to the month they start in; ``double_counted_days``
+    is the difference. ``aircraft`` counts aircraft with a slot starting in
+    the month. Slots on unregistered aircraft or ending before they start are left out.
+    """
+    slots = sources.slots.where(
+        F.col("aircraftregistration").isNotNull() & (F.col("scheduledarrival") >= F.col("scheduleddeparture"))
+    )
+    models = sources.aircraft.select(F.col("aircraft_reg_code").alias("aircraftregistration"), F.col("aircraft_model").alias("model"))
+    slot_sums = slots.join(models, "aircraftregistration").groupBy(
+        "model", month_code("scheduleddeparture").alias("month_code")
+    ).agg(
+        F.count_distinct("aircraftregistration").alias("aircraft"),
+        F.sum(micros_between("scheduleddeparture", "scheduledarrival")).alias("_slot_us"),
+    )
+    periods = intervals.merged_periods(slots, "aircraftregistration", "scheduleddeparture", "scheduledarrival", ["slotid"])
+    merged_sums = periods.join(models, "aircraftregistration").groupBy(
+        "model", month_code("period_start").alias("month_code")
+    ).agg(F.sum(micros_between("period_start", "period_end")).alias("_merged_us"))
+    joined = slot_sums.join(merged_sums, ["model", "month_code"], "left")
+    merged_us = F.coalesce(F.col("_merged_us"), F.lit(0))
+    return joined.select(
+        "model",
+        "month_code",
+        "aircraft",
+        per_unit("_slot_us", MICROS_PER_DAY).alias("slot_days"),
+        per_unit(merged_us, MICROS_PER_DAY).alias("merged_days"),
+        per_unit(F.col("_slot_us") - merged_us, MICROS_PER_DAY).alias("double_counted_days"),
+    )
+
+
 FLIGHT_RECORD_COLUMNS = [
     "flight_id",
     "aircraftregistration",
@@ -556,3 +592,25 @@ hrs AS (
 )
 SELECT ata_system, model, year, reports, CAST(1000 * {sql_rounded_ratio('100 * reports', 'h', 3, 18)} AS DECIMAL(12,3)) AS RRh
 FROM rep JOIN hrs USING (model, year)"""
+
+
+MERGED_AVAILABILITY_SQL = f"""WITH slots AS (
+  SELECT s.*, a.aircraft_model AS model FROM maintenance_slots s
+  JOIN aircraft_registry a ON a.aircraft_reg_code = s.aircraftregistration
+  WHERE s.scheduledarrival >= s.scheduleddeparture
+),
+periods AS ({MERGED_OUT_OF_SERVICE_SQL}),
+slot_sums AS (
+  SELECT model, strftime(scheduleddeparture, '%Y-%m') AS month_code, count(DISTINCT aircraftregistration) AS aircraft,
+    sum(epoch_us(scheduledarrival) - epoch_us(scheduleddeparture)) AS slot_us
+  FROM slots GROUP BY 1, 2
+),
+merged_sums AS (
+  SELECT a.aircraft_model AS model, strftime(p.period_start, '%Y-%m') AS month_code,
+    sum(epoch_us(p.period_end) - epoch_us(p.period_start)) AS merged_us
+  FROM periods p JOIN aircraft_registry a ON a.aircraft_reg_code = p.aircraft_id GROUP BY 1, 2
+)
+SELECT s.model, s.month_code, s.aircraft, CAST(s.slot_us AS DOUBLE) / 86400000000 AS slot_days,
+  CAST(coalesce(m.merged_us, 0) AS DOUBLE) / 86400000000 AS merged_days,
+  CAST(s.slot_us - coalesce(m.merged_us, 0) AS DOUBLE) / 86400000000 AS double_counted_days
+FROM slot_sums s LEFT JOIN merged_sums m ON m.model = s.model AND m.month_code = s.month_code"""

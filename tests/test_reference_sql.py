@@ -40,6 +40,7 @@ LENIENT = {
     "overlap_reject_summary": (jobs.overlap_reject_summary, analytics.OVERLAP_REJECT_SUMMARY_SQL),
     "overlap_clusters": (jobs.overlap_clusters, analytics.OVERLAP_CLUSTERS_SQL),
     "merged_out_of_service": (jobs.merged_out_of_service, analytics.MERGED_OUT_OF_SERVICE_SQL),
+    "merged_availability": (jobs.merged_availability, analytics.MERGED_AVAILABILITY_SQL),
     "flight_maintenance_conflicts": (jobs.flight_maintenance_conflicts, analytics.FLIGHT_MAINTENANCE_CONFLICTS_SQL),
     "data_quality_profile": (jobs.data_quality_profile, analytics.DATA_QUALITY_PROFILE_SQL),
     "check_primary_keys": (jobs.check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL),

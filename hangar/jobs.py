@@ -419,6 +419,11 @@ def merged_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.merged_availability(load(spark, source_dir))
 
 
+def turnaround_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ground time between consecutive kept flights per arrival airport and year."""
+    return analytics.turnaround_times(build(spark, source_dir))
+
+
 def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows hit by each data-quality issue of each operational table."""
     sources = load(spark, source_dir)

@@ -112,3 +112,33 @@ def interval_islands(
         .withColumn(out, F.greatest(F.max(opening).over(up_to_row), F.col("_carried_opening")))
         .drop(_BUCKET, "_opens", "_carried_opening", "_position")
     )
+
+
+def next_row(
+    df: DataFrame,
+    key: str,
+    start: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    prefix: str = "next_",
+    unit: str = "day",
+) -> DataFrame:
+    """Add ``columns`` of the following row of the same key, each prefixed with ``prefix``.
+
+    Rows are ordered by the column names ``order`` (first ``start``), bucketed
+    as in :func:`next_start`: within a bucket a window supplies the next row;
+    the last row of a bucket takes the first row of the key's next non-empty
+    bucket from a per-(key, bucket) table. The last row of a key gets NULLs.
+    """
+    payload = F.struct(*[F.col(c).alias(c) for c in columns])
+    bucketed = _with_bucket(df, start, unit).withColumn("_payload", payload)
+    in_day = Window.partitionBy(key, _BUCKET).orderBy(*order)
+    with_next = bucketed.withColumn("_next", F.lead("_payload").over(in_day))
+    rank = F.struct(*[F.col(c) for c in order])
+    firsts = bucketed.groupBy(key, _BUCKET).agg(F.min_by("_payload", rank).alias("_first"))
+    by_day = Window.partitionBy(key).orderBy(_BUCKET)
+    carried = firsts.select(key, _BUCKET, F.lead("_first").over(by_day).alias("_following"))
+    joined = with_next.join(carried, [key, _BUCKET], "left").withColumn(
+        "_next", F.coalesce(F.col("_next"), F.col("_following"))
+    )
+    return joined.select(*df.columns, *[F.col("_next").getField(c).alias(prefix + c) for c in columns])

@@ -22,6 +22,7 @@ from hangar.functions.timespan import MICROS_PER_DAY, MICROS_PER_MINUTE, micros_
 from hangar.operators import flights as fl
 from hangar.operators import intervals
 from hangar.operators import reports as rp
+from hangar.operators.sequence import next_row
 from hangar.plans.source_kpis import ACCEPTED_MANUFACTURERS, with_manufacturer_label
 from hangar.plans.warehouse import WAREHOUSE_SQL_CTES, Warehouse, WarehouseBuild
 from hangar.sources.readers import FleetSources
@@ -324,6 +325,43 @@ def merged_availability(sources: FleetSources) -> DataFrame:
     )
 
 
+def turnaround_times(build: WarehouseBuild) -> DataFrame:
+    """Ground time between an aircraft's consecutive kept flights, per arrival airport and year.
+
+    For each kept flown flight the next kept flown flight of the same aircraft
+    (in actual departure order) gives the turnaround: minutes from arrival to
+    the next departure, counted at the arrival airport when the next flight
+    leaves from that airport (a consistent rotation). ``broken_rotations``
+    counts next flights that leave from another airport. Year is that of the
+    arriving flight's scheduled departure.
+    """
+    flown = build.annotated_flights.where(F.col("kept") & fl.sequenced())
+    order = ["actualdeparture", "actualarrival", "scheduleddeparture", "scheduledarrival", "flight_id", "recorded_at"]
+    paired = next_row(flown, "aircraftregistration", "actualdeparture", order, ["actualdeparture", "departureairport"])
+    ground_us = micros_between("actualarrival", "next_actualdeparture")
+    consistent = F.col("next_departureairport") == F.col("arrivalairport")
+    return (
+        paired.where(F.col("next_actualdeparture").isNotNull() & F.col("arrivalairport").isNotNull())
+        .groupBy(F.col("arrivalairport").alias("airport"), year_of("scheduleddeparture").alias("year"))
+        .agg(
+            F.count(F.when(consistent, F.lit(1))).alias("turnarounds"),
+            F.count(F.when(~consistent, F.lit(1))).alias("broken_rotations"),
+            F.sum(F.when(consistent, ground_us)).alias("_ground_us"),
+            F.min(F.when(consistent, ground_us)).alias("_min_us"),
+            F.max(F.when(consistent, ground_us)).alias("_max_us"),
+        )
+        .select(
+            "airport",
+            "year",
+            "turnarounds",
+            "broken_rotations",
+            (F.col("_ground_us").cast("double") / F.lit(float(MICROS_PER_MINUTE)) / F.col("turnarounds")).alias("avg_ground_minutes"),
+            per_unit("_min_us", MICROS_PER_MINUTE).alias("min_ground_minutes"),
+            per_unit("_max_us", MICROS_PER_MINUTE).alias("max_ground_minutes"),
+        )
+    )
+
+
 FLIGHT_RECORD_COLUMNS = [
     "flight_id",
     "aircraftregistration",
@@ -614,3 +652,24 @@ SELECT s.model, s.month_code, s.aircraft, CAST(s.slot_us AS DOUBLE) / 8640000000
   CAST(coalesce(m.merged_us, 0) AS DOUBLE) / 86400000000 AS merged_days,
   CAST(s.slot_us - coalesce(m.merged_us, 0) AS DOUBLE) / 86400000000 AS double_counted_days
 FROM slot_sums s LEFT JOIN merged_sums m ON m.model = s.model AND m.month_code = s.month_code"""
+
+
+TURNAROUND_TIMES_SQL = f"""WITH {WAREHOUSE_SQL_CTES},
+flown AS (
+  SELECT *, lead(actualdeparture) OVER w AS next_dep, lead(departureairport) OVER w AS next_airport
+  FROM annotated_flights
+  WHERE kept AND cancelled = false AND actualdeparture IS NOT NULL AND actualarrival IS NOT NULL
+  WINDOW w AS (PARTITION BY aircraftregistration
+    ORDER BY actualdeparture, actualarrival, scheduleddeparture, scheduledarrival, flight_id, recorded_at)
+),
+paired AS (
+  SELECT arrivalairport AS airport, CAST(year(scheduleddeparture) AS INTEGER) AS year,
+    next_airport = arrivalairport AS consistent, epoch_us(next_dep) - epoch_us(actualarrival) AS g
+  FROM flown WHERE next_dep IS NOT NULL AND arrivalairport IS NOT NULL
+)
+SELECT airport, year, count(*) FILTER (WHERE consistent) AS turnarounds,
+  count(*) FILTER (WHERE NOT consistent) AS broken_rotations,
+  CAST(sum(g) FILTER (WHERE consistent) AS DOUBLE) / 60000000 / count(*) FILTER (WHERE consistent) AS avg_ground_minutes,
+  CAST(min(g) FILTER (WHERE consistent) AS DOUBLE) / 60000000 AS min_ground_minutes,
+  CAST(max(g) FILTER (WHERE consistent) AS DOUBLE) / 60000000 AS max_ground_minutes
+FROM paired GROUP BY 1, 2"""

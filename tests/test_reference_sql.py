@@ -78,6 +78,7 @@ STRICT = {
     "reporteur_activity": (jobs.reporteur_activity, analytics.REPORTEUR_ACTIVITY_SQL),
     "report_rate_anomalies": (jobs.report_rate_anomalies, analytics.REPORT_RATE_ANOMALIES_SQL),
     "ata_chapter_report_rates": (jobs.ata_chapter_report_rates, analytics.ATA_CHAPTER_REPORT_RATES_SQL),
+    "turnaround_times": (jobs.turnaround_times, analytics.TURNAROUND_TIMES_SQL),
     "reconcile_kpis": (jobs.reconcile_kpis, reconcile.RECONCILE_KPIS_SQL),
 }
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from hangar.operators.intervals import merged_periods, overlapping_pairs
-from hangar.operators.sequence import interval_islands, next_start
+from hangar.operators.sequence import interval_islands, next_row, next_start
 
 SCHEMA = StructType(
     [
@@ -138,3 +138,18 @@ def test_hour_buckets_give_the_same_answers(spark):
         .toDF("k", "isl", "start", "end", "n").collect()
     )
     assert islands == brute_islands(rows, False)
+
+
+def test_next_row_carries_the_following_row(spark):
+    rows = random_intervals(9)
+    df = spark.createDataFrame(rows, SCHEMA).dropDuplicates(["k", "id"])
+    unique = sorted({(r[0], r[1]): r for r in rows}.values(), key=lambda r: (r[0], r[2], r[3], r[1]))
+    want = {}
+    for i, r in enumerate(unique):
+        nxt = unique[i + 1] if i + 1 < len(unique) and unique[i + 1][0] == r[0] else None
+        want[r[1]] = (nxt[1], nxt[3]) if nxt else (None, None)
+    got = {
+        r.id: (r.next_id, r.next_e)
+        for r in next_row(df, "k", "s", ["s", "e", "id"], ["id", "e"]).collect()
+    }
+    assert got == want

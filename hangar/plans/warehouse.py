@@ -169,12 +169,14 @@ def fact_logbook(counts: DataFrame) -> DataFrame:
     )
 
 
-def build_warehouse(sources: FleetSources, strict: bool = True) -> WarehouseBuild:
+def build_warehouse(sources: FleetSources, strict: bool = True, bucket: str = "day") -> WarehouseBuild:
     """Plan every warehouse table from the five sources (nothing runs yet).
 
     With ``strict`` the plan fails on flight rows the warehouse cannot take.
+    ``bucket`` ('day' or 'hour') sets how finely the overlap rule splits each
+    aircraft's flights across tasks.
     """
-    annotated = fl.annotate_flights(sources.flights, strict=strict)
+    annotated = fl.annotate_flights(sources.flights, strict=strict, bucket=bucket)
     core = annotated.select(*CORE_FLIGHT_COLUMNS)
     daily = fl.daily_totals(core)
     monthly = fl.monthly_totals(daily)

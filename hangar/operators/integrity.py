@@ -93,12 +93,29 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return result
 
 
-def require_empty(problems: DataFrame, what: str, sample: int = 20) -> None:
-    """Raise :class:`IntegrityError` naming up to ``sample`` offenders when ``problems`` has rows."""
-    found = problems.limit(sample).collect()
-    if found:
-        listed = "; ".join(", ".join(f"{k}={v}" for k, v in row.asDict().items()) for row in found)
-        raise IntegrityError(f"{what}: {listed}")
+def require_empty(problems: DataFrame, what: str, sample: int = 20, kinds: Sequence[str] = ()) -> None:
+    """Raise :class:`IntegrityError` naming the offenders when ``problems`` has rows.
+
+    With ``kinds`` the message starts with the number of offending rows per
+    combination of those columns, then lists up to ``sample`` offenders. Only
+    these bounded results reach the driver; an empty result costs one job.
+    """
+    if kinds:
+        counts = problems.groupBy(*kinds).agg(F.count(F.lit(1)).alias("_offenders")).collect()
+        if not counts:
+            return
+        summary = ", ".join(
+            f"{'/'.join(str(row[k]) for k in kinds)}: {row['_offenders']}"
+            for row in sorted(counts, key=lambda r: tuple(str(r[k]) for k in kinds))
+        )
+        found = problems.limit(sample).collect()
+    else:
+        found = problems.limit(sample).collect()
+        if not found:
+            return
+        summary = ""
+    listed = "; ".join(", ".join(f"{k}={v}" for k, v in row.asDict().items()) for row in found)
+    raise IntegrityError(f"{what}: {summary + '; first offenders: ' if summary else ''}{listed}")
 
 
 def _checks_sql() -> tuple[str, str]:

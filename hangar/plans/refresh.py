@@ -140,22 +140,46 @@ def validate_flights(sources: FleetSources) -> None:
     require_empty(fl.flight_problems(sources.flights), "flight rows the warehouse cannot take")
 
 
-def check_candidate(warehouse: Warehouse) -> None:
-    """Fail, naming the offenders, on duplicate or NULL keys and on orphan references (one Spark job)."""
+def check_candidate(warehouse: Warehouse, flights: DataFrame | None = None) -> None:
+    """Fail, naming the offenders, on unloadable flights, duplicate or NULL keys and orphan references.
+
+    All checks run as one Spark job; flight problems are listed first.
+    """
     tables = warehouse.tables()
-    keys = primary_key_problems(tables).select(
-        F.lit("key").alias("check"),
-        "table_name",
-        F.concat_ws(" ", "problem", F.coalesce("key_value", F.lit("NULL"))).alias("detail"),
-        "rows",
+    parts = []
+    if flights is not None:
+        parts.append(
+            fl.flight_problems(flights).select(
+                F.lit(0).alias("_rank"),
+                F.lit("flight").alias("check"),
+                F.lit("flight_legs").alias("table_name"),
+                F.col("problem").alias("kind"),
+                F.concat_ws(" ", "flight_id", "aircraftregistration", F.col("scheduleddeparture").cast("string")).alias("detail"),
+                F.lit(1).cast("long").alias("rows"),
+            )
+        )
+    parts.append(
+        primary_key_problems(tables).select(
+            F.lit(1).alias("_rank"),
+            F.lit("key").alias("check"),
+            "table_name",
+            F.col("problem").alias("kind"),
+            F.coalesce("key_value", F.lit("NULL")).alias("detail"),
+            "rows",
+        )
     )
-    references = foreign_key_problems(tables).select(
-        F.lit("reference").alias("check"),
-        F.col("child_table").alias("table_name"),
-        F.concat_ws(" ", F.lit("no"), "reference", "key_value").alias("detail"),
-        F.col("orphan_rows").alias("rows"),
+    parts.append(
+        foreign_key_problems(tables).select(
+            F.lit(2).alias("_rank"),
+            F.lit("reference").alias("check"),
+            F.col("child_table").alias("table_name"),
+            F.concat_ws(" ", F.lit("no"), "reference").alias("kind"),
+            F.col("key_value").alias("detail"),
+            F.col("orphan_rows").alias("rows"),
+        )
     )
-    require_empty(keys.unionByName(references), "warehouse keys or references broken")
+    problems = functools.reduce(DataFrame.unionByName, parts).orderBy("_rank", "table_name", "detail").drop("_rank")
+    require_empty(problems, "flights, warehouse keys or references refused", kinds=("check", "table_name", "kind"))
 
 
 class _Cached:
@@ -177,17 +201,16 @@ class _Cached:
 def full_refresh(spark: SparkSession, sources: FleetSources, root: str) -> DataFrame:
     """Rebuild and publish all seven warehouse tables and the reject log.
 
-    Validates flights, then checks keys and references of the candidate tables;
-    any offender fails the run before anything is written. The flagged flights
+    Checks flight loadability and the keys and references of the candidate
+    tables in one job; any offender fails the run before anything is written. The flagged flights
     (narrow projection) and the exact daily sums are cached, so the flight
     window runs once for checks and writes alike; the candidate tables are
     cheap aggregates of them and are not cached.
     """
-    validate_flights(sources)
     build = build_warehouse(sources, strict=False)
     tables = build.warehouse.tables()
     with _Cached(build.flight_core, build.daily_totals):
-        check_candidate(build.warehouse)
+        check_candidate(build.warehouse, sources.flights)
         return publish(spark, root, tables)
 
 
@@ -255,7 +278,6 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
     current sources and is published as a new version; the previous version
     stays readable until then.
     """
-    validate_flights(sources)
     current = open_warehouse(spark, root)
     repaired = fl.swap_reversed_times(sources.flights.where(F.col("aircraftregistration").isNotNull()))
     new_rows = repaired.where(F.col("recorded_at") > ntz_literal(cutoff))
@@ -312,7 +334,7 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
     )
     tables = warehouse.tables()
     with _Cached(core, daily_new):
-        check_candidate(warehouse)
+        check_candidate(warehouse, sources.flights)
         return publish(spark, root, tables)
 
 

@@ -2,7 +2,7 @@
 
 Each check returns its offenders as a DataFrame; an empty result means the
 tables may be loaded. :func:`require_empty` turns offenders into an error that
-names them, collecting only a bounded sample to the driver.
+names them, collecting only a bounded sample to the Spark driver.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def require_empty(problems: DataFrame, what: str, sample: int = 20, kinds: Seque
 
     With ``kinds`` the message starts with the number of offending rows per
     combination of those columns, then lists up to ``sample`` offenders. Only
-    these bounded results reach the driver; an empty result costs one job.
+    these bounded results reach the Spark driver; an empty result costs one job.
     """
     if kinds:
         counts = problems.groupBy(*kinds).agg(F.count(F.lit(1)).alias("_offenders")).collect()
@@ -118,7 +118,7 @@ def require_empty(problems: DataFrame, what: str, sample: int = 20, kinds: Seque
     raise IntegrityError(f"{what}: {summary + '; first offenders: ' if summary else ''}{listed}")
 
 
-def _checks_sql() -> tuple[str, str]:
+def _integrity_sql() -> tuple[str, str]:
     pk_parts = []
     for name, (_, key) in schemas.WAREHOUSE_TABLES.items():
         text = " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in key)
@@ -146,4 +146,4 @@ def _checks_sql() -> tuple[str, str]:
 
 
 # Reference SQL (DuckDB dialect) of both checks over the candidate tables built from the sources.
-CHECK_PRIMARY_KEYS_SQL, CHECK_FOREIGN_KEYS_SQL = _checks_sql()
+CHECK_PRIMARY_KEYS_SQL, CHECK_FOREIGN_KEYS_SQL = _integrity_sql()

@@ -106,8 +106,7 @@ class Tokenizer:
 
         length = counts[number]
         total = np.append(0, np.cumsum(length))
-        places = np.repeat(begins[number] - total[:-1], length) + np.arange(total[-1])
-        return ids[places], total[np.searchsorted(starts, bounds)]
+        return tx.take_runs(ids, begins[number], length), total[np.searchsorted(starts, bounds)]
 
 
 def _cut(path: str, length: int):

@@ -9,7 +9,7 @@ Everything runs as Spark expressions.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,16 +105,18 @@ def _long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Col
     return lambda span: F.length(F.regexp_extract(span["value"], pattern, group)) >= least
 
 
-def find_secrets(documents: DataFrame, model: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, model: np.ndarray, threshold: float = THRESHOLD, carried: Sequence[str] = ("doc_id", "text")
+) -> DataFrame:
     """Find secrets in every text.
 
-    Returns per row of ``documents``: ``doc_id``; arrays ``base`` and
-    ``added`` of spans (``start``, ``place``, ``kind``, ``end``; characters,
-    end exclusive), sorted by start; and the text itself. ``added`` holds the
-    tokens that the character models take for random and that no fixed
+    Returns per row of ``documents``: the ``carried`` columns, and arrays
+    ``base_spans`` and ``added_spans`` of ``start``, ``place``, ``end`` and
+    ``kind`` (in characters, end exclusive), sorted by start. The added spans
+    are tokens that the character models take for random and that no fixed
     pattern has covered. A null text counts as empty.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.select(F.struct(*carried).alias("carried"), F.coalesce("text", F.lit("")).alias("text"))
     kinds = [*BASE_PATTERNS, (RANDOM_KIND, TOKEN_PATTERN, 0, TOKEN_LENGTH)]
     for kind, pattern, _, _ in kinds:
         rows = rows.withColumn(f"found_{kind}", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
@@ -132,7 +134,8 @@ def find_secrets(documents: DataFrame, model: np.ndarray, threshold: float = THR
     free = F.filter(RANDOM_KIND, lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     rows = rows.withColumn(RANDOM_KIND, free)
     rows = rows.withColumn(RANDOM_KIND, F.filter(RANDOM_KIND, lambda s: log_ratio(s["value"], model) >= threshold))
-    return rows.select("doc_id", "base", spans(RANDOM_KIND, len(BASE_PATTERNS)).alias("added"), "text")
+    added = spans(RANDOM_KIND, len(BASE_PATTERNS))
+    return rows.select("carried.*", F.col("base").alias("base_spans"), added.alias("added_spans"))
 
 
 def written(spans: Column) -> Column:
@@ -141,8 +144,8 @@ def written(spans: Column) -> Column:
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """Replace every span of ``find_secrets`` in its text; overlapping spans become one mark."""
-    every = F.array_sort(F.concat("base", "added"))
+    """Replace every span that ``find_secrets`` found in ``text``; overlapping spans become one mark."""
+    every = F.array_sort(F.concat("base_spans", "added_spans"))
 
     def step(state: Column, span: Column) -> Column:
         between = F.substr("text", state["at"] + 1, span["start"] - state["at"])
@@ -154,7 +157,8 @@ def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     cleaned = F.aggregate(every, start, step, lambda s: F.concat(s["out"], F.substr("text", s["at"] + 1, F.length("text"))))
-    return found.select("doc_id", F.when(F.size(every) == 0, F.col("text")).otherwise(cleaned).alias("text"))
+    cleaned = F.when(F.size(every) == 0, F.col("text")).otherwise(cleaned)
+    return found.withColumn("text", cleaned).drop("base_spans", "added_spans")
 
 
 def fit_model(documents: DataFrame) -> np.ndarray:
@@ -163,7 +167,7 @@ def fit_model(documents: DataFrame) -> np.ndarray:
 
 
 def _count(kind: str) -> Column:
-    return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+    return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long")
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,6 +176,6 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     found = find_secrets(documents, fit_model(documents))
     counts = [_count(kind).alias(f"n_{kind}") for kind, *_ in BASE_PATTERNS]
     return found.select(
-        "doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"),
-        written(F.array_sort(F.concat("base", "added"))).alias("spans"),
+        "doc_id", *counts, F.sha2(written(F.col("base_spans")), 256).alias("base_sha256"),
+        written(F.array_sort(F.concat("base_spans", "added_spans"))).alias("spans"),
     )

@@ -122,3 +122,9 @@ class RangeHasher:
 def byte_hasher(data: np.ndarray) -> RangeHasher:
     """A hasher for ranges of bytes."""
     return RangeHasher(_BYTE_VALUES[data])
+
+
+def take_runs(values: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Join the runs of ``values`` that begin at ``begins`` and have ``counts`` entries."""
+    total = np.cumsum(counts)
+    return values[np.repeat(begins - total + counts, counts) + np.arange(total[-1] if len(total) else 0)]

@@ -32,9 +32,9 @@ GROUP_SIZE = 64
 # Queries that one task compares with a group at most.
 QUERY_SLICE = 2048
 # Sets' tokens that one owner of the matrix receives, about.
-OWNER_TOKENS = 1 << 20
+OWNER_TOKENS = 1 << 19
 # Pairs of documents and groups, or of documents, that are counted at once.
-PAIRS_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1 << 19
 
 TOKEN = np.dtype([("token", "<u8"), ("name", "<u8")])
 COUNT = np.dtype([("name", "<u8"), ("count", "<i4")])
@@ -239,13 +239,15 @@ def _overlaps(parts: int):
     """Count the tokens here that a document shares with each group of another component."""
     def overlaps(received: pd.DataFrame) -> pd.DataFrame:
         rows = unpack(list(received["cells"]), CELL)
-        rows = rows[np.lexsort((rows["group"], rows["token"]))]
-        new = np.append(True, rows["token"][1:] != rows["token"][:-1])
+        order = np.lexsort((rows["group"], rows["token"]))
+        tokens, docs, groups, components_ = (rows[name][order] for name in CELL.names)
+        del rows, order
+        new = np.append(True, tokens[1:] != tokens[:-1])
         token = np.cumsum(new) - 1
-        cells = np.flatnonzero(new | np.append(True, rows["group"][1:] != rows["group"][:-1]))
+        cells = np.flatnonzero(new | np.append(True, groups[1:] != groups[:-1]))
         edges = np.searchsorted(token[cells], np.arange(token[-1] + 2))
         # Tokens that only one component has need no look.
-        lowest, highest = (f.reduceat(rows["component"], np.flatnonzero(new)) for f in (np.minimum, np.maximum))
+        lowest, highest = (f.reduceat(components_, np.flatnonzero(new)) for f in (np.minimum, np.maximum))
         asked = np.flatnonzero((lowest != highest)[token])
         count = np.diff(edges)[token[asked]]
         ends = np.cumsum(count)
@@ -254,11 +256,11 @@ def _overlaps(parts: int):
             done = ends[begin - 1] if begin else 0
             end = max(begin + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, side="right")))
             some, times = asked[begin:end], count[begin:end]
-            cell = np.repeat(edges[token[some]] - np.cumsum(times) + times, times) + np.arange(times.sum())
-            query, group = rows[np.repeat(some, times)], rows[cells[cell]]
-            other = query["component"] != group["component"]
+            cell = cells[np.repeat(edges[token[some]] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            query = np.repeat(some, times)
+            other = components_[query] != components_[cell]
             pairs = np.empty(int(other.sum()), OVERLAP)
-            pairs["doc"], pairs["group"], pairs["count"] = query["doc"][other], group["group"][other], 1
+            pairs["doc"], pairs["group"], pairs["count"] = docs[query[other]], groups[cell[other]], 1
             found.append(_summed(pairs))
             begin = end
         schema = pa.schema([("part", pa.int64()), ("overlaps", pa.binary())])

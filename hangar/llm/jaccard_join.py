@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangar.llm import text as tx
@@ -33,6 +33,8 @@ GROUP_SIZE = 64
 QUERY_SLICE = 2048
 # Sets' tokens that one owner of the matrix receives, about.
 OWNER_TOKENS = 1 << 19
+# A token that more groups have than this is common. Common tokens are not counted group by group.
+COMMON_GROUPS = 64
 # Pairs of documents and groups, or of documents, that are counted at once.
 PAIRS_AT_ONCE = 1 << 19
 
@@ -40,6 +42,8 @@ TOKEN = np.dtype([("token", "<u8"), ("name", "<u8")])
 COUNT = np.dtype([("name", "<u8"), ("count", "<i4")])
 CELL = np.dtype([("token", "<u8"), ("doc", "<i8"), ("group", "<i8"), ("component", "<i8")])
 OVERLAP = np.dtype([("doc", "<i8"), ("group", "<i8"), ("count", "<i4")])
+# Stands for all groups where a document's common tokens are counted.
+ANY_GROUP = np.iinfo(np.int64).min
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -196,11 +200,15 @@ def _open_group(percent: int):
     return compare
 
 
+def _group(low: str) -> Column:
+    """Group of a document among ``size`` that share their smallest token."""
+    return F.xxhash64(F.lit(low), low, F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_SIZE)))
+
+
 def _grouped(sets: DataFrame, low: str) -> DataFrame:
-    """Group sets that share their smallest token; larger groups are split, each part with the first document."""
+    """Groups with more than one document, and the first document of all that share the smallest token."""
     sizes = sets.groupBy(low).agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_SIZE))
-    return sets.join(sizes, low).select("doc_id", "tokens", F.xxhash64(F.lit(low), low, part).alias("group"), "size", "first", low)
+    return sets.join(sizes, low).select("doc_id", "tokens", _group(low).alias("group"), "size", "first", low)
 
 
 def _first_links(sets: DataFrame, percent: int) -> DataFrame:
@@ -235,32 +243,42 @@ def _send_cells(parts: int):
     return send
 
 
-def _overlaps(parts: int):
-    """Count the tokens here that a document shares with each group of another component."""
+def _overlaps(parts: int, common: int | None):
+    """Count the tokens here that a document shares with each other group.
+
+    Groups whose documents with the token all lie in the document's own
+    component are left out. Tokens with more than ``common`` groups count for
+    ``ANY_GROUP`` instead.
+    """
     def overlaps(received: pd.DataFrame) -> pd.DataFrame:
         rows = unpack(list(received["cells"]), CELL)
         order = np.lexsort((rows["group"], rows["token"]))
-        tokens, docs, groups, components_ = (rows[name][order] for name in CELL.names)
+        tokens, docs, groups, component = (rows[name][order] for name in CELL.names)
         del rows, order
         new = np.append(True, tokens[1:] != tokens[:-1])
         token = np.cumsum(new) - 1
         cells = np.flatnonzero(new | np.append(True, groups[1:] != groups[:-1]))
+        lowest, highest = (f.reduceat(component, cells) for f in (np.minimum, np.maximum))
         edges = np.searchsorted(token[cells], np.arange(token[-1] + 2))
-        # Tokens that only one component has need no look.
-        lowest, highest = (f.reduceat(components_, np.flatnonzero(new)) for f in (np.minimum, np.maximum))
-        asked = np.flatnonzero((lowest != highest)[token])
-        count = np.diff(edges)[token[asked]]
+        width = np.diff(edges)
+        many = width > (common or len(docs))
+        often = docs[many[token]]
+        found = np.empty(len(often), OVERLAP)
+        found["doc"], found["group"], found["count"] = often, ANY_GROUP, 1
+        found, begin = [_summed(found)], 0
+        asked = np.flatnonzero(((width > 1) & ~many)[token])
+        count = width[token[asked]]
         ends = np.cumsum(count)
-        found, begin = [np.empty(0, OVERLAP)], 0
         while begin < len(asked):
             done = ends[begin - 1] if begin else 0
             end = max(begin + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, side="right")))
             some, times = asked[begin:end], count[begin:end]
-            cell = cells[np.repeat(edges[token[some]] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            cell = np.repeat(edges[token[some]] - np.cumsum(times) + times, times) + np.arange(times.sum())
             query = np.repeat(some, times)
-            other = components_[query] != components_[cell]
+            own = component[query]
+            other = (groups[query] != groups[cells[cell]]) & ((lowest[cell] != own) | (highest[cell] != own))
             pairs = np.empty(int(other.sum()), OVERLAP)
-            pairs["doc"], pairs["group"], pairs["count"] = docs[query[other]], groups[cell[other]], 1
+            pairs["doc"], pairs["group"], pairs["count"] = docs[query[other]], groups[cells[cell[other]]], 1
             found.append(_summed(pairs))
             begin = end
         schema = pa.schema([("part", pa.int64()), ("overlaps", pa.binary())])
@@ -281,27 +299,39 @@ def _summed(rows: np.ndarray) -> np.ndarray:
 
 
 def _sum_overlaps(received: pd.DataFrame) -> pd.DataFrame:
+    """Most tokens that each document can share with a member of each group."""
     rows = _summed(unpack(list(received["overlaps"]), OVERLAP))
-    return pd.DataFrame({"doc_id": rows["doc"], "group": rows["group"], "count": rows["count"].astype(np.int64)})
+    everywhere = rows["group"] == ANY_GROUP
+    docs, place = np.unique(rows["doc"], return_inverse=True)
+    common = np.bincount(place[everywhere], rows["count"][everywhere], len(docs)).astype(np.int64)
+    count = np.where(everywhere, 0, rows["count"]) + common[place]
+    return pd.DataFrame({"doc_id": rows["doc"], "group": rows["group"], "count": count})
 
 
-def _remaining_links(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that the first links have not connected."""
-    component = F.coalesce("label", "doc_id")
-    # A group lies in one component, so that groups of the query's own component can be left out.
-    rows = sets.join(known, F.col("doc_id") == F.col("node"), "left").select("doc_id", "tokens", "low1", component.alias("component"))
-    sizes = rows.groupBy("component", "low1").agg(F.count("*").alias("size"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_SIZE))
-    rows = rows.join(sizes, ["component", "low1"]).select("doc_id", "tokens", "component", F.xxhash64("component", "low1", part).alias("group"))
-    rows = settle(rows, "matrix")
+def _bounds(rows: DataFrame, percent: int, common: int | None) -> DataFrame:
+    """Documents and groups that may hold a partner for them, by the token-group matrix of ``rows``."""
     tokens = rows.agg(F.sum(F.length("tokens") / 8)).first()[0] or 0
     parts = 1 + int(tokens) // OWNER_TOKENS
     cells = rows.mapInArrow(_send_cells(parts), "part long, cells binary")
-    overlaps = cells.groupBy("part").applyInPandas(_overlaps(parts), "part long, overlaps binary")
+    overlaps = cells.groupBy("part").applyInPandas(_overlaps(parts, common), "part long, overlaps binary")
     counted = overlaps.groupBy("part").applyInPandas(_sum_overlaps, "doc_id long, group long, count long")
-
     needed = F.ceil(F.length("tokens") / 8 * percent / 100)
-    queries = settle(counted.join(rows.select("doc_id", "tokens"), "doc_id").where(F.col("count") >= needed).select("doc_id", "tokens", "group"), "queries")
+    return counted.join(rows.select("doc_id", "tokens"), "doc_id").where(F.col("count") >= needed).select("doc_id", "tokens", "group")
+
+
+def _remaining_links(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Links between groups, as far as the first links have not connected their documents."""
+    sizes = sets.groupBy("low1").agg(F.count("*").alias("size"))
+    rows = settle(
+        sets.join(known, F.col("doc_id") == F.col("node"), "left").join(sizes, "low1")
+        .select("doc_id", "tokens", F.coalesce("label", "doc_id").alias("component"), _group("low1").alias("group")),
+        "matrix",
+    )
+    queries = settle(_bounds(rows, percent, COMMON_GROUPS), "queries")
+    # A partner without any rarer token in common shares common tokens only. Then both consist
+    # mostly of those, and such documents are counted among themselves, group by group.
+    ordinary = settle(rows.join(queries.where(F.col("group") == ANY_GROUP).select("doc_id"), "doc_id", "left_semi"), "common")
+    queries = settle(queries.where(F.col("group") != ANY_GROUP).union(_bounds(ordinary, percent, None)).distinct(), "queries")
     slices = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERY_SLICE).alias("slices"))
     queries = queries.join(slices, "group").select("doc_id", "tokens", "group", F.pmod(F.xxhash64("doc_id"), "slices").alias("slice"), F.lit(True).alias("query"))
     members = rows.join(slices, "group").select(

@@ -265,7 +265,7 @@ def _overlaps(parts: int, common: int | None):
         often = docs[many[token]]
         found = np.empty(len(often), OVERLAP)
         found["doc"], found["group"], found["count"] = often, ANY_GROUP, 1
-        found, begin = [_summed(found)], 0
+        found, waiting, begin = [_summed(found)], 0, 0
         asked = np.flatnonzero(((width > 1) & ~many)[token])
         count = width[token[asked]]
         ends = np.cumsum(count)
@@ -280,6 +280,9 @@ def _overlaps(parts: int, common: int | None):
             pairs = np.empty(int(other.sum()), OVERLAP)
             pairs["doc"], pairs["group"], pairs["count"] = docs[query[other]], groups[cells[cell[other]]], 1
             found.append(_summed(pairs))
+            waiting += len(found[-1])
+            if waiting > PAIRS_AT_ONCE:
+                found, waiting = [_summed(np.concatenate(found))], 0
             begin = end
         schema = pa.schema([("part", pa.int64()), ("overlaps", pa.binary())])
         return _dealt(_summed(np.concatenate(found)), parts, schema).to_pandas()

@@ -35,6 +35,8 @@ QUERY_SLICE = 2048
 OWNER_TOKENS = 1 << 19
 # A token that more groups have than this is common. Common tokens are not counted group by group.
 COMMON_GROUPS = 64
+# Documents in a group of those that consist mostly of common tokens, about.
+COMMON_GROUP_SIZE = 512
 # Pairs of documents and groups, or of documents, that are counted at once.
 PAIRS_AT_ONCE = 1 << 19
 
@@ -244,11 +246,11 @@ def _send_cells(parts: int):
 
 
 def _overlaps(parts: int, common: int | None):
-    """Count the tokens here that a document shares with each other group.
+    """Count the tokens here that a document shares with each group.
 
     Groups whose documents with the token all lie in the document's own
-    component are left out. Tokens with more than ``common`` groups count for
-    ``ANY_GROUP`` instead.
+    component are left out. With ``common``, so is its own group, and tokens
+    with more than ``common`` groups count for ``ANY_GROUP`` instead.
     """
     def overlaps(received: pd.DataFrame) -> pd.DataFrame:
         rows = unpack(list(received["cells"]), CELL)
@@ -266,7 +268,7 @@ def _overlaps(parts: int, common: int | None):
         found = np.empty(len(often), OVERLAP)
         found["doc"], found["group"], found["count"] = often, ANY_GROUP, 1
         found, waiting, begin = [_summed(found)], 0, 0
-        asked = np.flatnonzero(((width > 1) & ~many)[token])
+        asked = np.flatnonzero(~many[token])
         count = width[token[asked]]
         ends = np.cumsum(count)
         while begin < len(asked):
@@ -276,7 +278,9 @@ def _overlaps(parts: int, common: int | None):
             cell = np.repeat(edges[token[some]] - np.cumsum(times) + times, times) + np.arange(times.sum())
             query = np.repeat(some, times)
             own = component[query]
-            other = (groups[query] != groups[cells[cell]]) & ((lowest[cell] != own) | (highest[cell] != own))
+            other = (lowest[cell] != own) | (highest[cell] != own)
+            if common:
+                other &= groups[query] != groups[cells[cell]]
             pairs = np.empty(int(other.sum()), OVERLAP)
             pairs["doc"], pairs["group"], pairs["count"] = docs[query[other]], groups[cells[cell[other]]], 1
             found.append(_summed(pairs))
@@ -332,12 +336,15 @@ def _remaining_links(sets: DataFrame, known: DataFrame, percent: int) -> DataFra
     )
     queries = settle(_bounds(rows, percent, COMMON_GROUPS), "queries")
     # A partner without any rarer token in common shares common tokens only. Then both consist
-    # mostly of those, and such documents are counted among themselves, group by group.
-    ordinary = settle(rows.join(queries.where(F.col("group") == ANY_GROUP).select("doc_id"), "doc_id", "left_semi"), "common")
-    queries = settle(queries.where(F.col("group") != ANY_GROUP).union(_bounds(ordinary, percent, None)).distinct(), "queries")
+    # mostly of those. Such documents are counted among themselves, in larger groups.
+    ordinary = queries.where(F.col("group") == ANY_GROUP).select("doc_id")
+    groups = F.lit(1 + ordinary.count() // COMMON_GROUP_SIZE)
+    merged = F.xxhash64(F.lit("common"), F.pmod(F.xxhash64("group"), groups))
+    ordinary = settle(rows.join(ordinary, "doc_id", "left_semi").withColumn("group", merged), "common")
+    queries = settle(queries.where(F.col("group") != ANY_GROUP).union(_bounds(ordinary, percent, None)), "queries")
     slices = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERY_SLICE).alias("slices"))
     queries = queries.join(slices, "group").select("doc_id", "tokens", "group", F.pmod(F.xxhash64("doc_id"), "slices").alias("slice"), F.lit(True).alias("query"))
-    members = rows.join(slices, "group").select(
+    members = rows.union(ordinary.select(rows.columns)).join(slices, "group").select(
         "doc_id", "tokens", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), F.lit(False).alias("query")
     )
     return queries.unionByName(members).groupBy("group", "slice").applyInPandas(_open_group(percent), "a long, b long")

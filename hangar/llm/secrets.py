@@ -51,7 +51,7 @@ def ordinary_words(documents: DataFrame, sample_documents: int = 2_000, length:
     return sample.select(words.alias("token"), F.lit(False).alias("random"))
 
 
-def train(samples: DataFrame, smoothing: float = 0.5) -> np.ndarray:
+def train(samples: DataFrame, smoothing: float = 4.0) -> np.ndarray:
     """Fit both Markov models to rows of ``token`` and ``random``; return the log ratio of each character pair.
 
     The driver receives at most one count per pair of characters and label.
@@ -61,10 +61,13 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> np.ndarray:
     )
     known = pairs.where(F.length(F.translate("pair", ALPHABET, "")) == 0)
     size = len(ALPHABET)
-    counts = np.full((2, size, size), smoothing)
+    counts = np.zeros((2, size, size))
     for row in known.groupBy("pair", "random").count().collect():
         counts[int(row["random"]), ALPHABET.index(row["pair"][0]), ALPHABET.index(row["pair"][1])] += row["count"]
-    likelihood = np.log(counts / counts.sum(axis=2, keepdims=True))
+    # Pairs that a model has hardly seen get the overall frequency of their second character.
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    single /= single.sum(axis=2, keepdims=True)
+    likelihood = np.log((counts + smoothing * single) / (counts.sum(axis=2, keepdims=True) + smoothing))
     return likelihood[1] - likelihood[0]
 
 

@@ -28,7 +28,7 @@ from hangar.llm import text as tx
 SPACE = "▁"
 # How far below the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Chunks of up to so many bytes run through the encoder side by side.
 SHORT_BYTES = 64
 SLOT_BITS = 20
@@ -274,9 +274,10 @@ def _decode(path: str):
         codec = PieceCodec(path)
         for batch in batches:
             ids = batch.column("ids").fill_null([]) if batch.column("ids").null_count else batch.column("ids")
-            values, edges = ids.values.to_numpy().tolist(), ids.offsets.to_numpy().tolist()
-            texts = [codec.decode(values[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-            crcs = [zlib.crc32(np.array(values[a:b], "<u4").tobytes()) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            values, edges = ids.values.to_numpy(), ids.offsets.to_numpy()
+            lists = [values[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+            texts = [codec.decode(own.tolist()) for own in lists]
+            crcs = [zlib.crc32(own.astype("<u4").tobytes()) for own in lists]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(edges), pa.int64()), pa.array(crcs, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_ids", "ids_crc32", "text"],

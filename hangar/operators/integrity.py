@@ -1,13 +1,14 @@
 """Key and reference checks of warehouse tables, run before anything is written.
 
 Each check returns its offenders as a DataFrame; an empty result means the
-tables may be loaded. :func:`require_empty` turns offenders into an error that
-names them, collecting only a bounded sample to the Spark driver.
+tables may be loaded. :func:`require_empty` writes all offenders to a table and
+raises an error that names it.
 """
 
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,18 @@ from pyspark.sql import functions as F
 
 from hangar import schemas
 from hangar.plans.warehouse import WAREHOUSE_SQL_CTES
+from hangar.session import checkpoint_dir
 
 
 class IntegrityError(RuntimeError):
-    """Rows that break a key, reference or loadability rule; nothing was written."""
+    """Rows that break a key, reference or loadability rule; nothing was published.
+
+    ``problems_path`` is the table that lists every one of them.
+    """
+
+    def __init__(self, message: str, problems_path: str | None = None):
+        super().__init__(message)
+        self.problems_path = problems_path
 
 
 def key_text(columns: Sequence[str]) -> Column:
@@ -82,8 +91,10 @@ def foreign_key_problems(
             for parent, parent_cols in sorted(parent_keys)
         ]
     ).distinct()
-    orphans = children.join(parents, ["reference", "key_value"], "left_anti")
-    return orphans.groupBy("child_table", "reference", "key_value").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    # Each key is counted before the join, so a month or reporteur with very many rows joins once.
+    counted = children.groupBy("child_table", "reference", "key_value").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    orphans = counted.join(parents, ["reference", "key_value"], "left_anti")
+    return orphans.select("child_table", "reference", "key_value", "orphan_rows")
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -94,28 +105,25 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def require_empty(problems: DataFrame, what: str, sample: int = 20, kinds: Sequence[str] = ()) -> None:
-    """Raise :class:`IntegrityError` naming the offenders when ``problems`` has rows.
+    """Raise :class:`IntegrityError` when ``problems`` has rows, after writing all of them to a problems table.
 
-    With ``kinds`` the message starts with the number of offending rows per
-    combination of those columns, then lists up to ``sample`` offenders. Only
-    these bounded results reach the Spark driver; an empty result costs one job.
+    The table lies in the shared checkpoint folder. The message names it, gives
+    the exact number of offenders (per combination of ``kinds``), and lists up to
+    ``sample`` of them. Only these bounded results reach the Spark driver.
     """
-    if kinds:
-        counts = problems.groupBy(*kinds).agg(F.count(F.lit(1)).alias("_offenders")).collect()
-        if not counts:
-            return
-        summary = ", ".join(
-            f"{'/'.join(str(row[k]) for k in kinds)}: {row['_offenders']}"
-            for row in sorted(counts, key=lambda r: tuple(str(r[k]) for k in kinds))
-        )
-        found = problems.limit(sample).collect()
-    else:
-        found = problems.limit(sample).collect()
-        if not found:
-            return
-        summary = ""
-    listed = "; ".join(", ".join(f"{k}={v}" for k, v in row.asDict().items()) for row in found)
-    raise IntegrityError(f"{what}: {summary + '; first offenders: ' if summary else ''}{listed}")
+    spark = problems.sparkSession
+    path = f"{checkpoint_dir(spark)}/problems/{uuid.uuid4().hex}"
+    problems.write.parquet(path)
+    written = spark.read.schema(problems.schema).parquet(path)
+    counts = written.groupBy(*kinds).agg(F.count(F.lit(1)).alias("_offenders")).where("_offenders > 0").collect()
+    if not counts:
+        return
+    summary = ", ".join(
+        f"{'/'.join(str(row[k]) for k in kinds) or 'offenders'}: {row['_offenders']}"
+        for row in sorted(counts, key=lambda r: tuple(str(r[k]) for k in kinds))
+    )
+    listed = "; ".join(", ".join(f"{k}={v}" for k, v in row.asDict().items()) for row in written.limit(sample).collect())
+    raise IntegrityError(f"{what}: {summary}; all are listed in {path}; first offenders: {listed}", path)
 
 
 def _integrity_sql() -> tuple[str, str]:

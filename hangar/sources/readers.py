@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hangar import schemas
@@ -89,13 +90,16 @@ def read_csv_lookup(spark: SparkSession, path: str, schema: StructType) -> DataF
     column count, a value that does not parse) fails the read instead of being
     skipped or turned into NULLs.
     """
-    return (
+    lines = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
+        .option("columnPruning", "false")
         .csv(path)
     )
+    # Always true, but it needs every column, so that all values are parsed whatever a query reads.
+    return lines.where(F.xxhash64(*lines.columns).bitwiseOR(F.lit(1)) != 0)
 
 
 @dataclass(frozen=True)

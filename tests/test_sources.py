@@ -39,6 +39,15 @@ def test_csv_lookup_fails_on_non_integer_id(spark, scratch):
         read_csv_lookup(spark, path, schemas.MAINTENANCE_STAFF).collect()
 
 
+def test_malformed_csv_fails_whatever_columns_are_read(spark, scratch):
+    path = f"{scratch}/staff.csv"
+    _write(path, "reporteurid,airport\n12,BCN\ntwelve,LIS\n")
+    staff = read_csv_lookup(spark, path, schemas.MAINTENANCE_STAFF)
+    for query in (staff.select("airport").collect, staff.count):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            query()
+
+
 def test_parquet_with_wrong_type_is_refused(spark, scratch):
     spark.createDataFrame([(1, "BCN")], "reporteurid int, airport string").write.parquet(f"{scratch}/staff")
     with pytest.raises(SchemaMismatch, match="reporteurid is int"):

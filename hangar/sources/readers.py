@@ -8,6 +8,8 @@ scan, because the check only looks at the schema.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +18,31 @@ from pyspark.sql.types import StructType
 
 from hangar import schemas
 
+# What the warehouse reads of each operational table.
+WAREHOUSE_COLUMNS = {
+    "flight_legs": schemas.FLIGHT_COLUMNS,
+    "maintenance_slots": schemas.SLOT_COLUMNS,
+    "postflight_reports": schemas.REPORT_COLUMNS,
+}
+
 
 class SchemaMismatch(ValueError):
     """A source does not carry the declared columns and types."""
 
 
-def conform(df: DataFrame, schema: StructType, name: str = "source") -> DataFrame:
-    """Select the declared columns of ``df`` after checking their types."""
+def conform(
+    df: DataFrame, schema: StructType, name: str = "source", required: Collection[str] | None = None
+) -> DataFrame:
+    """Select the declared columns of ``df`` after checking their types.
+
+    With ``required``, the other declared columns may be missing.
+    """
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in schema.fields:
         if field.name not in stored:
+            if required is not None and field.name not in required:
+                continue
             problems.append(f"missing column {field.name}")
         elif stored[field.name] != field.dataType:
             problems.append(
@@ -35,7 +51,7 @@ def conform(df: DataFrame, schema: StructType, name: str = "source") -> DataFram
             )
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return df.select(*[field.name for field in schema.fields])
+    return df.select(*[field.name for field in schema.fields if field.name in stored])
 
 
 def read_table(
@@ -51,6 +67,15 @@ def read_table(
     return conform(df, schema, name or path)
 
 
+def _time_ranges(column: str, lower: dt.datetime, upper: dt.datetime, parts: int) -> list[str]:
+    """SQL conditions that deal all rows out by time; the outer ranges are open, the first takes NULLs."""
+    edges = [f"{{ts '{lower + (upper - lower) * n / parts:%Y-%m-%d %H:%M:%S}'}}" for n in range(1, parts)]
+    if not edges:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(edges, edges[1:])]
+    return [f"{column} < {edges[0]} OR {column} IS NULL", *inner, f"{column} >= {edges[-1]}"]
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -58,19 +83,25 @@ def read_jdbc(
     schema: StructType,
     properties: dict[str, str] | None = None,
     partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
+    lower_bound: int | dt.datetime | None = None,
+    upper_bound: int | dt.datetime | None = None,
     num_partitions: int | None = None,
+    required: Collection[str] | None = None,
 ) -> DataFrame:
     """Read a database table over JDBC and check it against ``schema``.
 
     Give ``partition_column`` with bounds and a partition count to read in
-    parallel ranges; otherwise one task reads the whole table. Timestamps
+    parallel ranges; otherwise one task reads the whole table. With ``datetime``
+    bounds the column goes into the database's SQL as given, quotes included.
+    ``required`` is that of :func:`conform`. Timestamps
     without zone are read as ``timestamp_ntz``. Connection properties (user,
     password) are passed through and never echoed in errors.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    reader = reader.option("preferTimestampNTZ", "true")
+    reader = spark.read.option("preferTimestampNTZ", "true")
+    if isinstance(lower_bound, dt.datetime):
+        ranges = _time_ranges(partition_column, lower_bound, upper_bound, num_partitions)
+        return conform(reader.jdbc(url, table, predicates=ranges, properties=properties), schema, table, required)
+    reader = reader.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
@@ -80,7 +111,7 @@ def read_jdbc(
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(num_partitions))
         )
-    return conform(reader.load(), schema, table)
+    return conform(reader.load(), schema, table, required)
 
 
 def read_csv_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -136,18 +167,25 @@ class FleetSources:
         properties: dict[str, str] | None = None,
         tables: dict[str, str] | None = None,
         lookups: FleetSources | None = None,
+        partitioning: dict[str, dict] | None = None,
     ) -> FleetSources:
         """Read the operational tables over JDBC.
 
         ``tables`` maps the logical names (``flight_legs``, ``maintenance_slots``,
         ``postflight_reports``, ``aircraft_registry``, ``maintenance_staff``) to
         database table names; the lookups may instead come from ``lookups``.
+        ``partitioning`` gives, per logical name, the ``partition_column``,
+        ``lower_bound``, ``upper_bound`` and ``num_partitions`` of
+        :func:`read_jdbc`. Flights, slots and reports need only the columns that
+        the warehouse reads; jobs on other columns need those as well.
         """
         names = {name: name for name in schemas.SOURCE_SCHEMAS}
         names.update(tables or {})
 
         def load(table: str) -> DataFrame:
-            return read_jdbc(spark, url, names[table], schemas.SOURCE_SCHEMAS[table], properties)
+            ranges = (partitioning or {}).get(table, {})
+            required = WAREHOUSE_COLUMNS.get(table)
+            return read_jdbc(spark, url, names[table], schemas.SOURCE_SCHEMAS[table], properties, required=required, **ranges)
 
         return cls(
             flights=load("flight_legs"),

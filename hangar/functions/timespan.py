@@ -25,6 +25,11 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 
+def exact_sum(micros: ColumnOrName) -> Column:
+    """Sum of microsecond counts over any number of rows; 64-bit sums end at 2.6 billion hours."""
+    return F.sum(_col(micros).cast("decimal(38,0)"))
+
+
 def per_unit(micros: ColumnOrName, unit_micros: int) -> Column:
     """A microsecond count as a fractional number of units (hours, days, minutes)."""
     return _col(micros).cast("double") / F.lit(float(unit_micros))

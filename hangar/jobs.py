@@ -8,7 +8,7 @@ except the refresh jobs, which write the warehouse and return a summary.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
 from hangar.plans import analytics, fleet, kpis, logbook, models, olap, reconcile, refresh, source_kpis
 from hangar.plans import warehouse as wh
-from hangar.session import checkpoint_dir, warehouse_root
+from hangar.session import warehouse_root
 from hangar.streaming import jobs as streams
 
 
@@ -29,9 +29,9 @@ def load(spark: SparkSession, source_dir: str) -> src.FleetSources:
     return src.FleetSources.from_dir(spark, source_dir)
 
 
-def build(spark: SparkSession, source_dir: str, strict: bool = True) -> wh.WarehouseBuild:
-    """The lazily built warehouse of ``source_dir``."""
-    return wh.build_warehouse(load(spark, source_dir), strict=strict)
+def build(spark: SparkSession, source_dir: str, strict: bool = True, store: Collection[str] = ()) -> wh.WarehouseBuild:
+    """The lazily built warehouse of ``source_dir``; intermediate results in ``store`` are written at once."""
+    return wh.build_warehouse(load(spark, source_dir), strict=strict, store=store)
 
 
 # Scans -----------------------------------------------------------------------------------------
@@ -86,8 +86,10 @@ def drop_overlapping_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned flight set that feeds the warehouse."""
-    return fl.clean_flights(fl.annotate_flights(load(spark, source_dir).flights))
+    """The cleaned flight set that feeds the warehouse; overlapping flights go to the published reject log."""
+    flagged = build(spark, source_dir, store=("flight_core",)).flight_core
+    refresh.publish_rejects(spark, warehouse_root(spark, source_dir), "overlap", fl.overlap_rejects(flagged))
+    return fl.clean_flights(flagged)
 
 
 def out_of_service_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,15 +198,17 @@ def kpi_reporting_per_role(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_logbook(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The logbook fact; fails naming the key when a reporteur has two roles in one aircraft-month."""
-    return logbook.checked_fact_logbook(build(spark, source_dir).report_counts)
+    """The logbook fact; fails, listing the keys, when reporteurs have two roles in one aircraft-month."""
+    return logbook.checked_fact_logbook(build(spark, source_dir, store=("report_counts",)).report_counts)
 
 
 def logbook_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The logbook fact joined to its reporteur's role and airport."""
+    """The logbook fact joined to its reporteur's role and airport; unknown aircraft go to the published reject log."""
     sources = load(spark, source_dir)
-    kept = wh.build_warehouse(sources).kept_reports
-    return logbook.logbook_build(kept, sources.staff)
+    unknown = rp.unknown_aircraft_rejects(sources.reports, sources.aircraft)
+    refresh.publish_rejects(spark, warehouse_root(spark, source_dir), "unknown_aircraft", unknown)
+    counts = wh.build_warehouse(sources, store=("report_counts",)).report_counts
+    return logbook.logbook_build(counts, sources.staff)
 
 
 def fleet_by_manufacturer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,17 +311,17 @@ def warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check and publish the aircraft and reporteur dimensions; return them read back."""
-    return refresh.load_dimensions(spark, build(spark, source_dir), warehouse_root(spark, source_dir))
+    return refresh.load_dimensions(spark, build(spark, source_dir, store=("report_counts",)), warehouse_root(spark, source_dir))
 
 
 def load_date_snowflake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the month and then the day dimension; return days with month and year."""
-    return refresh.load_date_snowflake(spark, build(spark, source_dir), warehouse_root(spark, source_dir))
+    return refresh.load_date_snowflake(spark, build(spark, source_dir, store=("daily_totals",)), warehouse_root(spark, source_dir))
 
 
 def load_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check and publish the three facts; return a summary per fact."""
-    return refresh.load_facts(spark, build(spark, source_dir), warehouse_root(spark, source_dir))
+    return refresh.load_facts(spark, build(spark, source_dir, store=("daily_totals", "report_counts")), warehouse_root(spark, source_dir))
 
 
 # OLAP roll-ups -------------------------------------------------------------------------------
@@ -431,13 +435,13 @@ def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Streaming ------------------------------------------------------------------------------------
-# Each job streams the whole table of ``source_dir`` into a fresh folder under
-# the session's checkpoint folder, waits until everything is consumed, and
-# returns the job's result.
+# Each job streams the table of ``source_dir``, waits until everything there is
+# consumed, and returns the job's result. Its state lies beside the warehouse of
+# ``source_dir``: a later call resumes there and reads only files that are new.
 
 
-def _stream_folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
+def _stream_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{warehouse_root(spark, source_dir)}-streams/{name}"
 
 
 def _flights_path(source_dir: str) -> str:
@@ -450,7 +454,7 @@ def _reports_path(source_dir: str) -> str:
 
 def stream_flight_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop re-delivered flight rows from the flight stream, keeping each record's first delivery."""
-    base = _stream_folder(spark, "flight_dedup")
+    base = _stream_folder(spark, source_dir, "flight_dedup")
     query = streams.run_flight_dedup(streams.flight_stream(spark, _flights_path(source_dir)), f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
     return streams.read_flight_dedup(spark, f"{base}/out")
@@ -458,7 +462,7 @@ def stream_flight_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_report_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log reports on unknown aircraft as they arrive."""
-    base = _stream_folder(spark, "report_rejects")
+    base = _stream_folder(spark, source_dir, "report_rejects")
     aircraft = load(spark, source_dir).aircraft
     query = streams.run_report_rejects(
         streams.report_stream(spark, _reports_path(source_dir)), aircraft, f"{base}/out", f"{base}/checkpoint"
@@ -469,7 +473,7 @@ def stream_report_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_report_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running logbook counts per aircraft, month, class and reporteur."""
-    base = _stream_folder(spark, "report_counts")
+    base = _stream_folder(spark, source_dir, "report_counts")
     aircraft = load(spark, source_dir).aircraft
     query = streams.run_report_counts(
         streams.report_stream(spark, _reports_path(source_dir)), aircraft, f"{base}/out", f"{base}/checkpoint"
@@ -480,7 +484,7 @@ def stream_report_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_delay_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running daily flown and delayed flight counts per manufacturer."""
-    base = _stream_folder(spark, "delay_monitor")
+    base = _stream_folder(spark, source_dir, "delay_monitor")
     aircraft = load(spark, source_dir).aircraft
     query = streams.run_delay_monitor(
         streams.flight_stream(spark, _flights_path(source_dir)), aircraft, f"{base}/out", f"{base}/seen", f"{base}/checkpoint"
@@ -491,7 +495,7 @@ def stream_delay_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_fact_flight_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily flight fact maintained from the flight stream."""
-    base = _stream_folder(spark, "fact_flight_daily")
+    base = _stream_folder(spark, source_dir, "fact_flight_daily")
     query = streams.run_fact_flight_daily(
         streams.flight_stream(spark, _flights_path(source_dir)), f"{base}/out", f"{base}/arrived", f"{base}/checkpoint"
     )

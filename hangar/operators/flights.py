@@ -58,13 +58,14 @@ def flight_problems(flights: DataFrame) -> DataFrame:
     ``problem`` is ``null_cancelled`` or ``missing_actual_time`` (a flown flight
     without an actual departure or arrival). Rows without registration are ignored.
     """
+    flight_id = F.col("flight_id") if "flight_id" in flights.columns else F.lit(None).cast("string")
     problem = (
         F.when(F.col("cancelled").isNull(), F.lit("null_cancelled"))
         .when(flown() & (F.col("actualdeparture").isNull() | F.col("actualarrival").isNull()), F.lit("missing_actual_time"))
     )
     return (
         flights.where(F.col("aircraftregistration").isNotNull())
-        .select(problem.alias("problem"), "flight_id", "aircraftregistration", "scheduleddeparture")
+        .select(problem.alias("problem"), flight_id.alias("flight_id"), "aircraftregistration", "scheduleddeparture")
         .where(F.col("problem").isNotNull())
     )
 
@@ -170,22 +171,23 @@ def mark_overlaps(flights: DataFrame, all_flights: DataFrame | None = None, buck
     ``all_flights`` holds every repaired flight; see :func:`next_start`, which
     also explains ``bucket``.
     """
-    order = ["actualdeparture", "actualarrival", "scheduleddeparture", "scheduledarrival"]
+    order = ["_start", "actualarrival", "scheduleddeparture", "scheduledarrival"]
     order += [c for c in _TIE_BREAKERS if c in flights.columns]
-    in_sequence = flights.where(sequenced())
-    others = flights.where(~F.coalesce(sequenced(), F.lit(False)))
-    every = None if all_flights is None else all_flights.where(sequenced())
-
-    with_next = next_start(
-        in_sequence, "aircraftregistration", "actualdeparture", order, out="next_departure", all_rows=every, unit=bucket
+    start = F.when(sequenced(), F.col("actualdeparture"))
+    every = None if all_flights is None else all_flights.withColumn("_start", start)
+    marked = next_start(
+        flights.withColumn("_start", start),
+        "aircraftregistration",
+        "_start",
+        order,
+        out="next_departure",
+        all_rows=every,
+        unit=bucket,
+        spread_by="scheduleddeparture",
     )
-    flown_marked = with_next.withColumn(
+    return marked.drop("_start").withColumn(
         "kept", F.coalesce(F.col("next_departure") >= F.col("actualarrival"), F.lit(True))
     )
-    others_marked = others.withColumns(
-        {"next_departure": F.lit(None).cast("timestamp_ntz"), "kept": F.lit(True)}
-    )
-    return flown_marked.unionByName(others_marked)
 
 
 def annotate_flights(flights: DataFrame, strict: bool = True, bucket: str = "day") -> DataFrame:

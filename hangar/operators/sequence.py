@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 _BUCKET = "_day_bucket"
 
 
+def _bucket(start: str, unit: str) -> Column:
+    return F.to_date(F.col(start)) if unit == "day" else F.date_trunc(unit, F.col(start))
+
+
 def _with_bucket(df: DataFrame, start: str, unit: str = "day") -> DataFrame:
     """Bucket rows by the day (or, for extreme skew, the hour) of their start."""
-    bucket = F.to_date(F.col(start)) if unit == "day" else F.date_trunc(unit, F.col(start))
-    return df.withColumn(_BUCKET, bucket)
+    return df.withColumn(_BUCKET, _bucket(start, unit))
 
 
 def next_start(
@@ -32,11 +35,14 @@ def next_start(
     out: str = "next_start",
     all_rows: DataFrame | None = None,
     unit: str = "day",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``start`` of the following row of the same key.
 
     Rows are ordered by ``order``, whose first column must be ``start``. The
-    last row of a key gets NULL. ``key`` and ``start`` must not be NULL.
+    last row of a key gets NULL. Rows without a ``start`` take no part and get
+    NULL; they travel with the others, spread over tasks by the day of
+    ``spread_by``. ``key`` must not be NULL.
 
     ``df`` may hold only some whole days of each key when ``all_rows`` holds
     every row: the rows of those days are then ordered among themselves and
@@ -45,18 +51,20 @@ def next_start(
     flies very many flights a day into more tasks.
     """
     bucketed = _with_bucket(df, start, unit)
-    in_day = Window.partitionBy(key, _BUCKET).orderBy(*order)
+    if spread_by is not None:
+        bucketed = bucketed.withColumn(_BUCKET, F.coalesce(_BUCKET, _bucket(spread_by, unit)))
+    in_day = Window.partitionBy(key, _BUCKET).orderBy(F.col(start).asc_nulls_last(), *order[1:])
     with_next = bucketed.withColumn(out, F.lead(F.col(start)).over(in_day))
 
-    source = bucketed if all_rows is None else _with_bucket(all_rows.select(key, start), start, unit)
-    day_firsts = source.groupBy(key, _BUCKET).agg(F.min(start).alias("_first_start"))
+    source = _with_bucket((df if all_rows is None else all_rows).select(key, start), start, unit)
+    day_firsts = source.where(F.col(start).isNotNull()).groupBy(key, _BUCKET).agg(F.min(start).alias("_first_start"))
     by_day = Window.partitionBy(key).orderBy(_BUCKET)
     carried = day_firsts.select(
         key, _BUCKET, F.lead("_first_start").over(by_day).alias("_following_day_start")
     )
     return (
         with_next.join(carried, [key, _BUCKET], "left")
-        .withColumn(out, F.coalesce(F.col(out), F.col("_following_day_start")))
+        .withColumn(out, F.when(F.col(start).isNotNull(), F.coalesce(F.col(out), F.col("_following_day_start"))))
         .drop(_BUCKET, "_following_day_start")
     )
 

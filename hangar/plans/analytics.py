@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType
 from hangar.functions.calendar import year_of, year_text
 from hangar.functions.rounding import decimal_hundredths, rounded_ratio, sql_rounded_ratio
 from hangar.functions.calendar import month_code
-from hangar.functions.timespan import MICROS_PER_DAY, MICROS_PER_MINUTE, micros_between, per_unit
+from hangar.functions.timespan import MICROS_PER_DAY, MICROS_PER_MINUTE, exact_sum, micros_between, per_unit
 from hangar.operators import flights as fl
 from hangar.operators import intervals
 from hangar.operators import reports as rp
@@ -307,12 +307,12 @@ def merged_availability(sources: FleetSources) -> DataFrame:
         "model", month_code("scheduleddeparture").alias("month_code")
     ).agg(
         F.count_distinct("aircraftregistration").alias("aircraft"),
-        F.sum(micros_between("scheduleddeparture", "scheduledarrival")).alias("_slot_us"),
+        exact_sum(micros_between("scheduleddeparture", "scheduledarrival")).alias("_slot_us"),
     )
     periods = intervals.merged_periods(slots, "aircraftregistration", "scheduleddeparture", "scheduledarrival", ["slotid"])
     merged_sums = periods.join(models, "aircraftregistration").groupBy(
         "model", month_code("period_start").alias("month_code")
-    ).agg(F.sum(micros_between("period_start", "period_end")).alias("_merged_us"))
+    ).agg(exact_sum(micros_between("period_start", "period_end")).alias("_merged_us"))
     joined = slot_sums.join(merged_sums, ["model", "month_code"], "left")
     merged_us = F.coalesce(F.col("_merged_us"), F.lit(0))
     return joined.select(
@@ -346,7 +346,7 @@ def turnaround_times(build: WarehouseBuild) -> DataFrame:
         .agg(
             F.count(F.when(consistent, F.lit(1))).alias("turnarounds"),
             F.count(F.when(~consistent, F.lit(1))).alias("broken_rotations"),
-            F.sum(F.when(consistent, ground_us)).alias("_ground_us"),
+            exact_sum(F.when(consistent, ground_us)).alias("_ground_us"),
             F.min(F.when(consistent, ground_us)).alias("_min_us"),
             F.max(F.when(consistent, ground_us)).alias("_max_us"),
         )

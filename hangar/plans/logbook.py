@@ -1,8 +1,8 @@
 """The logbook: kept post-flight reports per aircraft, month and reporteur, with the reporteur's role and airport.
 
-A reporteur files under one class only; a second class among kept reports
-fails the job and names the ids. The checks live inside the plan (a failing
-expression on the aggregated rows), so they cost no extra pass.
+A reporteur files under one class only. Reports that break this fail the job
+with the number of offenders and the table that lists them all. Both functions
+read ``counts`` more than once, so callers store it first.
 """
 
 from __future__ import annotations
@@ -10,51 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangar.operators import reports as rp
-from hangar.plans.warehouse import WAREHOUSE_SQL_CTES
+from hangar.operators.integrity import require_empty
+from hangar.plans.warehouse import WAREHOUSE_SQL_CTES, fact_logbook
 
 
-def reporteur_roles(kept: DataFrame, staff: DataFrame) -> DataFrame:
-    """One row per reporteur of kept countable reports: role and airport ('' when unlisted).
+def reporteur_roles(counts: DataFrame, staff: DataFrame) -> DataFrame:
+    """One row per reporteur of the counted reports: role and airport ('' when unlisted).
 
-    Fails naming the id when a reporteur has kept reports under two classes.
+    Fails when reporteurs have kept reports under two classes.
     """
-    people = rp.countable(kept).groupBy(F.col("reporteurid").alias("reporteur_id")).agg(
-        F.min("reporteurclass").alias("_first"), F.max("reporteurclass").alias("_last")
-    )
-    role = F.when(F.col("_first") == F.col("_last"), F.col("_first")).otherwise(
-        F.raise_error(F.concat(F.lit("reporteur filed under two classes: "), F.col("reporteur_id").cast("string")))
-    )
+    people = counts.groupBy("reporteur_id").agg(F.min("role").alias("role"), F.max("role").alias("other_role"))
+    require_empty(people.where(F.col("role") != F.col("other_role")), "reporteurs filed under two classes")
     listed = staff.select(F.col("reporteurid").alias("reporteur_id"), "airport")
     return people.join(listed, "reporteur_id", "left").select(
-        "reporteur_id", role.alias("role"), F.coalesce(F.col("airport"), F.lit("")).alias("airport_code")
+        "reporteur_id", "role", F.coalesce(F.col("airport"), F.lit("")).alias("airport_code")
     )
 
 
-def logbook_build(kept: DataFrame, staff: DataFrame) -> DataFrame:
+def logbook_build(counts: DataFrame, staff: DataFrame) -> DataFrame:
     """The logbook fact joined to its reporteur dimension."""
-    entries = rp.countable(kept).groupBy("aircraft_id", "month_code", F.col("reporteurid").alias("reporteur_id")).agg(
-        F.count(F.lit(1)).cast("int").alias("logbook_entries")
-    )
-    return entries.join(reporteur_roles(kept, staff), "reporteur_id").select(
+    roles = reporteur_roles(counts, staff)
+    return fact_logbook(counts).join(roles, "reporteur_id").select(
         "aircraft_id", "month_code", "reporteur_id", "role", "airport_code", "logbook_entries"
     )
 
 
 def checked_fact_logbook(counts: DataFrame) -> DataFrame:
-    """The logbook fact, failing with the key when a reporteur has two roles in one aircraft-month."""
-    merged = counts.groupBy("aircraft_id", "month_code", "reporteur_id").agg(
-        F.sum("reports").alias("reports"), F.count(F.lit(1)).alias("_roles")
-    )
-    entries = F.when(F.col("_roles") == 1, F.col("reports").cast("int")).otherwise(
-        F.raise_error(
-            F.concat(
-                F.lit("logbook key repeats under two roles: "),
-                F.concat_ws("|", "aircraft_id", "month_code", F.col("reporteur_id").cast("string")),
-            )
-        )
-    )
-    return merged.select("aircraft_id", "month_code", "reporteur_id", entries.alias("logbook_entries"))
+    """The logbook fact; fails when reporteurs have two roles in one aircraft-month."""
+    keys = ["aircraft_id", "month_code", "reporteur_id"]
+    repeated = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("roles")).where(F.col("roles") > 1)
+    require_empty(repeated, "logbook keys repeated under two roles")
+    return fact_logbook(counts)
 
 
 def _logbook_sql() -> str:

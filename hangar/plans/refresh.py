@@ -19,10 +19,9 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -48,6 +47,7 @@ from hangar.plans.warehouse import (
     WarehouseBuild,
     build_warehouse,
 )
+from hangar.session import written
 from hangar.sources.readers import FleetSources, read_table
 
 MANIFEST_SCHEMA = StructType(
@@ -135,17 +135,15 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(**{n: read_table(spark, current[n][0], TABLE_SCHEMAS[n], "parquet", n) for n in TABLE_SCHEMAS})
 
 
-def validate_flights(sources: FleetSources) -> None:
-    """Fail, naming the rows, when flights hold rows the warehouse cannot take."""
-    require_empty(fl.flight_problems(sources.flights), "flight rows the warehouse cannot take")
-
-
-def check_candidate(warehouse: Warehouse, flights: DataFrame | None = None) -> None:
+def check_candidate(
+    tables: Mapping[str, DataFrame], flights: DataFrame | None = None, only: Collection[str] | None = None
+) -> None:
     """Fail, naming the offenders, on unloadable flights, duplicate or NULL keys and orphan references.
 
-    All checks run as one Spark job; flight problems are listed first.
+    ``only`` limits the key and reference checks to these tables. All checks run
+    as one Spark job; flight problems are listed first.
     """
-    tables = warehouse.tables()
+    checked = schemas.WAREHOUSE_TABLES if only is None else only
     parts = []
     if flights is not None:
         parts.append(
@@ -159,7 +157,7 @@ def check_candidate(warehouse: Warehouse, flights: DataFrame | None = None) -> N
             )
         )
     parts.append(
-        primary_key_problems(tables).select(
+        primary_key_problems(tables, {name: schemas.WAREHOUSE_TABLES[name][1] for name in checked}).select(
             F.lit(1).alias("_rank"),
             F.lit("key").alias("check"),
             "table_name",
@@ -168,50 +166,43 @@ def check_candidate(warehouse: Warehouse, flights: DataFrame | None = None) -> N
             "rows",
         )
     )
-    parts.append(
-        foreign_key_problems(tables).select(
-            F.lit(2).alias("_rank"),
-            F.lit("reference").alias("check"),
-            F.col("child_table").alias("table_name"),
-            F.concat_ws(" ", F.lit("no"), "reference").alias("kind"),
-            F.col("key_value").alias("detail"),
-            F.col("orphan_rows").alias("rows"),
+    references = [reference for reference in schemas.FOREIGN_KEYS if reference[0] in checked]
+    if references:
+        parts.append(
+            foreign_key_problems(tables, references).select(
+                F.lit(2).alias("_rank"),
+                F.lit("reference").alias("check"),
+                F.col("child_table").alias("table_name"),
+                F.concat_ws(" ", F.lit("no"), "reference").alias("kind"),
+                F.col("key_value").alias("detail"),
+                F.col("orphan_rows").alias("rows"),
+            )
         )
-    )
     problems = functools.reduce(DataFrame.unionByName, parts).orderBy("_rank", "table_name", "detail").drop("_rank")
     require_empty(problems, "flights, warehouse keys or references refused", kinds=("check", "table_name", "kind"))
 
 
-class _Cached:
-    """Cache frames while a refresh checks and writes them; release them afterwards."""
-
-    def __init__(self, *frames: DataFrame):
-        self.frames = list(frames)
-
-    def __enter__(self):
-        for df in self.frames:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def __exit__(self, *exc):
-        for df in self.frames:
-            df.unpersist()
-
-
 def full_refresh(spark: SparkSession, sources: FleetSources, root: str) -> DataFrame:
     """Rebuild and publish all seven warehouse tables and the reject log.
 
     Checks flight loadability and the keys and references of the candidate
-    tables in one job; any offender fails the run before anything is written. The flagged flights
-    (narrow projection) and the exact daily sums are cached, so the flight
-    window runs once for checks and writes alike; the candidate tables are
-    cheap aggregates of them and are not cached.
+    tables in one job; any offender fails the run before anything is published.
+    The flagged flights (narrow projection), the exact daily sums and the report
+    counts are stored first, so the flight window and the report scan run once
+    for checks and writes alike; the candidate tables are cheap aggregates of them.
     """
-    build = build_warehouse(sources, strict=False)
+    build = build_warehouse(sources, strict=False, store=("flight_core", "daily_totals", "report_counts"))
     tables = build.warehouse.tables()
-    with _Cached(build.flight_core, build.daily_totals):
-        check_candidate(build.warehouse, sources.flights)
-        return publish(spark, root, tables)
+    check_candidate(tables, sources.flights)
+    return publish(spark, root, tables)
+
+
+def publish_rejects(spark: SparkSession, root: str, rule: str, rejects: DataFrame) -> None:
+    """Replace the rows of one rule in the published reject log; other rules' rows stay."""
+    if "reject_log" in current_tables(spark, root):
+        others = open_table(spark, root, "reject_log").where(F.col("rule") != rule)
+        rejects = others.unionByName(rejects)
+    publish(spark, root, {"reject_log": rejects})
 
 
 def _departure_day() -> Column:
@@ -281,16 +272,15 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
     current = open_warehouse(spark, root)
     repaired = fl.swap_reversed_times(sources.flights.where(F.col("aircraftregistration").isNotNull()))
     new_rows = repaired.where(F.col("recorded_at") > ntz_literal(cutoff))
-    months = affected_months(repaired, new_rows)
-    flagged = reflag_months(repaired, months)
-    core = flagged.select(*CORE_FLIGHT_COLUMNS)
+    months = written(affected_months(repaired, new_rows), "affected_months")
+    core = written(reflag_months(repaired, months).select(*CORE_FLIGHT_COLUMNS), "flight_core")
     in_months = core.join(
         months,
         (core["aircraftregistration"] == months["aircraft_id"])
         & (month_code(core["scheduleddeparture"]) == months["month_code"]),
         "left_semi",
     )
-    daily_new = fl.daily_totals(in_months)
+    daily_new = written(fl.daily_totals(in_months), "daily_totals")
 
     def unaffected(df: DataFrame, month: Column) -> DataFrame:
         return df.join(
@@ -311,8 +301,8 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
         F.struct(F.min("flight_date").alias("first_day"), F.max("flight_date").alias("last_day"))
     ).scalar()
     kept = rp.reports_in_range(sources.reports, sources.aircraft, bounds.getField("first_day"), bounds.getField("last_day"))
-    counts = rp.report_counts(kept)
-    reflagged_days = flagged.where(fl.sequenced()).select(
+    counts = written(rp.report_counts(kept), "report_counts")
+    reflagged_days = core.where(fl.sequenced()).select(
         F.col("aircraftregistration").alias("aircraft_id"), _departure_day().alias("dep_day")
     ).distinct()
     old_overlaps = current.reject_log.where(F.col("rule") == "overlap").withColumn("dep_day", F.to_date("departure"))
@@ -333,9 +323,8 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
         reject_log=rejects,
     )
     tables = warehouse.tables()
-    with _Cached(core, daily_new):
-        check_candidate(warehouse, sources.flights)
-        return publish(spark, root, tables)
+    check_candidate(tables, sources.flights)
+    return publish(spark, root, tables)
 
 
 def _no_slots(spark: SparkSession) -> DataFrame:
@@ -387,10 +376,7 @@ def table_health(spark: SparkSession, root: str) -> DataFrame:
 def load_dimensions(spark: SparkSession, build: WarehouseBuild, root: str) -> DataFrame:
     """Check and publish dim_aircraft and dim_reporteur; return them read back as members."""
     tables = {"dim_aircraft": build.warehouse.dim_aircraft, "dim_reporteur": build.warehouse.dim_reporteur}
-    require_empty(
-        primary_key_problems(tables, {n: schemas.WAREHOUSE_TABLES[n][1] for n in tables}),
-        "duplicate or NULL dimension keys",
-    )
+    check_candidate(tables, only=tuple(tables))
     publish(spark, root, tables)
     aircraft = open_table(spark, root, "dim_aircraft").select(
         F.lit("aircraft").alias("dimension"),
@@ -425,13 +411,7 @@ def load_facts(spark: SparkSession, build: WarehouseBuild, root: str) -> DataFra
     """Check keys and references of the three facts, publish them together, and summarize them."""
     facts = ("fact_flight_daily", "fact_flight_monthly", "fact_logbook")
     tables = build.warehouse.tables()
-    require_empty(
-        primary_key_problems(tables, {n: schemas.WAREHOUSE_TABLES[n][1] for n in facts}), "duplicate or NULL fact keys"
-    )
-    require_empty(
-        foreign_key_problems(tables, [ref for ref in schemas.FOREIGN_KEYS if ref[0] in facts]),
-        "fact rows without a parent row",
-    )
+    check_candidate(tables, only=facts)
     publish(spark, root, {n: tables[n] for n in facts})
     summaries = []
     for name in facts:

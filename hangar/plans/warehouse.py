@@ -9,6 +9,7 @@ flight window runs once however many tables are built.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ from hangar.functions.timespan import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PE
 from hangar.operators import flights as fl
 from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
+from hangar.session import written
 from hangar.sources.readers import FleetSources
 
 WAREHOUSE_TABLE_NAMES = (
@@ -73,7 +75,7 @@ class WarehouseBuild:
     """A lazily built warehouse plus the intermediate results other jobs reuse.
 
     ``flight_core`` is the narrow projection of the flagged flights from which
-    every flight-side table and the overlap rejects derive; a refresh caches it
+    every flight-side table and the overlap rejects derive; a refresh stores it
     so the flight window runs once.
     """
 
@@ -169,21 +171,31 @@ def fact_logbook(counts: DataFrame) -> DataFrame:
     )
 
 
-def build_warehouse(sources: FleetSources, strict: bool = True, bucket: str = "day") -> WarehouseBuild:
-    """Plan every warehouse table from the five sources (nothing runs yet).
+def build_warehouse(
+    sources: FleetSources, strict: bool = True, bucket: str = "day", store: Collection[str] = ()
+) -> WarehouseBuild:
+    """Plan every warehouse table from the five sources.
+
+    Nothing runs yet, except that the intermediate results named in ``store``
+    (``flight_core``, ``daily_totals``, ``report_counts``) are written to the
+    shared folder at once, for jobs that use them more than once.
 
     With ``strict`` the plan fails on flight rows the warehouse cannot take.
     ``bucket`` ('day' or 'hour') sets how finely the overlap rule splits each
     aircraft's flights across tasks.
     """
     annotated = fl.annotate_flights(sources.flights, strict=strict, bucket=bucket)
-    core = annotated.select(*CORE_FLIGHT_COLUMNS)
-    daily = fl.daily_totals(core)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return written(df, name) if name in store else df
+
+    core = stored(annotated.select(*CORE_FLIGHT_COLUMNS), "flight_core")
+    daily = stored(fl.daily_totals(core), "daily_totals")
     monthly = fl.monthly_totals(daily)
     slots = mx.monthly_out_of_service(sources.slots)
     first_day, last_day = flight_period(daily)
     kept = rp.reports_in_range(sources.reports, sources.aircraft, first_day, last_day)
-    counts = rp.report_counts(kept)
+    counts = stored(rp.report_counts(kept), "report_counts")
     warehouse = Warehouse(
         dim_aircraft=dim_aircraft(sources.aircraft),
         dim_reporteur=dim_reporteur(counts, sources.staff),

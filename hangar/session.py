@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this package expects. Adaptive execution re-plans
 # joins and partition counts from runtime sizes, splits skewed join
@@ -61,6 +62,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
+
+    Everything built on the result reads these files: the work behind ``df``
+    runs once, and a lost executor takes none of it away.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """Warehouse folder for the sources in ``source_dir``.
 

@@ -5,7 +5,6 @@ from hangar.functions.rounding import (
     decimal_hundredths,
     floor_ratio,
     round_half_even_ratio,
-    round_half_up_ratio,
     rounded_ratio,
     scaled,
 )
@@ -31,7 +30,6 @@ __all__ = [
     "ntz_literal",
     "per_unit",
     "round_half_even_ratio",
-    "round_half_up_ratio",
     "rounded_ratio",
     "scaled",
     "year_of",

@@ -46,11 +46,6 @@ def rounded_ratio(num: ColumnOrName, den: ColumnOrName, scale: int, precision: i
     return F.when(b != 0, (signed / F.lit(factor)).cast(DecimalType(precision, scale)))
 
 
-def round_half_up_ratio(num: ColumnOrName, den: ColumnOrName, scale: int, precision: int = 10) -> Column:
-    """Rounding of a non-negative ratio with halves up (same as away from zero there)."""
-    return rounded_ratio(num, den, scale, precision)
-
-
 def round_half_even_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     """``num / den`` rounded to a whole number, halves to even, as a long."""
     a, b = _integral(num), _integral(den)

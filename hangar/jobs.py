@@ -399,7 +399,7 @@ def merged_out_of_service(spark: SparkSession, source_dir: str) -> DataFrame:
 def flight_maintenance_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kept flights flown while the same aircraft was booked for maintenance."""
     sources = load(spark, source_dir)
-    return analytics.flight_maintenance_conflicts(wh.build_warehouse(sources, strict=False), sources.slots)
+    return analytics.flight_maintenance_conflicts(wh.build_warehouse(sources, strict=False), sources)
 
 
 def reporteur_activity(spark: SparkSession, source_dir: str) -> DataFrame:

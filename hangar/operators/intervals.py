@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangar.functions.timespan import MICROS_PER_DAY, MICROS_PER_MINUTE, micros_between, per_unit
@@ -42,8 +42,13 @@ def overlap_clusters(df: DataFrame, key: str, start: str, end: str, order_extra:
     return interval_islands(df, key, start, end, [start, end, *order_extra], merge_touching=False, out="cluster")
 
 
-def _day_bins(start: str, end: str):
-    return F.explode(F.sequence(F.to_date(F.col(start)), F.to_date(F.col(end))))
+def _binned(df: DataFrame, start: str, end: str, period: tuple[Column, Column] | None = None) -> DataFrame:
+    first, last = F.to_date(F.col(start)), F.to_date(F.col(end))
+    if period is not None:
+        df = df.where((first <= period[1]) & (last >= period[0]))
+        first, last = F.greatest(first, period[0]), F.least(last, period[1])
+    days = F.when(first <= last, F.sequence(first, F.greatest(first, last)))
+    return df.withColumn("_bin", F.explode(days))
 
 
 def overlapping_pairs(
@@ -53,16 +58,19 @@ def overlapping_pairs(
     right_key: str,
     left_times: tuple[str, str],
     right_times: tuple[str, str],
+    period: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """Pairs of rows with equal keys whose intervals overlap strictly (touching is no overlap).
 
     Both sides are binned by the days their interval covers and joined on
     (key, day); a pair is kept only in the bin of its overlap's start, so each
     pair appears once. Adds ``overlap_minutes``. Rows need ``end >= start``.
+    ``period``, the first and last day of any left row, keeps right rows that
+    reach far beyond it (a mistyped year) from being binned by days without partners.
     """
     (ls, le), (rs, re) = left_times, right_times
-    left_binned = left.withColumn("_bin", _day_bins(ls, le))
-    right_binned = right.withColumn("_bin", _day_bins(rs, re))
+    left_binned = _binned(left, ls, le)
+    right_binned = _binned(right, rs, re, period)
     joined = left_binned.join(
         right_binned,
         (left_binned[left_key] == right_binned[right_key])

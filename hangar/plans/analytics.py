@@ -197,7 +197,7 @@ def merged_out_of_service(sources: FleetSources) -> DataFrame:
     )
 
 
-def flight_maintenance_conflicts(build: WarehouseBuild, slots: DataFrame) -> DataFrame:
+def flight_maintenance_conflicts(build: WarehouseBuild, sources: FleetSources) -> DataFrame:
     """Kept flown flights that overlap a maintenance slot of the same aircraft, one row per pair."""
     flights = build.annotated_flights.where(F.col("kept") & (F.col("cancelled") == F.lit(False))).select(
         "flight_id",
@@ -205,14 +205,28 @@ def flight_maintenance_conflicts(build: WarehouseBuild, slots: DataFrame) -> Dat
         F.col("actualdeparture").alias("_f_start"),
         F.col("actualarrival").alias("_f_end"),
     )
-    booked = slots.where(F.col("scheduledarrival") >= F.col("scheduleddeparture")).select(
+    booked = sources.slots.where(F.col("scheduledarrival") >= F.col("scheduleddeparture")).select(
         "slotid",
         F.col("aircraftregistration").alias("_s_reg"),
         F.col("scheduleddeparture").alias("_s_start"),
         F.col("scheduledarrival").alias("_s_end"),
         "programmed",
     )
-    pairs = intervals.overlapping_pairs(flights, booked, "_f_reg", "_s_reg", ("_f_start", "_f_end"), ("_s_start", "_s_end"))
+    bounds = sources.flights.select(
+        F.struct(
+            F.to_date(F.min(F.least("actualdeparture", "actualarrival"))).alias("first_day"),
+            F.to_date(F.max(F.greatest("actualdeparture", "actualarrival"))).alias("last_day"),
+        )
+    ).scalar()
+    pairs = intervals.overlapping_pairs(
+        flights,
+        booked,
+        "_f_reg",
+        "_s_reg",
+        ("_f_start", "_f_end"),
+        ("_s_start", "_s_end"),
+        period=(bounds.getField("first_day"), bounds.getField("last_day")),
+    )
     return pairs.select("flight_id", "slotid", F.col("_f_reg").alias("aircraft_id"), "programmed", "overlap_minutes")
 
 

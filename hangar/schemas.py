@@ -147,8 +147,3 @@ FOREIGN_KEYS = [
     ("fact_logbook", ["reporteur_id"], "dim_reporteur", ["reporteur_id"]),
     ("dim_date", ["month_code"], "dim_month", ["month_code"]),
 ]
-
-
-def ddl(schema: StructType) -> str:
-    """Schema as a DDL string, e.g. for ``spark.read.schema``."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

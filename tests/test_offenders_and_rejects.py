@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from fleet_data import REPORTS, make_sources
 from hangar import jobs
 from hangar.operators.integrity import IntegrityError
 from hangar.plans import logbook, refresh, source_kpis
-from hangar.plans.analytics import merged_availability
+from hangar.plans.analytics import flight_maintenance_conflicts, merged_availability
 from hangar.plans.warehouse import build_warehouse
 from hangar.session import warehouse_root
 
@@ -65,3 +68,14 @@ def test_sums_pass_the_64_bit_limit(spark):
     assert delays.delayed == 60
     assert delays.delay_minutes * 60e6 > 2**63
     assert merged_availability(extreme).first().slot_days * 86400e6 > 2**63
+
+
+def test_slot_with_a_mistyped_year_conflicts_once(spark):
+    """The slot that ends in the year 9999 is made up for the test."""
+    sources = make_sources(spark)
+    endless = sources.slots.where("slotid = 1").withColumns(
+        {"scheduleddeparture": F.lit("2024-01-11 15:00").cast("timestamp_ntz"), "scheduledarrival": F.lit("9999-01-01").cast("timestamp_ntz")}
+    )
+    changed = replace(sources, slots=endless)
+    conflicts = flight_maintenance_conflicts(build_warehouse(changed), changed).collect()
+    assert sorted((r.flight_id, r.overlap_minutes) for r in conflicts) == [("f3", 60.0), ("f5", 90.0)]

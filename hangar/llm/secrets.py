@@ -28,6 +28,8 @@ TOKEN_LENGTH = 20
 TOKEN_PATTERN = rf"[A-Za-z0-9+/_-]{{{TOKEN_LENGTH},}}"
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
+# Which characters are lower case, upper case, digits, and each of the signs.
+KINDS = np.eye(7)[np.repeat(np.arange(7), [26, 26, 10, 1, 1, 1, 1])]
 # Mean log-likelihood ratio per character pair from which a token counts as random.
 THRESHOLD = 0.75
 
@@ -36,25 +38,58 @@ def random_strings(spark: SparkSession, count: int = 20_000) -> DataFrame:
     """Labelled examples of random strings: hashes of a counter in the encodings that keys come in."""
     digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
     hexadecimal = F.sha2(F.col("id").cast("string"), 224)
-    value = F.when(F.col("id") % 4 == 0, F.lower(hexadecimal)).otherwise(F.base64(digest))
+    encoded = F.base64(digest)
+    value = F.when(F.col("id") % 4 == 0, F.lower(hexadecimal)).when(F.col("id") % 4 == 1, F.translate(encoded, "+/", "-_")).otherwise(encoded)
     return spark.range(count).select(F.rtrim(value, F.lit("=")).alias("token"), F.lit(True).alias("random"))
 
 
 def ordinary_words(documents: DataFrame, sample_documents: int = 2_000, length: int = 6) -> DataFrame:
-    """Labelled examples of ordinary identifiers: the plain words of at most ``sample_documents`` texts.
+    """Labelled examples of ordinary identifiers: the tokens of at most ``sample_documents`` texts.
 
     The texts are those with the smallest hashes of ``doc_id``, so that the
     model is the same on every run. Only the training reads this sample.
+    Matches of the fixed patterns are left out.
     """
     sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    words = F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(rf"\b[A-Za-z_-]{{{length},}}\b"), F.lit(0)))
+    text = F.coalesce("text", F.lit(""))
+    for _, pattern, _, _ in BASE_PATTERNS:
+        text = F.regexp_replace(text, F.lit(pattern), F.lit(" "))
+    words = F.explode(F.regexp_extract_all(text, F.lit(rf"(?<![\w+/-])[A-Za-z0-9+/_-]{{{length},}}(?![\w+/-])"), F.lit(0)))
     return sample.select(words.alias("token"), F.lit(False).alias("random"))
 
 
-def train(samples: DataFrame, smoothing: float = 4.0) -> np.ndarray:
+def compound_names(words: DataFrame) -> DataFrame:
+    """Labelled examples of paths, file names, and names with numbers and dates, made from the plain words among ``words``.
+
+    A corpus may hold few of these, or none in the sample, and they must not
+    look random for their digits and separators alone.
+    """
+    word, title = F.lower("token"), F.initcap("token")
+    number = F.pmod(F.xxhash64("token", F.lit("number")), F.lit(100_000))
+    day = F.date_add(F.lit("1990-01-01").cast("date"), (number % 15_000).cast("int"))
+    forms = F.array(
+        F.concat_ws("/", F.lit(""), word, word, word),
+        F.concat_ws("/", title, title, title),
+        F.concat_ws("/", F.lit(""), word, F.date_format(day, "yyyy/MM/dd"), F.concat_ws("-", word, word)),
+        F.concat_ws("_", word, word, F.date_format(day, "yyyy")),
+        F.concat_ws("-", word, F.date_format(day, "yyyy-MM-dd"), word),
+        F.concat_ws("_", title, F.date_format(day, "yyyyMMdd"), number % 100),
+        F.concat(word, title, title, number % 10),
+        F.concat_ws("_", F.upper("token"), F.upper("token"), number % 1000),
+        F.concat_ws("/", word, F.concat(F.lit("v"), number % 10), F.concat(word, number % 100), number),
+        # Ruled lines.
+        *(F.repeat(F.lit(sign), F.lit(8)) for sign in "+/_-"),
+    )
+    return words.where(F.col("token").rlike("^[A-Za-z]+$")).distinct().select(F.explode(forms).alias("token"), F.lit(False).alias("random"))
+
+
+def train(samples: DataFrame, smoothing: float = 4.0, unseen: float = 0.2) -> np.ndarray:
     """Fit both Markov models to rows of ``token`` and ``random``; return the log ratio of each character pair.
 
     The driver receives at most one count per pair of characters and label.
+    A share ``unseen`` of each model's likelihood knows only kinds of
+    characters, so that a few pairs which no example holds don't decide about
+    a token.
     """
     pairs = samples.where(F.length("token") > 1).select(
         "random", F.explode(F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substr("token", i, F.lit(2)))).alias("pair")
@@ -64,10 +99,15 @@ def train(samples: DataFrame, smoothing: float = 4.0) -> np.ndarray:
     counts = np.zeros((2, size, size))
     for row in known.groupBy("pair", "random").count().collect():
         counts[int(row["random"]), ALPHABET.index(row["pair"][0]), ALPHABET.index(row["pair"][1])] += row["count"]
-    # Pairs that a model has hardly seen get the overall frequency of their second character.
-    single = counts.sum(axis=1, keepdims=True) + 0.5
-    single /= single.sum(axis=2, keepdims=True)
-    likelihood = np.log((counts + smoothing * single) / (counts.sum(axis=2, keepdims=True) + smoothing))
+    # Pairs that a model has hardly seen count by the kinds of their characters: letters of one
+    # case follow each other in names of every language, whichever letters they are.
+    frequency = counts.sum(axis=1) + 0.5
+    within = frequency / (frequency @ KINDS @ KINDS.T)
+    kinds = KINDS.T @ counts @ KINDS + 1
+    kinds /= kinds.sum(axis=2, keepdims=True)
+    general = (KINDS @ kinds @ KINDS.T) * within[:, None, :]
+    paired = (counts + smoothing * general) / (counts.sum(axis=2, keepdims=True) + smoothing)
+    likelihood = np.log((1 - unseen) * paired + unseen * general)
     return likelihood[1] - likelihood[0]
 
 
@@ -166,7 +206,8 @@ def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
 
 def fit_model(documents: DataFrame) -> np.ndarray:
     """Train the character models for a corpus."""
-    return train(random_strings(documents.sparkSession).unionByName(ordinary_words(documents)))
+    words = ordinary_words(documents)
+    return train(random_strings(documents.sparkSession).unionByName(words).unionByName(compound_names(words)))
 
 
 def _count(kind: str) -> Column:

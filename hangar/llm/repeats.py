@@ -34,6 +34,7 @@ OPENED_ARROW = pa.schema([("part", pa.int64()), ("data", pa.binary()), ("spans",
 
 # A batch sends at most so many different fragments with one key to the key's owner. Beyond that
 # all are looked at window by window, so a key that very many documents share never gathers them.
+# The same holds for the different fragments that all batches together send to the owner.
 KINDS_PER_KEY = 64
 _MARKER = np.iinfo(np.int64).min
 
@@ -176,9 +177,11 @@ def _send(search: Search, parts: int):
             common = (sizes > KINDS_PER_KEY)[key]
             marks = kinds[first[sizes > KINDS_PER_KEY]]
             marks["doc"], marks["start"], marks["print"] = _MARKER, 0, 0
+            asked = kinds[common]
+            asked["many"] = 1
             yield pa.RecordBatch.from_pydict(filled(
                 fragments=by_key(np.concatenate([kinds[~common], marks]), parts),
-                asked=by_document(kinds[common], parts),
+                asked=by_document(asked, parts),
                 spans=by_document(covered(gone, search.window), parts),
             ), schema)
 
@@ -192,6 +195,10 @@ def _compare(search: Search, parts: int):
         alike = np.zeros(len(kinds), bool)
         alike[1:] = kinds["key"][1:] == kinds["key"][:-1]
         alike[:-1] |= alike[1:]
+        _, key, sizes = np.unique(kinds["key"], return_inverse=True, return_counts=True)
+        common = sizes > KINDS_PER_KEY
+        common[key[kinds["doc"] == _MARKER]] = True
+        kinds["many"] = common[key]
         asked = np.concatenate([unpack(list(received["asked"]), FRAGMENT), kinds[alike & (kinds["doc"] != _MARKER)]])
         spans = np.concatenate([unpack(list(received["spans"]), SPAN), covered(gone[gone["doc"] != _MARKER], search.window)])
         return pd.DataFrame(filled(asked=by_document(asked, parts), spans=by_document(merge(spans), parts)))
@@ -224,12 +231,14 @@ def find_repeats(
     search: Search,
     open_fragments: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     resolve: Callable[[pd.DataFrame], pd.DataFrame],
+    opened: str = OPENED_SCHEMA,
 ) -> DataFrame:
     """Find what repeated windows cover.
 
     ``open_fragments`` reads rows of ``doc_id``, ``text`` and ``asked`` and
-    writes rows of ``OPENED_SCHEMA``: what to compare, and spans that it has
-    settled itself. ``resolve`` receives those of a part and returns
+    writes rows of the schema ``opened``: what to compare, and spans that it has
+    settled itself. In ``asked``, ``many`` says that the fragment's key has more
+    kinds than one task may gather. ``resolve`` receives those of a part and returns
     ``found_spans``. Returns ``doc_id`` and ``text`` of every row
     with the covered units in ``spans`` and ``more_spans`` (packed). Rows that
     share a ``doc_id`` must be copies and count as one; rows without one are
@@ -243,7 +252,7 @@ def find_repeats(
     gathered = gathered.withColumnRenamed("part", "doc_id")
 
     asked = gathered.where("length(asked) > 0").select("doc_id", "asked")
-    resolved = rows.join(asked, "doc_id").mapInArrow(open_fragments, OPENED_SCHEMA).groupBy("part").applyInPandas(resolve, FOUND_SCHEMA)
+    resolved = rows.join(asked, "doc_id").mapInArrow(open_fragments, opened).groupBy("part").applyInPandas(resolve, FOUND_SCHEMA)
     more = resolved.groupBy("part").applyInPandas(_gather, FOUND_SCHEMA)
     known = gathered.where("length(spans) > 0").select("doc_id", "spans")
     more = more.select(F.col("part").alias("doc_id"), F.col("spans").alias("more_spans"))

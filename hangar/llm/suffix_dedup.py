@@ -5,6 +5,8 @@ share. There a suffix array orders all positions by the bytes that follow. For
 each position, the nearest smaller positions before and behind it in that
 order give its longest previous factor: the longest string starting here that
 also starts earlier. Positions whose factor is long enough begin a later copy.
+Content with too many different surroundings for one task is compared by the
+hashes of whole windows, which are dealt out to all tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ FRAGMENT_WINDOWS = 128
 BLOCKS = 4
 BLOCK_BYTES = 1 << 20
 _PLACE_BITS = np.uint64(28)
+OPENED_SCHEMA = "part long, data binary, windows binary, spans binary"
+OPENED_ARROW = pa.schema([("part", pa.int64()), ("data", pa.binary()), ("windows", pa.binary()), ("spans", pa.binary())])
 
 
 def read_bytes(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[tx.RangeHasher, np.ndarray, np.ndarray, None]:
@@ -93,51 +97,85 @@ def longest_previous_factors(order: np.ndarray, shared: np.ndarray) -> np.ndarra
     return factors
 
 
-def _open(length: int, parts: int):
-    """Send the text of the asked fragments to the owner of their shared content."""
+def _windows(asked: np.ndarray, begins: np.ndarray, hasher: tx.RangeHasher, length: int) -> np.ndarray:
+    """Each window of the fragments as a fragment of its own; ``begins`` says where the fragments' texts begin."""
+    rows = np.repeat(asked, asked["count"])
+    rows["start"] += np.arange(len(rows)) - np.repeat(np.cumsum(asked["count"]) - asked["count"], asked["count"])
+    place = np.repeat(begins, asked["count"]) + rows["start"]
+    rows["print"], rows["count"], rows["many"] = hasher(place, place + length), 1, 0
+    return rows
+
+
+def _open(length: int, keep_first: bool, parts: int):
+    """Send the text of the asked fragments to the owner of their shared content.
+
+    Where that content has very many surroundings, each window goes to the
+    owner of its own content instead, equal ones of a block only once.
+    """
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sent: list[list[bytes]] = [[] for _ in range(parts)]
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for text, blob in zip(texts, batch.column("asked").to_pylist(), strict=True):
-                asked = repeats.unpack([blob], repeats.FRAGMENT)
-                for row, part in zip(asked, (asked["key"] % np.uint64(parts)).tolist(), strict=True):
-                    start = int(row["start"])
-                    sent[part].append(row.tobytes() + text[start:start + int(row["count"]) - 1 + length])
-            data = [b"".join(x) for x in sent]
-            yield pa.RecordBatch.from_pydict(repeats.filled(data=data, spans=[b""] * parts), repeats.OPENED_ARROW)
+            for block in tx.blocks([batch], size=BLOCK_BYTES):
+                sent: list[list[bytes]] = [[] for _ in range(parts)]
+                texts, bounds = tx.column_bytes(block.column("text"))
+                blobs = block.column("asked").to_pylist()
+                asked = repeats.unpack(blobs, repeats.FRAGMENT)
+                begins = np.repeat(bounds[:-1], [len(blob) // repeats.FRAGMENT.itemsize for blob in blobs])
+                common = asked["many"] > 0
+                few = asked[~common]
+                places = (begins[~common] + few["start"]).tolist()
+                for row, place, part in zip(few, places, (few["key"] % np.uint64(parts)).tolist(), strict=True):
+                    sent[part].append(row.tobytes() + texts[place:place + int(row["count"]) - 1 + length].tobytes())
+                windows = gone = asked[:0]
+                if common.any():
+                    windows = _windows(asked[common], begins[common], tx.byte_hasher(texts), length)
+                    windows, gone = repeats.settle_equal(windows, keep_first)
+                yield pa.RecordBatch.from_pydict(repeats.filled(
+                    data=[b"".join(x) for x in sent],
+                    windows=repeats.by_key(windows, parts, "print"),
+                    spans=repeats.by_document(repeats.covered(gone, length), parts),
+                ), OPENED_ARROW)
 
     return stretches
 
 
+def _copies(blobs: list[bytes | None], length: int, keep_first: bool) -> np.ndarray:
+    """Windows that begin a copy in the stretches that ``_open`` has sent."""
+    rows, texts = [np.empty(0, repeats.FRAGMENT)], []
+    for blob in blobs:
+        at = 0
+        while blob and at < len(blob):
+            row = np.frombuffer(blob, repeats.FRAGMENT, 1, at)
+            at += repeats.FRAGMENT.itemsize
+            size = int(row["count"][0]) - 1 + length
+            rows.append(row)
+            texts.append(blob[at:at + size])
+            at += size
+    rows = np.concatenate(rows)
+    if not len(rows):
+        return rows
+    begins = np.cumsum([0, *map(len, texts[:-1])])
+    # Positions in the order of the corpus, so that a smaller one is an earlier one.
+    corpus = np.lexsort((rows["start"], rows["doc"]))
+    rows, begins = rows[corpus], begins[corpus]
+    step = np.arange(rows["count"].sum()) - np.repeat(np.cumsum(rows["count"]) - rows["count"], rows["count"])
+    places = np.repeat(begins, rows["count"]) + step
+    order, shared = suffix_order(tx.byte_hasher(np.frombuffer(b"".join(texts), np.uint8)), places, length)
+    copies = longest_previous_factors(order, shared) >= length
+    if not keep_first:
+        copied = np.flatnonzero(shared == length)
+        copies[order[copied - 1]] = True
+    found = np.repeat(rows, rows["count"])[copies]
+    found["start"] += step[copies]
+    found["count"] = 1
+    return found
+
+
 def _resolve(length: int, keep_first: bool, parts: int):
     def resolve(received: pd.DataFrame) -> pd.DataFrame:
-        rows, texts = [], []
-        for blob in received["data"]:
-            at = 0
-            while at < len(blob):
-                row = np.frombuffer(blob, repeats.FRAGMENT, 1, at)
-                at += repeats.FRAGMENT.itemsize
-                size = int(row["count"][0]) - 1 + length
-                rows.append(row)
-                texts.append(blob[at:at + size])
-                at += size
-        rows = np.concatenate(rows)
-        begins = np.cumsum([0, *map(len, texts[:-1])])
-        # Positions in the order of the corpus, so that a smaller one is an earlier one.
-        corpus = np.lexsort((rows["start"], rows["doc"]))
-        rows, begins = rows[corpus], begins[corpus]
-        step = np.arange(rows["count"].sum()) - np.repeat(np.cumsum(rows["count"]) - rows["count"], rows["count"])
-        places = np.repeat(begins, rows["count"]) + step
-        order, shared = suffix_order(tx.byte_hasher(np.frombuffer(b"".join(texts), np.uint8)), places, length)
-        copies = longest_previous_factors(order, shared) >= length
-        if not keep_first:
-            copied = np.flatnonzero(shared == length)
-            copies[order[copied - 1]] = True
-        found = np.repeat(rows, rows["count"])[copies]
-        found["start"] += step[copies]
-        found["count"] = 1
-        return repeats.found_spans(repeats.covered(found, length), parts)
+        found = _copies(list(received["data"]), length, keep_first)
+        _, gone = repeats.settle_equal(repeats.unpack(list(received["windows"]), repeats.FRAGMENT), keep_first)
+        known = repeats.unpack(list(received["spans"]), repeats.SPAN)
+        return repeats.found_spans(np.concatenate([known, repeats.covered(found, length), repeats.covered(gone, length)]), parts)
 
     return resolve
 
@@ -174,7 +212,9 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH_BYTES, ke
     parts = parallelism(documents.sparkSession)
     read = partial(read_bytes, length=length)
     search = repeats.Search(length, read, min(FRAGMENT_WINDOWS, length), keep_first, BLOCK_BYTES)
-    found = repeats.find_repeats(documents, search, _open(length, parts), _resolve(length, keep_first, parts))
+    found = repeats.find_repeats(
+        documents, search, _open(length, keep_first, parts), _resolve(length, keep_first, parts), OPENED_SCHEMA
+    )
     return found.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
 
 

@@ -157,6 +157,9 @@ def _copies(blobs: list[bytes | None], length: int, keep_first: bool) -> np.ndar
     # Positions in the order of the corpus, so that a smaller one is an earlier one.
     corpus = np.lexsort((rows["start"], rows["doc"]))
     rows, begins = rows[corpus], begins[corpus]
+    # Rows that share a doc_id send the same place more than once; it is no copy of itself.
+    new = np.append(True, (rows["doc"][1:] != rows["doc"][:-1]) | (rows["start"][1:] != rows["start"][:-1]))
+    rows, begins = rows[new], begins[new]
     step = np.arange(rows["count"].sum()) - np.repeat(np.cumsum(rows["count"]) - rows["count"], rows["count"])
     places = np.repeat(begins, rows["count"]) + step
     order, shared = suffix_order(tx.byte_hasher(np.frombuffer(b"".join(texts), np.uint8)), places, length)

@@ -1,38 +1,64 @@
 """A corpus pipeline: from raw documents to packed training sequences.
 
 Each stage reads the documents that the one before it has kept, and every stage
-but the last returns documents again, in the same columns.
+but the last returns documents again, in the same columns. The first stage adds
+a column that numbers the rows. Stages tell documents apart by it, so ``doc_id``
+may be missing or repeated.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hangar.llm import exact_dedup, jaccard_join, packing, quality, secrets
-from hangar.llm.storage import new_folder
+from hangar.llm.storage import new_folder, settle
 
+ROW = "corpus_row"
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among ``verdicts``."""
-    return docs.join(verdicts.select("doc_id").distinct(), "doc_id", "left_semi")
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number in ``ROW``, stored so that every reading sees the same."""
+    return docs if ROW in docs.columns else settle(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """What operators judge: the texts, with the row's number as ``doc_id``."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _kept(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose number is among ``rows``."""
+    return docs.join(rows.select(ROW), ROW, "left_semi").select(docs.columns)
+
+
+def _grouped(docs: DataFrame, verdicts: DataFrame, group: str) -> GroupedData:
+    """Numbers and ids of the documents by the group that ``verdicts`` puts them in."""
+    groups = verdicts.select(F.col("doc_id").alias(ROW), F.col(group).alias("group"))
+    return docs.select(ROW, "doc_id").join(groups, ROW).groupBy("group")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects."""
-    return _kept(docs, quality.apply_policy(quality.ledger(docs)).where("kept"))
+    docs = _numbered(docs)
+    verdicts = quality.apply_policy(quality.ledger(_by_row(docs)))
+    return _kept(docs, verdicts.where("kept").withColumnRenamed("doc_id", ROW))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _kept(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    """Keep one document of each group of equal texts: the one with the largest id."""
+    docs = _numbered(docs)
+    groups = _grouped(docs, exact_dedup.exact_duplicates(_by_row(docs)), "keep_id")
+    return _kept(docs, groups.agg(F.max_by(ROW, F.struct("doc_id", ROW)).alias(ROW)))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
-    return _kept(docs, jaccard_join.similar_documents(docs).where("component_id = doc_id"))
+    docs = _numbered(docs)
+    groups = _grouped(docs, jaccard_join.similar_documents(_by_row(docs)), "component_id")
+    return _kept(docs, groups.agg(F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias(ROW)))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

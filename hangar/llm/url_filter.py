@@ -1,7 +1,7 @@
 """URL filtering by host rules and by patterns indexed on literal tokens.
 
 Pattern rules are regular expressions together with literal tokens that every
-matching URL contains. Each rule is filed under the token that is rarest in
+matching URL contains as whole runs of letters and digits. Each rule is filed under the token that is rarest in
 the URLs at hand. A URL's tokens fetch candidate rules from that index, and
 only candidates run their regular expression.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 class PatternRule(NamedTuple):
-    """Block URLs that match ``pattern``; all ``tokens`` occur in each of them."""
+    """Block URLs that match ``pattern``; all ``tokens`` occur in each of them, with no letter or digit next to them."""
 
     name: str
     tokens: tuple[str, ...]
@@ -41,11 +41,11 @@ PATTERN_RULES = (
     PatternRule("ad tracker host", ("ads", "track"), r"^[a-z0-9+.-]+://([^/?#]*\.)?ads-track\."),
     PatternRule("ad server host", ("adserver",), r"^[a-z0-9+.-]+://([^/?#]*\.)?adserver\."),
     PatternRule("banner path", ("banner", "ads"), r"/ads/(.*/)?banner([/._-]|$)"),
-    PatternRule("click redirect", ("click", "redirect"), r"[?&/]click[^#]*[?&]redirect="),
+    PatternRule("click redirect", ("redirect",), r"[?&/]click[^#]*[?&]redirect="),
     PatternRule("casino host", ("casino",), r"^[a-z0-9+.-]+://([^/?#]*[.-])?casino[.-]"),
     PatternRule("adult host", ("xxx",), r"^[a-z0-9+.-]+://([^/?#]*\.)?xxx([./?#:]|$)"),
     PatternRule("session copy", ("sessionid",), r"[?&;]sessionid="),
-    PatternRule("calendar trap", ("calendar", "month", "year"), r"/calendar[/?].*month=.*year="),
+    PatternRule("calendar trap", ("calendar",), r"/calendar[/?].*month=.*year="),
 )
 
 # Most rules one session may broadcast; larger sets are joined by shuffle.

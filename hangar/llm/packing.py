@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -50,15 +51,27 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def load_added_tokens(path: str) -> dict[bytes, int]:
+    """Tokens that the vocabulary file at ``path`` adds to those made by merging, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        added = json.load(file).get("added_tokens") or []
+    return {token["content"].encode(): token["id"] for token in added}
+
+
 class Tokenizer:
     """Tokenise many texts at once, each distinct word only once per block.
 
     A token never spans a space that follows a letter, digit or mark, so the
     text falls there into chunks whose ids don't depend on their neighbours.
+    Added tokens of the vocabulary stand for themselves wherever a text holds
+    their spelling.
     """
 
     def __init__(self, path: str):
         self._encoding = load_encoding(path)
+        self._added = load_added_tokens(path)
+        # The longest one wins where several begin.
+        self._spelled = re.compile(b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or b"(?!)")
         self._sizes = np.array([len(self._encoding.decode_single_token_bytes(i)) if self._known(i) else 0 for i in range(self._encoding.n_vocab)])
 
     def _known(self, number: int) -> bool:
@@ -82,6 +95,25 @@ class Tokenizer:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts back to back, and the offsets at which each text's ids begin and end."""
+        raw = data.tobytes()
+        if not self._spelled.search(raw):
+            return self._encode_plain(data, bounds)
+        found = [
+            (begin + match.start(), begin + match.end(), self._added[match.group()])
+            for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
+            for match in self._spelled.finditer(raw[begin:end])
+        ]
+        starts, ends, numbers = np.array(found, np.int64).reshape(-1, 3).T
+        # Added tokens and what lies between them are encoded as texts of their own.
+        edges = np.unique(np.concatenate([bounds, starts, ends]))
+        ids, offsets = self._encode_plain(data, edges)
+        begins, counts = offsets[:-1].copy(), np.diff(offsets)
+        added = np.searchsorted(edges, starts)
+        begins[added], counts[added] = len(ids) + np.arange(len(added)), 1
+        ids = np.concatenate([ids, numbers.astype(np.uint32)])
+        return tx.take_runs(ids, begins, counts), np.append(0, np.cumsum(counts))[np.searchsorted(edges, bounds)]
+
+    def _encode_plain(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
         starts, inner = self._cuts(data, bounds)

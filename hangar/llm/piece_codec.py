@@ -37,9 +37,10 @@ _NEVER = float("-inf")
 
 
 def _rolling(codes: np.ndarray) -> np.uint64:
+    """Key of a string. Codes count from 1, so that a leading NUL changes it."""
     total = np.zeros(1, np.uint64)
     for code in codes:
-        total = total * _HASH_BASE + np.uint64(code)
+        total = total * _HASH_BASE + np.uint64(code) + np.uint64(1)
     return total[0]
 
 
@@ -177,7 +178,7 @@ class PieceCodec:
         order = np.argsort(-sizes, kind="stable")
         # Texts are sorted by falling size, so those still running at a step come first.
         running = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
-        column = [codes[starts[order[:count]] + step].astype(np.uint64) for step, count in enumerate(running)]
+        column = [codes[starts[order[:count]] + step].astype(np.uint64) + np.uint64(1) for step, count in enumerate(running)]
         ends = [len(texts), *running]
         best = [np.zeros(len(texts)), *(np.full(count, _NEVER) for count in running)]
         length = [np.zeros(count, np.int64) for count in ends]

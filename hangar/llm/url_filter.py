@@ -37,7 +37,21 @@ HOST_RULES = (
     HostRule("org", "/fr/", "allow"),
 )
 
+# Words that name a junk site when they stand alone in its host.
+JUNK_WORDS = {
+    "betting host": ("bets", "betting", "gambling", "jackpot", "poker"),
+    "pill shop host": ("pills", "viagra", "cialis"),
+    "spam host": ("spam", "spammer"),
+    "adult host": ("adult", "porn", "porno", "sex"),
+}
+# What makes such a host an ordinary one, right behind the word.
+_HARMLESS = "(?!(education|learning|literacy|care|health|filter|assassin|ed)[.-])"
+
 PATTERN_RULES = (
+    *(
+        PatternRule(name, (word,), rf"^[a-z0-9+.-]+://([^/?#]*[.-])?{word}[.-]{_HARMLESS}")
+        for name, words in JUNK_WORDS.items() for word in words
+    ),
     PatternRule("ad tracker host", ("ads", "track"), r"^[a-z0-9+.-]+://([^/?#]*\.)?ads-track\."),
     PatternRule("ad server host", ("adserver",), r"^[a-z0-9+.-]+://([^/?#]*\.)?adserver\."),
     PatternRule("banner path", ("banner", "ads"), r"/ads/(.*/)?banner([/._-]|$)"),

@@ -222,6 +222,12 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH_BYTES, ke
 
 
 def string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bytes that strings occurring more than once cost each document when no copy stays."""
+    """Bytes that strings occurring more than once cost each document when no copy stays, and the text that is left.
+
+    Parts of characters that were cut read as U+FFFD in ``text``; ``kept_sha256`` is of the exact bytes.
+    """
     cleaned = remove_repeated_strings(spark.read.parquet(f"{source_dir}/documents.parquet"), keep_first=False)
-    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
+    return cleaned.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"), text.alias("text")
+    )

@@ -18,9 +18,10 @@ from hangar.operators import flights as fl
 from hangar.operators import integrity
 from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
-from hangar.plans import analytics, fleet, kpis, logbook, models, olap, reconcile, refresh, source_kpis
+from hangar.plans import analytics, audit, fleet, kpis, logbook, models, olap, reconcile, refresh, reliability, repairs, restatements, source_kpis
 from hangar.plans import warehouse as wh
 from hangar.session import warehouse_root
+from hangar.sources import landing
 from hangar.streaming import jobs as streams
 
 
@@ -503,6 +504,48 @@ def stream_fact_flight_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.read_fact_flight_daily(spark, f"{base}/out")
 
 
+# Source quality and reliability ---------------------------------------------------------------
+
+
+def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the columns the warehouse needs from the operational tables, and summarize what was landed."""
+    root = f"{warehouse_root(spark, source_dir)}-landed"
+    return landing.land(spark, landing.tables_from_files(spark, source_dir), root)
+
+
+def suggest_registration_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which aircraft each unknown registration in the operational tables may mean."""
+    return repairs.suggest_registration_repairs(load(spark, source_dir))
+
+
+def audit_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source records that break business rules nobody enforces."""
+    return audit.audit_business_rules(load(spark, source_dir))
+
+
+def hours_between_groundings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take-offs and flight hours of every aircraft between its unscheduled maintenance periods."""
+    sources = load(spark, source_dir)
+    return reliability.hours_between_groundings(sources.flights, sources.slots, sources.aircraft)
+
+
+def delay_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late flights grouped into root delays and the knock-on delays that follow them."""
+    return reliability.delay_chains(load(spark, source_dir).flights)
+
+
+def kpi_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's flight figures as first reported and as they are known now."""
+    sources = load(spark, source_dir)
+    return restatements.kpi_restatements(sources.flights, sources.aircraft)
+
+
+def daily_fleet_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft flying, in maintenance and idle, per day and model."""
+    sources = load(spark, source_dir)
+    return fleet.daily_fleet_status(sources.flights, sources.slots, sources.aircraft)
+
+
 # Models ---------------------------------------------------------------------------------------
 
 

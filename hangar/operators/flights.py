@@ -70,6 +70,17 @@ def flight_problems(flights: DataFrame) -> DataFrame:
     )
 
 
+def without_problems(flights: DataFrame) -> DataFrame:
+    """Flights with a registration that the warehouse can take; the others are those of :func:`flight_problems`."""
+    complete = F.col("actualdeparture").isNotNull() & F.col("actualarrival").isNotNull()
+    return flights.where(F.col("aircraftregistration").isNotNull() & (F.col("cancelled") | (flown() & complete)))
+
+
+def kept_flown_flights(flights: DataFrame) -> DataFrame:
+    """Repaired flown flights that the overlap rule keeps, after leaving out rows the warehouse can't take."""
+    return mark_overlaps(swap_reversed_times(without_problems(flights))).where(F.col("kept") & flown())
+
+
 def _row_label(flights: DataFrame) -> Column:
     label = F.coalesce(F.col("aircraftregistration"), F.lit("NULL"))
     if "flight_id" in flights.columns:

@@ -150,3 +150,28 @@ def next_row(
         "_next", F.coalesce(F.col("_next"), F.col("_following"))
     )
     return joined.select(*df.columns, *[F.col("_next").getField(c).alias(prefix + c) for c in columns])
+
+
+def latest_value(
+    df: DataFrame, key: str, start: str, order: Sequence[str], value: Column, out: str, inclusive: bool = True, unit: str = "day"
+) -> DataFrame:
+    """Add ``out``: the latest non-NULL ``value`` among the rows of the same key up to this one.
+
+    Without ``inclusive`` only earlier rows count. Rows are ordered by the
+    column names ``order`` (first ``start``) and bucketed as in
+    :func:`next_start`; what a bucket lacks comes from the key's latest earlier
+    bucket with a value. Stack two tables first to look up, for each row of one,
+    the latest row of the other.
+    """
+    bucketed = _with_bucket(df, start, unit).withColumn("_value", value)
+    up_to_row = Window.partitionBy(key, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    rank = F.when(F.col("_value").isNotNull(), F.struct(*order))
+    day_values = bucketed.groupBy(key, _BUCKET).agg(F.max_by("_value", rank).alias("_day_value"))
+    earlier_days = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = day_values.select(key, _BUCKET, F.last("_day_value", ignorenulls=True).over(earlier_days).alias("_carried_value"))
+    found = bucketed.withColumn(out, F.last("_value", ignorenulls=True).over(up_to_row))
+    return (
+        found.join(carried, [key, _BUCKET])
+        .withColumn(out, F.coalesce(F.col(out), F.col("_carried_value")))
+        .drop(_BUCKET, "_value", "_carried_value")
+    )

@@ -10,8 +10,8 @@ manifest listing them. Spark's output committer makes the manifest appear
 whole or not at all, and readers ignore versions without a manifest, so a run
 stopped part-way publishes nothing and the previous warehouse stays readable;
 re-running simply writes a new version. The current warehouse is, per table,
-the entry of the newest manifest that lists it. Old versions are kept; this
-module never deletes anything.
+the entry of the newest manifest that lists it. Old versions stay until
+:mod:`hangar.plans.retention` removes them; this module never deletes anything.
 """
 
 from __future__ import annotations
@@ -58,6 +58,9 @@ MANIFEST_SCHEMA = StructType(
     ]
 )
 
+# Table folders that this process has written.
+written_folders: set[str] = set()
+
 _MANIFEST_READ_SCHEMA = StructType([*MANIFEST_SCHEMA.fields, StructField("version", StringType())])
 
 TABLE_SCHEMAS = {name: schema for name, (schema, _) in schemas.WAREHOUSE_TABLES.items()}
@@ -77,7 +80,10 @@ def _new_version() -> str:
 def _write_table(name: str, df: DataFrame, path: str) -> None:
     schema = TABLE_SCHEMAS.get(name)
     out = df.select(*schema.fieldNames()) if schema else df
-    out.sortWithinPartitions(*_SORT_KEYS.get(name, [])).write.mode("errorifexists").parquet(path)
+    if name in _SORT_KEYS:
+        out = out.sortWithinPartitions(*_SORT_KEYS[name])
+    out.write.mode("errorifexists").parquet(path)
+    written_folders.add(path)
 
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], parallelism: int = 4) -> DataFrame:
@@ -104,15 +110,24 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], par
     return manifest.select("table_name", "row_count")
 
 
-def current_tables(spark: SparkSession, root: str) -> dict[str, tuple[str, int]]:
-    """``{table_name: (path, row_count)}`` of the published warehouse (empty when none)."""
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """JSON records under ``path``; no rows when none were ever written."""
     try:
-        manifests = spark.read.schema(_MANIFEST_READ_SCHEMA).json(f"{root}/_manifests")
-    except Exception as exc:  # no manifest folder yet: nothing is published
+        return spark.read.schema(schema).json(path)
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
+            return spark.createDataFrame([], schema)
         raise
-    latest = manifests.groupBy("table_name").agg(
+
+
+def manifest_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every table of every published version: table_name, path, row_count and version."""
+    return read_records(spark, f"{root}/_manifests", _MANIFEST_READ_SCHEMA)
+
+
+def current_tables(spark: SparkSession, root: str) -> dict[str, tuple[str, int]]:
+    """``{table_name: (path, row_count)}`` of the published warehouse (empty when none)."""
+    latest = manifest_entries(spark, root).groupBy("table_name").agg(
         F.max_by(F.struct("path", "row_count"), "version").alias("entry")
     )
     return {r["table_name"]: (r["entry"]["path"], r["entry"]["row_count"]) for r in latest.collect()}

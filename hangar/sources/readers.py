@@ -26,6 +26,13 @@ WAREHOUSE_COLUMNS = {
 }
 
 
+# The parts of the operational tables' schemas that the warehouse reads.
+WAREHOUSE_SCHEMAS = {
+    table: StructType([field for field in schemas.SOURCE_SCHEMAS[table] if field.name in columns])
+    for table, columns in WAREHOUSE_COLUMNS.items()
+}
+
+
 class SchemaMismatch(ValueError):
     """A source does not carry the declared columns and types."""
 

@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 
 from hangar import jobs
 from hangar.operators import flights, integrity, maintenance, reports
-from hangar.plans import analytics, fleet, kpis, logbook, olap, reconcile, refresh, source_kpis
+from hangar.plans import analytics, audit, fleet, kpis, logbook, olap, reconcile, refresh, reliability, repairs, restatements, source_kpis
 from hangar.plans import warehouse as wh
-from hangar.sources import readers
+from hangar.sources import landing, readers
 from sql_compare import assert_same
 
 # Jobs that read only raw columns or tolerate rows the warehouse refuses.
@@ -45,6 +45,13 @@ LENIENT = {
     "data_quality_profile": (jobs.data_quality_profile, analytics.DATA_QUALITY_PROFILE_SQL),
     "check_primary_keys": (jobs.check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL),
     "check_foreign_keys": (jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),
+    "extract_sources": (jobs.extract_sources, landing.EXTRACT_SOURCES_SQL),
+    "suggest_registration_repairs": (jobs.suggest_registration_repairs, repairs.SUGGEST_REGISTRATION_REPAIRS_SQL),
+    "audit_business_rules": (jobs.audit_business_rules, audit.AUDIT_BUSINESS_RULES_SQL),
+    "hours_between_groundings": (jobs.hours_between_groundings, reliability.HOURS_BETWEEN_GROUNDINGS_SQL),
+    "delay_chains": (jobs.delay_chains, reliability.DELAY_CHAINS_SQL),
+    "kpi_restatements": (jobs.kpi_restatements, restatements.KPI_RESTATEMENTS_SQL),
+    "daily_fleet_status": (jobs.daily_fleet_status, fleet.DAILY_FLEET_STATUS_SQL),
 }
 
 # Jobs that fail on flights the warehouse cannot take.

@@ -8,6 +8,7 @@ except the refresh jobs, which write the warehouse and return a summary.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from hangar.operators import flights as fl
 from hangar.operators import integrity
 from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
-from hangar.plans import analytics, audit, fleet, kpis, logbook, models, olap, reconcile, refresh, reliability, repairs, restatements, source_kpis
+from hangar.plans import analytics, audit, fleet, grounding, kpis, logbook, models, olap, reconcile, refresh, reliability, repairs, restatements, source_kpis
 from hangar.plans import warehouse as wh
 from hangar.session import warehouse_root
 from hangar.sources import landing
@@ -555,6 +556,12 @@ def delay_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.delay_risk_model(wh.build_warehouse(sources), sources.aircraft)
 
 
+def grounding_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn which aircraft will need unscheduled maintenance in the coming week and score the last 26 weeks."""
+    path = f"{warehouse_root(spark, source_dir)}-models/grounding-{uuid.uuid4().hex}"
+    return grounding.grounding_risk_model(load(spark, source_dir), path)
+
+
 def unscheduled_maintenance_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast the next three months of unscheduled out-of-service days per aircraft model."""
     return models.unscheduled_maintenance_forecast(build(spark, source_dir).warehouse)

@@ -1,13 +1,11 @@
-"""Encoding texts with a SentencePiece vocabulary, and decoding them again.
-
-The encoder finds the segmentation with the best total piece score. It runs
-Viterbi's algorithm as a stream: open positions reach no further ahead than
-the longest piece, and as soon as the best paths to all of them pass through
-one boundary, the ids before it are final and their back-pointers are dropped.
-
-Vocabularies made by merging (BPE) hold merge ranks as scores. They are encoded
-by best score too, so ids can differ from those that replaying the merges gives;
-decoding restores the text either way.
+"""Encoding texts with a SentencePiece BPE vocabulary, and decoding them again.
+
+The ids are those that replaying the vocabulary's merges gives. The encoder
+finds them as a stream, like Viterbi's algorithm: of each position it keeps the
+last piece of the text up to there, which leads back to the position where that
+piece begins. Only positions within the longest piece's reach can still be
+built on. As soon as the paths from all of them pass through one boundary, the
+ids before it are final and leave the window.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,195 +25,123 @@ from pyspark.sql import functions as F
 from hangar.llm import text as tx
 
 SPACE = "▁"
-# How far below the worst piece an unknown character scores.
-UNKNOWN_PENALTY = 10.0
 BLOCK_BYTES = 2 << 20
-# Chunks of up to so many bytes run through the encoder side by side.
+# Chunks of up to so many bytes are remembered, and so many of them at once.
 SHORT_BYTES = 64
-SLOT_BITS = 20
-_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
-_NEVER = float("-inf")
-
-
-def _rolling(codes: np.ndarray) -> np.uint64:
-    """Key of a string. Codes count from 1, so that a leading NUL changes it."""
-    total = np.zeros(1, np.uint64)
-    for code in codes:
-        total = total * _HASH_BASE + np.uint64(code) + np.uint64(1)
-    return total[0]
+REMEMBERED = 1 << 17
 
 
 class PieceCodec:
-    """Encoder and decoder for the vocabulary in a SentencePiece model file."""
+    """Encoder and decoder for the BPE vocabulary in a SentencePiece model file."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         numbers = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        self._pieces = {model.id_to_piece(i): (model.get_score(i), i) for i in numbers}
+        self._pieces = {model.id_to_piece(i): i for i in numbers}
+        # Merges that make a piece with a higher score come first.
+        self._scores = {model.id_to_piece(i): model.get_score(i) for i in numbers}
         self._bytes = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         self._unknown = model.unk_id()
         self._fallback = model.is_byte(self._bytes[0])
-        self._unknown_score = min(score for score, _ in self._pieces.values()) - UNKNOWN_PENALTY
         self.longest = max(map(len, self._pieces))
-        # Beginnings of pieces that are no pieces themselves; they keep a search going.
-        self._known = dict.fromkeys(piece[:end] for piece in self._pieces for end in range(1, len(piece))) | self._pieces
-        # Without a piece that has a space behind another character, no path crosses such a place.
+        # Without a piece that has a space behind another character, no merge crosses such a place.
         self.splits_at_spaces = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._pieces)
         self._raw = [b""] * model.get_piece_size()
-        for piece, (_, number) in self._pieces.items():
+        for piece, number in self._pieces.items():
             self._raw[number] = piece.replace(SPACE, " ").encode()
         if self._fallback:
             for value, number in enumerate(self._bytes):
                 self._raw[number] = bytes([value])
         self._raw[self._unknown] = " ⁇ ".encode()
+        self._neighbours: dict[tuple[str, str], bool] = {}
+        self._known_chunks: dict[bytes, list[int]] = {}
+
+    def _merged(self, text: str) -> list[str]:
+        """Pieces that the merges leave of a short string: the best pair first, of equal ones the leftmost."""
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [self._scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == -np.inf:
+                break
+            place = scores.index(best)
+            parts[place:place + 2] = [parts[place] + parts[place + 1]]
+        return parts
+
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether the merges leave these two pieces as they are when they stand side by side.
 
-        keys = np.array([_rolling(np.frombuffer(piece.encode("utf-32-le"), np.uint32)) for piece in self._pieces], np.uint64)
-        self._keys = keys
-        self._scores, self._ids = (np.array(column) for column in zip(*self._pieces.values(), strict=True))
-        # Hash tables from keys to pieces; each holds the keys that the ones before had no free slot for.
-        self._slots: list[np.ndarray] = []
-        left = np.arange(len(keys))
-        while len(left):
-            table = np.zeros(1 << SLOT_BITS, np.int32)
-            slot = self._slot(keys[left], len(self._slots))
-            table[slot] = left
-            self._slots.append(table)
-            left = left[table[slot] != left]
-
-    @staticmethod
-    def _slot(keys: np.ndarray, table: int) -> np.ndarray:
-        if table:
-            keys = tx.mix(keys + np.uint64(table))
-        return (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys belong to pieces, and those pieces' places."""
-        place = self._slots[0][self._slot(keys, 0)]
-        for number, table in enumerate(self._slots[1:], 1):
-            place = np.where(self._keys[place] == keys, place, table[self._slot(keys, number)])
-        hit = np.flatnonzero(self._keys[place] == keys)
-        return hit, place[hit]
-
-    def _emit(self, text: str, ends: list[int], begin: int, ids: list[int]) -> None:
-        for end in ends:
-            found = self._pieces.get(text[begin:end])
-            if found:
-                ids.append(found[1])
-            elif self._fallback:
-                ids.extend(self._bytes[value] for value in text[begin:end].encode())
-            else:
-                ids.append(self._unknown)
-            begin = end
+        A text's pieces are right exactly when this holds for all neighbours,
+        since every merge changes only pieces next to each other.
+        """
+        pair = (before, piece)
+        found = self._neighbours.get(pair)
+        if found is None:
+            if len(self._neighbours) >= REMEMBERED:
+                self._neighbours.clear()
+            found = self._neighbours[pair] = self._merged(before + piece) == [part for part in pair if part]
+        return found
+
+    def _numbers(self, piece: str) -> list[int]:
+        if piece in self._pieces:
+            return [self._pieces[piece]]
+        return [self._bytes[value] for value in piece.encode()] if self._fallback else [self._unknown]
 
     def segment(self, text: str) -> list[int]:
         """Ids of a text whose spaces are already written as ``SPACE``."""
-        known, longest, size, unknown = self._known, self.longest, len(text), self._unknown_score
-        ids: list[int] = []
-        # Best score and back-pointer of each position from the last final boundary on.
-        base, room = 0, min(size, 5 * longest) + 1
-        scores, back = [_NEVER] * room, [-1] * room
-        scores[0] = 0.0
-        for here in range(size):
-            score = scores[here - base]
-            if here + longest - base >= len(scores):
-                scores += [_NEVER] * longest
-                back += [-1] * longest
-            if score + unknown > scores[here + 1 - base]:
-                scores[here + 1 - base], back[here + 1 - base] = score + unknown, here
-            for end in range(here + 1, min(size, here + longest) + 1):
-                found = known.get(text[here:end], False)
-                if found:
-                    total = score + found[0]
-                    if total > scores[end - base]:
-                        scores[end - base], back[end - base] = total, here
-                elif found is False:
+        pieces, longest, ids = self._pieces, self.longest, []
+        # Positions in the window: the last piece up to each, how many others build on it, and the sum of their positions.
+        last, users, places = {0: ""}, {0: 0}, {0: 0}
+        border = 0
+        for end in range(1, len(text) + 1):
+            for begin in range(max(0, end - longest), end):
+                piece = text[begin:end]
+                if (piece in pieces or end - begin == 1) and self._stay_apart(last[begin], piece):
                     break
-            if here - base >= 4 * longest:
-                border, ends = self._common(back, base, here + 1)
-                if border > base:
-                    self._emit(text, ends, base, ids)
-                    del scores[:border - base], back[:border - base]
-                    base = border
-        self._emit(text, self._path(back, base, size), base, ids)
-        return ids
-
-    @staticmethod
-    def _path(back: list[int], base: int, end: int) -> list[int]:
-        ends = []
-        while end > base:
-            ends.append(end)
-            end = back[end - base]
-        return ends[::-1]
-
-    def _common(self, back: list[int], base: int, first: int) -> tuple[int, list[int]]:
-        """The last boundary on the best paths to all open positions, and the path up to it."""
-        paths = [self._path(back, base, end) for end in range(first, base + len(back)) if back[end - base] >= 0]
-        shared = []
-        for ends in zip(*paths, strict=False):
-            if len(set(ends)) > 1 or ends[0] >= first:
-                break
-            shared.append(ends[0])
-        return (shared[-1] if shared else base), shared
+            last[end], users[end], places[end] = piece, 0, 0
+            users[begin] += 1
+            places[begin] += end
+            # This position is out of reach now. If nothing builds on it, its path ends here.
+            closed = old = end - longest
+            while old > border and not users[old]:
+                begin = old - len(last.pop(old))
+                del users[old], places[old]
+                users[begin] -= 1
+                places[begin] -= old
+                old = begin
+            while border <= closed and users[border] == 1:
+                following = places.pop(border)
+                del users[border], last[border]
+                ids += self._numbers(last[following])
+                border = following
+        path, end = [], len(text)
+        while end > border:
+            path.append(last[end])
+            end -= len(last[end])
+        return ids + [number for piece in reversed(path) for number in self._numbers(piece)]
 
     def encode(self, text: str) -> list[int]:
         """Ids of one text; a space is put before it, as the vocabulary expects."""
         return self.segment((" " + text).replace(" ", SPACE)) if text else []
 
     def decode(self, ids: list[int] | np.ndarray) -> bytes:
-        """UTF-8 text of the ids. The character U+2581 reads back as a space."""
+        """UTF-8 text of the ids. The vocabulary writes spaces as U+2581, so that character reads back as a space."""
         return b"".join([self._raw[i] for i in ids])[1:]
 
-    def _side_by_side(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Run the encoder over many short texts at once, one character of each per step.
-
-        Returns their ids back to back, the number of ids of each text, and
-        which texts hold a character that the vocabulary lacks.
-        """
-        codes = np.frombuffer(b"".join(texts).decode().replace(" ", SPACE).encode("utf-32-le"), np.uint32)
-        raw = np.frombuffer(b"".join(texts), np.uint8)
-        edges = np.cumsum([0, *map(len, texts)])
-        starts = np.append(0, np.cumsum((raw & 0xC0) != 0x80))[edges]
-        sizes = np.diff(starts)
-        order = np.argsort(-sizes, kind="stable")
-        # Texts are sorted by falling size, so those still running at a step come first.
-        running = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
-        column = [codes[starts[order[:count]] + step].astype(np.uint64) + np.uint64(1) for step, count in enumerate(running)]
-        ends = [len(texts), *running]
-        best = [np.zeros(len(texts)), *(np.full(count, _NEVER) for count in running)]
-        length = [np.zeros(count, np.int64) for count in ends]
-        number = [np.full(count, -1) for count in ends]
-        for step in range(len(running)):
-            keys = np.zeros(running[step], np.uint64)
-            unknown = best[step][:running[step]] + self._unknown_score
-            worse = best[step + 1] < unknown
-            best[step + 1][worse], length[step + 1][worse], number[step + 1][worse] = unknown[worse], 1, -1
-            for size in range(1, min(self.longest, len(running) - step) + 1):
-                count = running[step + size - 1]
-                keys = keys[:count] * _HASH_BASE + column[step + size - 1]
-                hit, place = self._find(keys)
-                total = best[step][hit] + self._scores[place]
-                better = total > best[step + size][hit]
-                hit, total, place = hit[better], total[better], place[better]
-                best[step + size][hit], length[step + size][hit], number[step + size][hit] = total, size, self._ids[place]
-            # Only positions within the longest piece's reach stay open.
-            best[step] = best[step][:0]
-        flat_length, flat_number, offset = np.concatenate(length), np.concatenate(number), np.cumsum([0, *ends[:-1]])
-        text, at, found = np.arange(len(texts)), sizes[order], []
-        while len(text):
-            place = offset[at] + text
-            found.append((text, flat_number[place]))
-            at = at - flat_length[place]
-            text, at = text[at > 0], at[at > 0]
-        owner, ids = order[np.concatenate([f[0] for f in found])], np.concatenate([f[1] for f in found])
-        turn = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-        lacking = np.zeros(len(texts), bool)
-        lacking[owner[ids < 0]] = True
-        return ids[np.lexsort((-turn, owner))], np.bincount(owner, minlength=len(texts)), lacking
+    def _chunk(self, chunk: bytes) -> list[int]:
+        ids = self._known_chunks.get(chunk)
+        if ids is None:
+            ids = self.segment(chunk.decode().replace(" ", SPACE))
+            if len(chunk) <= SHORT_BYTES:
+                if len(self._known_chunks) >= REMEMBERED:
+                    self._known_chunks.clear()
+                self._known_chunks[chunk] = ids
+        return ids
 
     def encode_block(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many texts back to back, and the offsets at which each text's ids begin and end.
 
-        Texts fall into chunks at places that no piece crosses, and equal
+        Texts fall into chunks at places that no merge crosses, and equal
         chunks are encoded once.
         """
         if not len(data):
@@ -230,21 +157,13 @@ class PieceCodec:
         keys = tx.byte_hasher(data)(starts, ends) ^ first[starts].astype(np.uint64)
         _, one, number = np.unique(keys, return_index=True, return_inverse=True)
         raw = data.tobytes()
-        chunks = [
-            b" " + raw[begin:end] if opening else raw[begin:end]
+        found = [
+            self._chunk(b" " + raw[begin:end] if opening else raw[begin:end])
             for begin, end, opening in zip(starts[one].tolist(), ends[one].tolist(), first[starts[one]].tolist(), strict=True)
         ]
-        alone = np.array([len(chunk) > SHORT_BYTES for chunk in chunks])
-        counts, begins, values = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64), np.zeros(0, np.int32)
-        short = np.flatnonzero(~alone)
-        if len(short):
-            values, counts[short], alone[short] = self._side_by_side([chunks[i] for i in short])
-            begins[short] = np.cumsum(counts[short]) - counts[short]
-        rest = np.flatnonzero(alone)
-        found = [self.segment(chunks[i].decode().replace(" ", SPACE)) for i in rest]
-        counts[rest] = list(map(len, found))
-        begins[rest] = len(values) + np.cumsum(counts[rest]) - counts[rest]
-        values = np.concatenate([values, np.array([i for ids in found for i in ids], np.int64)]).astype(np.int32)
+        counts = np.array([len(ids) for ids in found])
+        values = np.fromiter(chain.from_iterable(found), np.int32, counts.sum())
+        begins = np.cumsum(counts) - counts
         total = np.append(0, np.cumsum(counts[number]))
         return tx.take_runs(values, begins[number], counts[number]), total[np.searchsorted(starts, bounds)]
 

@@ -5,7 +5,8 @@ finds them as a stream, like Viterbi's algorithm: of each position it keeps the
 last piece of the text up to there, which leads back to the position where that
 piece begins. Only positions within the longest piece's reach can still be
 built on. As soon as the paths from all of them pass through one boundary, the
-ids before it are final and leave the window.
+ids before it are final and leave the window. Texts fall into chunks that no
+merge crosses; short ones take the same steps side by side, as arrays.
 """
 
 from __future__ import annotations
@@ -26,9 +27,113 @@ from hangar.llm import text as tx
 
 SPACE = "▁"
 BLOCK_BYTES = 2 << 20
-# Chunks of up to so many bytes are remembered, and so many of them at once.
+# Chunks of up to so many bytes run through the encoder side by side.
 SHORT_BYTES = 64
+# Answers about neighbouring pieces that the encoder of longer chunks remembers.
 REMEMBERED = 1 << 17
+SLOT_BITS = 20
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+class KeyIndex:
+    """Finds the places of 64-bit keys in a fixed array of distinct ones."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = keys
+        # Hash tables from keys to places; each holds the keys that the ones before had no free slot for.
+        self._slots: list[np.ndarray] = []
+        left = np.arange(len(keys))
+        while len(left):
+            table = np.zeros(1 << SLOT_BITS, np.int32)
+            slot = self._slot(keys[left], len(self._slots))
+            table[slot] = left
+            self._slots.append(table)
+            left = left[table[slot] != left]
+
+    @staticmethod
+    def _slot(keys: np.ndarray, table: int) -> np.ndarray:
+        return ((keys + np.uint64(table)) * _HASH_BASE >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key, or -1."""
+        place = self._slots[0][self._slot(keys, 0)]
+        wrong = np.flatnonzero(self._keys[place] != keys)
+        for number, table in enumerate(self._slots[1:], 1):
+            place[wrong] = table[self._slot(keys[wrong], number)]
+            wrong = wrong[self._keys[place[wrong]] != keys[wrong]]
+        place[wrong] = -1
+        return place
+
+
+def _rolling(codes: np.ndarray) -> np.uint64:
+    """Key of a string. Codes count from 1, so that a leading NUL changes it."""
+    total = np.zeros(1, np.uint64)
+    for code in codes:
+        total = total * _HASH_BASE + np.uint64(code) + np.uint64(1)
+    return total[0]
+
+
+class Merges:
+    """Answers for many pairs of pieces at once whether the merges leave them as they are side by side."""
+
+    def __init__(self, pieces: dict[str, int], scores: dict[str, float], size: int):
+        # The number after the last piece stands for no piece at all.
+        self.none, self._scores = size, np.full(size + 1, -np.inf)
+        self._characters = np.full((size + 1, max(map(len, pieces))), -1, np.int32)
+        self._lengths = np.zeros(size + 1, np.int64)
+        pairs, results = [], []
+        for piece, number in pieces.items():
+            self._scores[number], self._lengths[number] = scores[piece], len(piece)
+            self._characters[number, :len(piece)] = [pieces.get(c, -1) for c in piece]
+            for cut in range(1, len(piece)):
+                if piece[:cut] in pieces and piece[cut:] in pieces:
+                    pairs.append((pieces[piece[:cut]] << 32) + pieces[piece[cut:]])
+                    results.append(number)
+        self._pairs, self._results = KeyIndex(np.array(pairs, np.uint64)), np.array([*results, -1], np.int64)
+        # Answers given lately, each in the slot of its pair.
+        self._asked = np.full(1 << SLOT_BITS, np.iinfo(np.uint64).max, np.uint64)
+        self._answers = np.zeros(1 << SLOT_BITS, bool)
+
+    def _replay(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Merge the characters of each pair: the best pair of parts first, of equal ones the leftmost."""
+        own = self._lengths[first]
+        column = np.arange((own + self._lengths[second]).max() + 1)
+        behind = column[None, :] - own[:, None]
+        last = self._characters.shape[1] - 1
+        parts = np.where(
+            behind < 0, self._characters[first][:, np.minimum(column, last)],
+            np.where(behind <= last, np.take_along_axis(self._characters[second], np.clip(behind, 0, last), 1), -1),
+        ).astype(np.int64)
+        parts[behind >= self._lengths[second][:, None]] = -1
+        going = np.arange(len(parts))
+        while len(going):
+            rows = parts[going]
+            results = np.full((len(rows), len(column) - 1), -1)
+            both = (rows[:, :-1] >= 0) & (rows[:, 1:] >= 0)
+            results[both] = self._results[self._pairs.find((rows[:, :-1][both].astype(np.uint64) << np.uint64(32)) + rows[:, 1:][both].astype(np.uint64))]
+            scores = np.where(results >= 0, self._scores[results], -np.inf)
+            best = scores.argmax(axis=1)
+            merging = np.flatnonzero(scores[np.arange(len(rows)), best] > -np.inf)
+            going, best, rows, results = going[merging], best[merging], rows[merging], results[merging]
+            rows = np.take_along_axis(rows, np.minimum(column + (column > best[:, None]), len(column) - 1), 1)
+            rows[np.arange(len(rows)), best] = results[np.arange(len(rows)), best]
+            parts[going] = rows
+        alone = first == self.none
+        parts = np.pad(parts, ((0, 0), (0, 2)), constant_values=-1)
+        return np.where(alone, (parts[:, 0] == second) & (parts[:, 1] < 0), (parts[:, 0] == first) & (parts[:, 1] == second) & (parts[:, 2] < 0))
+
+    def stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether each pair stays as it is."""
+        keys = (first.astype(np.uint64) << np.uint64(32)) + second.astype(np.uint64)
+        slot = (keys * _HASH_BASE >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        answers = self._answers[slot]
+        new = np.flatnonzero(self._asked[slot] != keys)
+        if len(new):
+            unique, one, place = np.unique(keys[new], return_index=True, return_inverse=True)
+            found = self._replay(first[new[one]], second[new[one]])
+            answers[new] = found[place]
+            self._asked[slot[new[one]]], self._answers[slot[new[one]]] = unique, found
+        return answers
 
 
 class PieceCodec:
@@ -54,7 +159,14 @@ class PieceCodec:
                 self._raw[number] = bytes([value])
         self._raw[self._unknown] = " ⁇ ".encode()
         self._neighbours: dict[tuple[str, str], bool] = {}
-        self._known_chunks: dict[bytes, list[int]] = {}
+        # ASCII characters that no piece holds, such as line breaks; no merge crosses them.
+        used = set("".join(self._pieces)) | {" "}
+        self._apart = np.array([value < 128 and chr(value) not in used for value in range(256)])
+        self._keys = KeyIndex(np.array([_rolling(np.frombuffer(piece.encode("utf-32-le"), np.uint32)) for piece in self._pieces], np.uint64))
+        self._ids = np.array(list(self._pieces.values()))
+        # Merging by numbers needs a number for every character that pieces are made of.
+        self._numbered = all(character in self._pieces for piece in self._pieces for character in piece)
+        self._merges = Merges(self._pieces, self._scores, model.get_piece_size())
 
     def _merged(self, text: str) -> list[str]:
         """Pieces that the merges leave of a short string: the best pair first, of equal ones the leftmost."""
@@ -128,15 +240,56 @@ class PieceCodec:
         """UTF-8 text of the ids. The vocabulary writes spaces as U+2581, so that character reads back as a space."""
         return b"".join([self._raw[i] for i in ids])[1:]
 
-    def _chunk(self, chunk: bytes) -> list[int]:
-        ids = self._known_chunks.get(chunk)
-        if ids is None:
-            ids = self.segment(chunk.decode().replace(" ", SPACE))
-            if len(chunk) <= SHORT_BYTES:
-                if len(self._known_chunks) >= REMEMBERED:
-                    self._known_chunks.clear()
-                self._known_chunks[chunk] = ids
-        return ids
+    def _side_by_side(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Run the encoder over many short texts at once, one position of each per step.
+
+        Returns their ids back to back, the number of ids of each text, and
+        which texts hold a character that is no piece; those have no ids yet.
+        """
+        codes = np.frombuffer(b"".join(texts).decode().replace(" ", SPACE).encode("utf-32-le"), np.uint32)
+        raw = np.frombuffer(b"".join(texts), np.uint8)
+        edges = np.cumsum([0, *map(len, texts)])
+        starts = np.append(0, np.cumsum((raw & 0xC0) != 0x80))[edges]
+        sizes = np.diff(starts)
+        order = np.argsort(-sizes, kind="stable")
+        # Texts are sorted by falling size, so those still running at a step come first.
+        running = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
+        column = [codes[starts[order[:count]] + step].astype(np.uint64) + np.uint64(1) for step, count in enumerate(running)]
+        ends = [len(texts), *running]
+        # The last piece up to each position, and its length; -1 while there is none.
+        last = [np.full(count, -1) for count in ends]
+        length = [np.zeros(count, np.int64) for count in ends]
+        last[0][:] = self._merges.none
+        for step in range(len(running)):
+            keys, found = np.zeros(running[step], np.uint64), []
+            for size in range(1, min(self.longest, len(running) - step) + 1):
+                keys = keys[:running[step + size - 1]] * _HASH_BASE + column[step + size - 1]
+                place = self._keys.find(keys)
+                hit = np.flatnonzero((place >= 0) & (last[step][:len(keys)] >= 0))
+                found.append((hit, self._ids[place[hit]]))
+            hits, ids = (np.concatenate(parts) for parts in zip(*found, strict=True))
+            fits = self._merges.stay_apart(last[step][hits], ids) if len(hits) else np.zeros(0, bool)
+            at = 0
+            for size, (hit, numbers) in enumerate(found, 1):
+                good = fits[at:at + len(hit)]
+                at += len(hit)
+                last[step + size][hit[good]], length[step + size][hit[good]] = numbers[good], size
+        flat_length, flat_last, offset = np.concatenate(length), np.concatenate(last), np.cumsum([0, *ends[:-1]])
+        text, at, found = np.arange(len(texts)), sizes[order], []
+        lacking = flat_last[offset[at] + text] < 0
+        text, at = text[~lacking], at[~lacking]
+        while len(text):
+            place = offset[at] + text
+            found.append((text, flat_last[place]))
+            at = at - flat_length[place]
+            text, at = text[at > 0], at[at > 0]
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(len(texts), np.int64), np.ones(len(texts), bool)
+        owner, ids = order[np.concatenate([f[0] for f in found])], np.concatenate([f[1] for f in found])
+        turn = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+        without = np.zeros(len(texts), bool)
+        without[order[lacking]] = True
+        return ids[np.lexsort((-turn, owner))], np.bincount(owner, minlength=len(texts)), without
 
     def encode_block(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many texts back to back, and the offsets at which each text's ids begin and end.
@@ -152,18 +305,28 @@ class PieceCodec:
         if self.splits_at_spaces:
             # 0x81 ends the character that stands for a space itself.
             cut[1:] |= (data[1:] == 32) & (data[:-1] != 32) & (data[:-1] != 0x81)
+        apart = self._apart[data]
+        cut[1:] |= apart[1:] | apart[:-1]
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         keys = tx.byte_hasher(data)(starts, ends) ^ first[starts].astype(np.uint64)
         _, one, number = np.unique(keys, return_index=True, return_inverse=True)
         raw = data.tobytes()
-        found = [
-            self._chunk(b" " + raw[begin:end] if opening else raw[begin:end])
+        chunks = [
+            b" " + raw[begin:end] if opening else raw[begin:end]
             for begin, end, opening in zip(starts[one].tolist(), ends[one].tolist(), first[starts[one]].tolist(), strict=True)
         ]
-        counts = np.array([len(ids) for ids in found])
-        values = np.fromiter(chain.from_iterable(found), np.int32, counts.sum())
-        begins = np.cumsum(counts) - counts
+        alone = np.array([len(chunk) > SHORT_BYTES or not self._numbered for chunk in chunks])
+        counts, begins, values = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64), np.zeros(0, np.int64)
+        short = np.flatnonzero(~alone)
+        if len(short):
+            values, counts[short], alone[short] = self._side_by_side([chunks[i] for i in short])
+            begins[short] = np.cumsum(counts[short]) - counts[short]
+        rest = np.flatnonzero(alone)
+        found = [self.segment(chunks[i].decode().replace(" ", SPACE)) for i in rest]
+        counts[rest] = list(map(len, found))
+        begins[rest] = len(values) + np.cumsum(counts[rest]) - counts[rest]
+        values = np.concatenate([values, np.fromiter(chain.from_iterable(found), np.int64)]).astype(np.int32)
         total = np.append(0, np.cumsum(counts[number]))
         return tx.take_runs(values, begins[number], counts[number]), total[np.searchsorted(starts, bounds)]
 

@@ -58,7 +58,7 @@ def test_a_stopped_removal_is_finished(spark, scratch, monkeypatch):
     monkeypatch.setattr(retention, "_delete_own_folder", stop_after_one)
     with pytest.raises(KeyboardInterrupt):
         retention.retain_versions(spark, scratch, 1)
-    assert refresh.open_table.__name__ and spark.read.parquet(refresh.current_tables(spark, scratch)["a"][0]).count() == 3
+    assert spark.read.parquet(refresh.current_tables(spark, scratch)["a"][0]).count() == 3
     monkeypatch.setattr(retention, "_delete_own_folder", delete)
     assert retained(spark, scratch, 1) == [(False, False, None, 0), (False, False, None, 0), (True, True, 6, 0)]
     assert len([path for path, _, files in os.walk(f"{scratch}/versions") if any(f.endswith(".parquet") for f in files)]) == 2

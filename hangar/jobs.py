@@ -19,7 +19,7 @@ from hangar.operators import flights as fl
 from hangar.operators import integrity
 from hangar.operators import maintenance as mx
 from hangar.operators import reports as rp
-from hangar.plans import analytics, audit, fleet, grounding, kpis, logbook, models, olap, reconcile, refresh, reliability, repairs, restatements, source_kpis
+from hangar.plans import analytics, audit, capacity, defects, fleet, grounding, kpis, logbook, models, olap, reconcile, refresh, reliability, repairs, restatements, source_kpis
 from hangar.plans import warehouse as wh
 from hangar.session import warehouse_root
 from hangar.sources import landing
@@ -535,6 +535,24 @@ def delay_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     return reliability.delay_chains(load(spark, source_dir).flights)
 
 
+def delay_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each delay code costs, knock-on delays included, per manufacturer and year."""
+    sources = load(spark, source_dir)
+    return reliability.delay_causes(sources.flights, sources.aircraft)
+
+
+def recurring_defects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Defects of one system that are reported on the same aircraft again and again within days."""
+    sources = load(spark, source_dir)
+    return defects.recurring_defects(sources.reports, sources.aircraft)
+
+
+def defects_since_revision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model's defect rate by the hours flown since the last revision."""
+    sources = load(spark, source_dir)
+    return defects.defects_since_revision(sources.flights, sources.slots, sources.reports, sources.aircraft)
+
+
 def kpi_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each year's flight figures as first reported and as they are known now."""
     sources = load(spark, source_dir)
@@ -547,6 +565,17 @@ def daily_fleet_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet.daily_fleet_status(sources.flights, sources.slots, sources.aircraft)
 
 
+def hangar_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft in maintenance at each airport and month, and the most at one moment."""
+    return capacity.hangar_occupancy(load(spark, source_dir).slots)
+
+
+def avoidable_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many idle aircraft of the same model could have flown each cancelled flight."""
+    sources = load(spark, source_dir)
+    return capacity.avoidable_cancellations(sources.flights, sources.slots, sources.aircraft)
+
+
 # Models ---------------------------------------------------------------------------------------
 
 

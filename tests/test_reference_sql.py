@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from hangar import jobs
 from hangar.operators import flights, integrity, maintenance, reports
-from hangar.plans import analytics, audit, fleet, kpis, logbook, olap, reconcile, refresh, reliability, repairs, restatements, source_kpis
+from hangar.plans import analytics, audit, capacity, defects, fleet, kpis, logbook, olap, reconcile, refresh, reliability, repairs, restatements, source_kpis
 from hangar.plans import warehouse as wh
 from hangar.sources import landing, readers
 from sql_compare import assert_same
@@ -51,6 +51,11 @@ LENIENT = {
     "hours_between_groundings": (jobs.hours_between_groundings, reliability.HOURS_BETWEEN_GROUNDINGS_SQL),
     "delay_chains": (jobs.delay_chains, reliability.DELAY_CHAINS_SQL),
     "kpi_restatements": (jobs.kpi_restatements, restatements.KPI_RESTATEMENTS_SQL),
+    "delay_causes": (jobs.delay_causes, reliability.DELAY_CAUSES_SQL),
+    "recurring_defects": (jobs.recurring_defects, defects.RECURRING_DEFECTS_SQL),
+    "defects_since_revision": (jobs.defects_since_revision, defects.DEFECTS_SINCE_REVISION_SQL),
+    "hangar_occupancy": (jobs.hangar_occupancy, capacity.HANGAR_OCCUPANCY_SQL),
+    "avoidable_cancellations": (jobs.avoidable_cancellations, capacity.AVOIDABLE_CANCELLATIONS_SQL),
     "daily_fleet_status": (jobs.daily_fleet_status, fleet.DAILY_FLEET_STATUS_SQL),
 }
 

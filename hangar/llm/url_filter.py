@@ -1,13 +1,15 @@
 """URL filtering by host rules and by patterns indexed on literal tokens.
 
 Pattern rules are regular expressions together with literal tokens that every
-matching URL contains as whole runs of letters and digits. Each rule is filed under the token that is rarest in
-the URLs at hand. A URL's tokens fetch candidate rules from that index, and
-only candidates run their regular expression.
+matching URL contains as whole runs of letters and digits. Each rule is filed
+under the token that is rarest in the URLs at hand. A URL's tokens fetch
+candidate rules from that index, and only candidates run their regular
+expression. Host rules are looked up by the URL's host and the domains above it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +64,7 @@ PATTERN_RULES = (
     PatternRule("calendar trap", ("calendar",), r"/calendar[/?].*month=.*year="),
 )
 
-# Most rules one session may broadcast; larger sets are joined by shuffle.
+# Most rules of a kind that are broadcast; larger tables are joined by shuffle.
 BROADCAST_RULES = 10_000
 
 
@@ -82,62 +84,76 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.split(F.lower(url), "[^a-z0-9]+"))
 
 
-def host_rule(host: Column, path: Column, rules: tuple[HostRule, ...]) -> Column:
-    """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null when none does."""
-    found = F.lit(None).cast("struct<rule:string,verdict:string>")
-    for rule in sorted(rules, key=lambda r: len(r.host) + len(r.prefix)):
-        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.prefix)
-        value = F.struct(F.lit(f"{rule.host}{rule.prefix}").alias("rule"), F.lit(rule.verdict).alias("verdict"))
-        found = F.when(fits, value).otherwise(found)
-    return found
+def _rule_table(spark: SparkSession, rules: Sequence[NamedTuple] | DataFrame, schema: str) -> DataFrame:
+    """``rules`` as a table, broadcast when there are few enough of them."""
+    if not isinstance(rules, DataFrame):
+        table, few = spark.createDataFrame(list(rules), schema), len(rules) <= BROADCAST_RULES
+    else:
+        table, few = rules, rules.limit(BROADCAST_RULES + 1).count() <= BROADCAST_RULES
+    return F.broadcast(table) if few else table
 
 
-def rule_index(tokens: DataFrame, rules: tuple[PatternRule, ...]) -> DataFrame:
-    """File each pattern under whichever of its tokens fewest URLs contain."""
-    spark = tokens.sparkSession
-    wanted = spark.createDataFrame(
-        [(r.name, t, r.pattern) for r in rules for t in r.tokens], "name string, token string, pattern string"
+def parent_domains(host: Column) -> Column:
+    """``host`` and every domain above it."""
+    labels = F.sequence(F.lit(1), F.size(F.split(host, r"\.")))
+    return F.transform(labels, lambda last: F.call_function("substring_index", host, F.lit("."), -last))
+
+
+def host_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every host rule that fits a URL of ``urls``: url, and ``found`` with the rule's length, text and verdict."""
+    longest = F.coalesce(rules.select(F.max(F.length("host"))).scalar(), F.lit(0))
+    # No rule reaches further back. What remains of a cut domain is longer than any rule's.
+    ends = urls.select("url", url_path(F.col("url")).alias("path"), F.right(url_host(F.col("url")), longest + 1).alias("end"))
+    domains = ends.select("url", "path", F.explode(parent_domains(F.col("end"))).alias("host"))
+    rule = F.concat("host", "prefix")
+    return domains.join(rules, "host").where(F.col("path").startswith(F.col("prefix"))).select(
+        "url", F.struct(F.length(rule).alias("length"), rule.alias("rule"), "verdict").alias("found")
     )
-    vocabulary = sorted({t for r in rules for t in r.tokens})
-    counted = tokens.where(F.col("token").isin(vocabulary)) if len(rules) <= BROADCAST_RULES else tokens
-    counts = counted.groupBy("token").count()
+
+
+def pattern_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every pattern that matches a URL of ``urls``: url and the pattern's ``name``.
+
+    Each pattern is filed under whichever of its tokens fewest URLs contain,
+    and runs only on URLs with that token.
+    """
+    tokens = urls.select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
+    wanted = rules.select("name", "pattern", F.explode("tokens").alias("token"))
+    counts = tokens.join(wanted, "token", "left_semi").groupBy("token").count()
     rarest = F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token"))
-    return wanted.join(counts, "token", "left").groupBy("name", "pattern").agg(rarest.alias("token"))
+    index = wanted.join(counts, "token", "left").groupBy("name", "pattern").agg(rarest.alias("token"))
+    return tokens.join(index, "token").where(F.expr("regexp_like(lower(url), pattern)")).select("url", "name")
 
 
 def filter_urls(
     pages: DataFrame,
-    host_rules: tuple[HostRule, ...] = HOST_RULES,
-    pattern_rules: tuple[PatternRule, ...] = PATTERN_RULES,
+    host_rules: Sequence[HostRule] | DataFrame = HOST_RULES,
+    pattern_rules: Sequence[PatternRule] | DataFrame = PATTERN_RULES,
 ) -> DataFrame:
     """Judge every URL of ``pages``.
 
     Returns per row: ``page_id``, ``host``, ``path``, ``rule`` (the longest
     host rule that fits, else null), ``patterns`` (names of the matching
     pattern rules, sorted) and ``verdict``. A host rule decides when there is one;
-    otherwise a URL is blocked when a pattern matches. A null or malformed URL
-    has an empty host and is allowed. ``page_id`` must be unique. Columns
-    other than ``page_id`` and ``url`` are not read.
+    otherwise a URL is blocked when a pattern matches. Of equally long rules
+    the last in alphabetical order decides. A null or malformed URL has an
+    empty host and is allowed. Columns other than ``page_id`` and ``url`` are
+    not read, and ``page_id`` may be null or repeated.
+
+    Rules may be tables of any size with the columns of :class:`HostRule` and
+    :class:`PatternRule`.
     """
+    spark = pages.sparkSession
     urls = pages.select("page_id", "url")
-    tokens = urls.select("page_id", "url", F.explode(url_tokens(F.col("url"))).alias("token"))
-    index = rule_index(tokens, pattern_rules)
-    if len(pattern_rules) <= BROADCAST_RULES:
-        index = F.broadcast(index)
-    hits = (
-        tokens.join(index, "token")
-        .where(F.expr("regexp_like(lower(url), pattern)"))
-        .groupBy("page_id")
-        .agg(F.array_sort(F.collect_set("name")).alias("patterns"))
-    )
-    judged = urls.join(hits, "page_id", "left").select(
-        "page_id", "patterns", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
+    by_host = host_matches(urls, _rule_table(spark, host_rules, "host string, prefix string, verdict string"))
+    by_pattern = pattern_matches(urls, _rule_table(spark, pattern_rules, "name string, tokens array<string>, pattern string"))
+    found = by_host.unionByName(by_pattern, allowMissingColumns=True).groupBy("url").agg(
+        F.max("found").alias("found"), F.array_sort(F.collect_set("name")).alias("patterns")
     )
-    found = host_rule(F.col("host"), F.col("path"), host_rules)
-    by_pattern = F.when(F.col("patterns").isNotNull(), "block").otherwise("allow")
-    return judged.withColumn("found", found).select(
-        "page_id", "host", "path", F.col("found.rule").alias("rule"),
-        F.coalesce("found.verdict", by_pattern).alias("verdict"),
+    blocked = F.when(F.size("patterns") > 0, "block").otherwise("allow")
+    return urls.join(found, "url", "left").select(
+        "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), F.col("found.rule").alias("rule"),
+        F.coalesce("found.verdict", blocked).alias("verdict"),
         F.coalesce("patterns", F.array().cast("array<string>")).alias("patterns"),
     )
 

@@ -464,7 +464,8 @@ def data_quality_profile(sources: FleetSources, build: WarehouseBuild) -> DataFr
             "null_reporteur": F.col("reporteurid").isNull(),
         },
     )
-    repeated = _extra_copies(sources.reports, sources.reports.columns, "postflight_reports", "repeated")
+    # Reports with one work order are copies, so their long descriptions needn't be read.
+    repeated = _extra_copies(sources.reports, ["workorderid"], "postflight_reports", "repeated")
 
     parts = [flight_counts, overlap, redelivered, slot_counts, report_counts, repeated]
     result = parts[0]

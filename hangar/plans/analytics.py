@@ -88,12 +88,19 @@ def approx_delay_percentiles(build: WarehouseBuild) -> DataFrame:
 
 
 def approx_fleet_size(sources: FleetSources, accepted: Sequence[str] = ACCEPTED_MANUFACTURERS) -> DataFrame:
-    """Estimated distinct registrations per manufacturer label and year, from raw flights."""
+    """Estimated distinct registrations per manufacturer label and year, from raw flights.
+
+    An aircraft of another manufacturer is its own label, which needs no sketch.
+    """
     flights = sources.flights.where(F.col("aircraftregistration").isNotNull())
     labelled = with_manufacturer_label(flights, "aircraftregistration", sources.aircraft, accepted)
-    return labelled.groupBy("manufacturer", year_text("scheduleddeparture").alias("year")).agg(
+    labelled = labelled.select("manufacturer", year_text("scheduleddeparture").alias("year"), "aircraftregistration")
+    known = F.col("manufacturer").isin(list(accepted))
+    estimated = labelled.where(known).groupBy("manufacturer", "year").agg(
         F.approx_count_distinct("aircraftregistration", DISTINCT_RSD).cast("double").alias("aircraft_estimate")
     )
+    single = labelled.where(~known).select("manufacturer", "year").distinct()
+    return estimated.unionByName(single.withColumn("aircraft_estimate", F.lit(1.0)))
 
 
 def _staff_airport(df: DataFrame, staff: DataFrame, id_col: str) -> DataFrame:

@@ -3,14 +3,18 @@
 Layout under a warehouse root::
 
     <root>/versions/<version>/<table>/      Parquet files of one table
-    <root>/_manifests/version=<version>/    JSON rows (table_name, path, row_count)
+    <root>/_manifests/version=<version>/    JSON rows (table_name, path, row_count, month)
+
+Tables that grow with the flight history are stored by month, in folders
+``stored_month=<yyyymm>``. A refresh writes the months that changed, and its
+manifest lists the other months where earlier versions wrote them.
 
 A publish writes its tables into a fresh version folder and then writes one
 manifest listing them. Spark's output committer makes the manifest appear
 whole or not at all, and readers ignore versions without a manifest, so a run
 stopped part-way publishes nothing and the previous warehouse stays readable;
 re-running simply writes a new version. The current warehouse is, per table,
-the entry of the newest manifest that lists it. Old versions stay until
+what the newest manifest that lists it names. Old versions stay until
 :mod:`hangar.plans.retention` removes them; this module never deletes anything.
 """
 
@@ -19,12 +23,12 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from hangar import schemas
 from hangar.operators import flights as fl
@@ -55,9 +59,21 @@ MANIFEST_SCHEMA = StructType(
         StructField("table_name", StringType()),
         StructField("path", StringType()),
         StructField("row_count", LongType()),
+        StructField("month", IntegerType()),
     ]
 )
 
+# Tables stored by month, and the number (yyyymm) of the month a row belongs to; 0 where it has none.
+STORED_MONTH = {
+    "fact_flight_daily": "year(date_code) * 100 + month(date_code)",
+    "fact_flight_monthly": "cast(replace(month_code, '-', '') as int)",
+    "reject_log": "year(departure) * 100 + month(departure)",
+    "flight_days": "year(departure_day) * 100 + month(departure_day)",
+}
+
+# Stored for the next incremental refresh; not part of what the warehouse shows.
+WORKING_TABLES = ("flight_days",)
+
 # Table folders that this process has written.
 written_folders: set[str] = set()
 
@@ -80,34 +96,65 @@ def _new_version() -> str:
 def _write_table(name: str, df: DataFrame, path: str) -> None:
     schema = TABLE_SCHEMAS.get(name)
     out = df.select(*schema.fieldNames()) if schema else df
-    if name in _SORT_KEYS:
-        out = out.sortWithinPartitions(*_SORT_KEYS[name])
+    keys = _SORT_KEYS.get(name, [])
+    if name in STORED_MONTH:
+        month = F.coalesce(F.expr(STORED_MONTH[name]), F.lit(0)).alias("stored_month")
+        # Gathers each month in few files, and splits months that are too large for one task.
+        out = out.select("*", month).hint("rebalance", "stored_month").sortWithinPartitions("stored_month", *keys)
+        out.write.mode("errorifexists").partitionBy("stored_month").parquet(path)
+        return
+    if keys:
+        out = out.sortWithinPartitions(*keys)
     out.write.mode("errorifexists").parquet(path)
-    written_folders.add(path)
 
 
-def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], parallelism: int = 4) -> DataFrame:
+def _stored_parts(spark: SparkSession, name: str, df: DataFrame, path: str) -> DataFrame:
+    """Manifest rows of a table just written."""
+    month = F.lit(None).cast("int")
+    if name in STORED_MONTH:
+        stored = spark.read.schema(StructType([StructField("stored_month", IntegerType())])).parquet(path)
+        month = F.col("stored_month")
+        counted = stored.groupBy("stored_month").agg(F.count(F.lit(1)).alias("row_count"))
+        folder = F.concat(F.lit(f"{path}/stored_month="), month)
+    else:
+        counted = spark.read.schema(df.schema).parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+        folder = F.lit(path)
+    return counted.select(F.lit(name).alias("table_name"), folder.alias("path"), "row_count", month.alias("month"))
+
+
+def publish(
+    spark: SparkSession, root: str, tables: Mapping[str, DataFrame], parallelism: int = 4, unchanged: Iterable[Row] = ()
+) -> DataFrame:
     """Write ``tables`` as one new version and publish them together.
 
     The tables are independent Spark jobs and are submitted concurrently, so
-    small dimensions do not wait behind large facts. Returns the manifest rows
-    (table_name, row_count) of this publish.
+    small dimensions do not wait behind large facts. ``unchanged`` names months
+    of these tables, as manifest rows, that stay where earlier versions wrote
+    them. Returns the rows (table_name, row_count) of this publish.
     """
     version = _new_version()
     paths = {name: f"{root}/versions/{version}/{name}" for name in tables}
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
         for future in [pool.submit(_write_table, name, df, paths[name]) for name, df in tables.items()]:
             future.result()
-    counted = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count"
-        )
-        for name, path in paths.items()
-    ]
-    manifest_rows = functools.reduce(DataFrame.unionByName, counted).collect()
-    manifest = spark.createDataFrame([tuple(r) for r in manifest_rows], MANIFEST_SCHEMA)
+    counted = [_stored_parts(spark, name, tables[name], path) for name, path in paths.items()]
+    entries = functools.reduce(DataFrame.unionByName, counted).collect()
+    written_folders.update(entry["path"] for entry in entries)
+    entries += unchanged
+    for name in set(tables) - {entry["table_name"] for entry in entries}:
+        # A table without rows has no months; one empty part holds its columns.
+        path = f"{paths[name]}/stored_month=0"
+        spark.createDataFrame([], TABLE_SCHEMAS.get(name, tables[name].schema)).write.parquet(path)
+        written_folders.add(path)
+        entries.append(Row(table_name=name, path=path, row_count=0, month=0))
+    rows = [tuple(entry[field] for field in MANIFEST_SCHEMA.fieldNames()) for entry in entries]
+    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/_manifests/version={version}")
-    return manifest.select("table_name", "row_count")
+    shown: dict[str, int] = {name: 0 for name in tables if name not in WORKING_TABLES}
+    for name, _, count, _ in rows:
+        if name in shown:
+            shown[name] += count
+    return spark.createDataFrame(list(shown.items()), "table_name string, row_count long")
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -121,16 +168,26 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def manifest_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Every table of every published version: table_name, path, row_count and version."""
+    """Everything that published versions list: table_name, path, row_count, month and version."""
     return read_records(spark, f"{root}/_manifests", _MANIFEST_READ_SCHEMA)
 
 
-def current_tables(spark: SparkSession, root: str) -> dict[str, tuple[str, int]]:
-    """``{table_name: (path, row_count)}`` of the published warehouse (empty when none)."""
-    latest = manifest_entries(spark, root).groupBy("table_name").agg(
-        F.max_by(F.struct("path", "row_count"), "version").alias("entry")
-    )
-    return {r["table_name"]: (r["entry"]["path"], r["entry"]["row_count"]) for r in latest.collect()}
+def current_entries(spark: SparkSession, root: str) -> dict[str, list[Row]]:
+    """Manifest rows of the published warehouse by table (empty when none); one row per month at most."""
+    entries = manifest_entries(spark, root)
+    latest = entries.groupBy("table_name").agg(F.max("version").alias("version"))
+    current: dict[str, list[Row]] = {}
+    for row in entries.join(latest, ["table_name", "version"]).orderBy("table_name", "path").collect():
+        current.setdefault(row["table_name"], []).append(row)
+    return current
+
+
+def current_tables(spark: SparkSession, root: str) -> dict[str, tuple[list[str], int]]:
+    """``{table_name: (paths, row_count)}`` of the published warehouse (empty when none)."""
+    return {
+        name: ([row["path"] for row in rows], sum(row["row_count"] for row in rows))
+        for name, rows in current_entries(spark, root).items()
+    }
 
 
 def open_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -209,7 +266,7 @@ def full_refresh(spark: SparkSession, sources: FleetSources, root: str) -> DataF
     build = build_warehouse(sources, strict=False, store=("flight_core", "daily_totals", "report_counts"))
     tables = build.warehouse.tables()
     check_candidate(tables, sources.flights)
-    return publish(spark, root, tables)
+    return publish(spark, root, tables | {"flight_days": flight_days(build.flight_core)})
 
 
 def publish_rejects(spark: SparkSession, root: str, rule: str, rejects: DataFrame) -> None:
@@ -224,49 +281,98 @@ def _departure_day() -> Column:
     return F.to_date("actualdeparture")
 
 
-def affected_months(repaired: DataFrame, new_rows: DataFrame) -> DataFrame:
+def flight_days(repaired: DataFrame) -> DataFrame:
+    """Days on which each aircraft departs: the first departure, and the months its flights were scheduled for.
+
+    One row per aircraft and day is all that a later refresh needs to know
+    about flights outside the months it recomputes.
+    """
+    return repaired.where(fl.sequenced()).groupBy(
+        F.col("aircraftregistration").alias("aircraft_id"), _departure_day().alias("departure_day")
+    ).agg(F.min("actualdeparture").alias("first_departure"), F.collect_set(month_code("scheduleddeparture")).alias("months"))
+
+
+def affected_months(days: DataFrame, new_rows: DataFrame) -> DataFrame:
     """(aircraft_id, month_code) whose flight sums new rows can change.
 
     A new flight changes its own flag and at most that of the flight just
     before it, which departs on the same day or on the aircraft's previous
     active day. The affected months are the scheduled months of every flight
     departing on those days, plus the scheduled months of the new rows.
+    ``days`` are the :func:`flight_days` of all flights, new ones included.
     """
-    key = "aircraftregistration"
-    days = repaired.where(fl.sequenced()).select(key, _departure_day().alias("dep_day")).distinct()
-    previous = days.withColumn("prev_day", F.lag("dep_day").over(Window.partitionBy(key).orderBy("dep_day")))
-    new_days = new_rows.where(fl.sequenced()).select(key, _departure_day().alias("dep_day")).distinct()
-    touched = new_days.unionByName(
-        new_days.join(previous, [key, "dep_day"]).where(F.col("prev_day").isNotNull()).select(
-            key, F.col("prev_day").alias("dep_day")
-        )
-    )
-    on_touched_days = repaired.where(fl.sequenced()).withColumn("dep_day", _departure_day()).join(
-        touched, [key, "dep_day"], "left_semi"
-    )
-    months = on_touched_days.select(key, month_code("scheduleddeparture").alias("month_code")).unionByName(
-        new_rows.select(key, month_code("scheduleddeparture").alias("month_code"))
+    aircraft = F.col("aircraftregistration").alias("aircraft_id")
+    new_days = new_rows.where(fl.sequenced()).select(
+        aircraft, _departure_day().alias("departure_day"), F.lit(True).alias("is_new")
+    ).distinct()
+    marked = days.join(new_days, ["aircraft_id", "departure_day"], "left")
+    next_new = F.lead("is_new").over(Window.partitionBy("aircraft_id").orderBy("departure_day"))
+    touched = marked.withColumn("next_new", next_new).where("is_new OR next_new")
+    months = touched.select("aircraft_id", F.explode("months").alias("month_code")).unionByName(
+        new_rows.select(aircraft, month_code("scheduleddeparture").alias("month_code"))
     )
-    return months.where(F.col(key).isNotNull()).distinct().withColumnRenamed(key, "aircraft_id")
+    return months.where("aircraft_id IS NOT NULL").distinct()
 
 
-def reflag_months(repaired: DataFrame, months: DataFrame) -> DataFrame:
-    """Overlap flags of the flights scheduled in ``months`` and of every flight departing on their days.
+def days_of_months(days: DataFrame, months: DataFrame) -> DataFrame:
+    """Those of the :func:`flight_days` on which a flight scheduled in ``months`` departs."""
+    single = days.select("aircraft_id", "departure_day", F.explode("months").alias("month_code"))
+    departing = single.join(months, ["aircraft_id", "month_code"], "left_semi").select("aircraft_id", "departure_day").distinct()
+    return days.join(departing, ["aircraft_id", "departure_day"], "left_semi")
 
-    Whole departure days are re-ordered; day boundaries come from all flights.
-    """
-    key = "aircraftregistration"
-    scheduled_in = repaired.join(
+
+def _scheduled_in(repaired: DataFrame, months: DataFrame) -> DataFrame:
+    return repaired.join(
         months,
-        (repaired[key] == months["aircraft_id"]) & (month_code(repaired["scheduleddeparture"]) == months["month_code"]),
+        (repaired["aircraftregistration"] == months["aircraft_id"])
+        & (month_code(repaired["scheduleddeparture"]) == months["month_code"]),
         "left_semi",
     )
-    dep_days = scheduled_in.where(fl.sequenced()).select(key, _departure_day().alias("dep_day")).distinct()
+
+
+def reflag_months(repaired: DataFrame, months: DataFrame, days: DataFrame, whole_days: DataFrame) -> DataFrame:
+    """Overlap flags of the flights scheduled in ``months`` and of every flight departing on their days.
+
+    ``whole_days`` are those days (see :func:`days_of_months`), which are
+    ordered again. What follows a day comes from ``days``, the
+    :func:`flight_days` of all flights. ``repaired`` needs to hold only the
+    flights scheduled in ``months`` or departing on ``whole_days``.
+    """
+    again = whole_days.select(F.col("aircraft_id").alias("aircraftregistration"), F.col("departure_day").alias("dep_day"))
     on_days = repaired.where(fl.sequenced()).withColumn("dep_day", _departure_day()).join(
-        dep_days, [key, "dep_day"], "left_semi"
-    ).drop("dep_day")
-    others = scheduled_in.where(~F.coalesce(fl.sequenced(), F.lit(False)))
-    return fl.mark_overlaps(on_days.unionByName(others), all_flights=repaired)
+        again, ["aircraftregistration", "dep_day"], "left_semi"
+    ).select(*repaired.columns)
+    others = _scheduled_in(repaired, months).where(~F.coalesce(fl.sequenced(), F.lit(False)))
+    firsts = days.select(
+        F.col("aircraft_id").alias("aircraftregistration"),
+        F.lit(False).alias("cancelled"),
+        F.col("first_departure").alias("actualdeparture"),
+        F.col("first_departure").alias("actualarrival"),
+    )
+    return fl.mark_overlaps(on_days.unionByName(others), all_flights=firsts)
+
+
+def month_totals(core: DataFrame, months: DataFrame) -> DataFrame:
+    """Exact daily sums of the flagged flights scheduled in ``months``."""
+    return fl.daily_totals(_scheduled_in(core, months))
+
+
+def _month_numbers(months: DataFrame, sql: str) -> set[int]:
+    """The calendar months among ``months`` as numbers; as many as the history has months, however many rows it has."""
+    return {row[0] for row in months.select(F.expr(sql)).distinct().collect() if row[0] is not None}
+
+
+def _scheduled_between(numbers: set[int]) -> Column:
+    """Condition on the scheduled departure that file statistics can decide: one range per run of adjoining months."""
+    def first_day(place: int) -> Column:
+        return ntz_literal(dt.datetime(place // 12, place % 12 + 1, 1))
+
+    places = {number // 100 * 12 + number % 100 - 1 for number in numbers}
+    starts = sorted(place for place in places if place - 1 not in places)
+    ends = sorted(place + 1 for place in places if place + 1 not in places)
+    scheduled = F.col("scheduleddeparture")
+    ranges = [(scheduled >= first_day(start)) & (scheduled < first_day(end)) for start, end in zip(starts, ends, strict=True)]
+    return functools.reduce(Column.__or__, ranges, F.lit(False))
 
 
 def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, cutoff) -> DataFrame:
@@ -275,71 +381,125 @@ def incremental_refresh(spark: SparkSession, sources: FleetSources, root: str, c
     The published warehouse must have been built from the same sources
     restricted to flight rows recorded at or before ``cutoff`` (the other
     tables may have grown since). Only the aircraft-months that new rows can
-    change are recomputed (see :func:`affected_months`): their flights' days
-    are flagged again and their daily and monthly sums rebuilt; all other
-    fact rows and overlap rejects are kept from the published version. Day and
-    month dimensions and the flight period follow from the merged daily fact;
-    slot sums, the logbook and the unknown-aircraft rejects are rebuilt from
-    their (much smaller) sources. The result equals a full refresh of the
-    current sources and is published as a new version; the previous version
-    stays readable until then.
+    change are recomputed (see :func:`affected_months`). Flights are read for
+    their months alone; the stored :func:`flight_days` tell what surrounds
+    them. Months of the facts and of the reject log in which nothing changed
+    are neither read nor written, except that the monthly fact's slot days are
+    compared with the slots, which don't say when they were recorded. The day
+    and month dimensions follow from the changed months; the logbook and the
+    unknown-aircraft rejects are rebuilt from the reports. The result equals a
+    full refresh of the current sources and is published as a new version; the
+    previous version stays readable until then. A warehouse that isn't stored
+    by month yet is refreshed in full.
     """
-    current = open_warehouse(spark, root)
-    repaired = fl.swap_reversed_times(sources.flights.where(F.col("aircraftregistration").isNotNull()))
-    new_rows = repaired.where(F.col("recorded_at") > ntz_literal(cutoff))
-    months = written(affected_months(repaired, new_rows), "affected_months")
-    core = written(reflag_months(repaired, months).select(*CORE_FLIGHT_COLUMNS), "flight_core")
-    in_months = core.join(
-        months,
-        (core["aircraftregistration"] == months["aircraft_id"])
-        & (month_code(core["scheduleddeparture"]) == months["month_code"]),
-        "left_semi",
-    )
-    daily_new = written(fl.daily_totals(in_months), "daily_totals")
+    stored = current_entries(spark, root)
+    absent = [name for name in TABLE_SCHEMAS if name not in stored]
+    if absent:
+        raise FileNotFoundError(f"tables not published under {root}: {', '.join(absent)}")
+    if any(name not in stored or stored[name][0]["month"] is None for name in STORED_MONTH):
+        return full_refresh(spark, sources, root)
+
+    def published(name: str, schema: StructType, numbers: Collection[int] | None = None) -> DataFrame:
+        """A stored table, or only some months of it."""
+        paths = [e["path"] for e in stored[name] if numbers is None or e["month"] is None or e["month"] in numbers]
+        return read_table(spark, paths, schema, name=name) if paths else spark.createDataFrame([], schema)
+
+    flights = sources.flights.where(F.col("aircraftregistration").isNotNull())
+    new_rows = written(fl.swap_reversed_times(flights.where(F.col("recorded_at") > ntz_literal(cutoff))), "new_flights")
+    new_days = flight_days(new_rows)
+    earlier_days = published("flight_days", schemas.FLIGHT_DAYS)
+
+    def merged(days: DataFrame) -> DataFrame:
+        return days.unionByName(new_days).groupBy("aircraft_id", "departure_day").agg(
+            F.min("first_departure").alias("first_departure"),
+            F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"),
+        )
+
+    renewed = new_rows.select(F.col("aircraftregistration").alias("aircraft_id")).distinct()
+    days = written(merged(earlier_days.join(renewed, "aircraft_id", "left_semi")), "flight_days")
+    months = written(affected_months(days, new_rows), "affected_months")
+    whole_days = written(days_of_months(days, months), "whole_days")
+
+    # Flights that depart on those days may be scheduled for further months.
+    needed = whole_days.select("aircraft_id", F.explode("months").alias("month_code")).unionByName(months).distinct()
+    month_number = STORED_MONTH["fact_flight_monthly"]
+    near = _scheduled_in(flights.where(_scheduled_between(_month_numbers(needed, month_number))), needed)
+    core = written(reflag_months(fl.swap_reversed_times(near), months, days, whole_days).select(*CORE_FLIGHT_COLUMNS), "flight_core")
+    daily_new = written(month_totals(core, months), "daily_totals")
 
     def unaffected(df: DataFrame, month: Column) -> DataFrame:
         return df.join(
             months, (df["aircraft_id"] == months["aircraft_id"]) & (month == months["month_code"]), "left_anti"
         )
 
-    fact_daily = unaffected(current.fact_flight_daily, month_code(current.fact_flight_daily["date_code"])).unionByName(
-        wh.fact_flight_daily(daily_new)
-    )
+    changed = {"fact_flight_daily": _month_numbers(months, month_number)}
+    old_daily = published("fact_flight_daily", schemas.FACT_FLIGHT_DAILY, changed["fact_flight_daily"])
+    fact_daily = unaffected(old_daily, month_code(old_daily["date_code"])).unionByName(wh.fact_flight_daily(daily_new))
+
+    slot_sums = written(mx.monthly_out_of_service(sources.slots), "slot_sums")
+    every_month = published("fact_flight_monthly", schemas.FACT_FLIGHT_MONTHLY)
+    changed["fact_flight_monthly"] = changed["fact_flight_daily"] | _month_numbers(_changed_slots(every_month, slot_sums), month_number)
     flight_columns = ["aircraft_id", "month_code", "flight_hours", "flight_cycles", "delays", "cancellations", "total_delay_minutes"]
     new_months = wh.fact_flight_monthly(fl.monthly_totals(daily_new), _no_slots(spark)).select(*flight_columns)
-    published = current.fact_flight_monthly
-    flight_side = unaffected(published, published["month_code"]).select(*flight_columns).unionByName(new_months)
-    fact_monthly = _with_slot_days(flight_side, mx.monthly_out_of_service(sources.slots))
-
-    days = fact_daily.select(F.col("date_code").alias("flight_date"))
-    bounds = days.select(
-        F.struct(F.min("flight_date").alias("first_day"), F.max("flight_date").alias("last_day"))
-    ).scalar()
-    kept = rp.reports_in_range(sources.reports, sources.aircraft, bounds.getField("first_day"), bounds.getField("last_day"))
-    counts = written(rp.report_counts(kept), "report_counts")
-    reflagged_days = core.where(fl.sequenced()).select(
-        F.col("aircraftregistration").alias("aircraft_id"), _departure_day().alias("dep_day")
-    ).distinct()
-    old_overlaps = current.reject_log.where(F.col("rule") == "overlap").withColumn("dep_day", F.to_date("departure"))
+    old_monthly = published("fact_flight_monthly", schemas.FACT_FLIGHT_MONTHLY, changed["fact_flight_monthly"])
+    flight_side = unaffected(old_monthly, old_monthly["month_code"]).select(*flight_columns).unionByName(new_months)
+    of_changed = F.expr(month_number).isin(list(changed["fact_flight_monthly"]))
+    fact_monthly = _with_slot_days(flight_side, slot_sums.where(of_changed))
+
+    # One row per calendar day.
+    old_dates = published("dim_date", schemas.DIM_DATE).where(~F.expr(month_number).isin(list(changed["fact_flight_daily"])))
+    dates = written(
+        old_dates.select(F.col("date_code").alias("flight_date")).unionByName(
+            fact_daily.select(F.col("date_code").alias("flight_date")).distinct()
+        ), "flight_dates",
+    )
+    first_day, last_day = wh.flight_period(dates)
+    counts = written(rp.report_counts(rp.reports_in_range(sources.reports, sources.aircraft, first_day, last_day)), "report_counts")
+
+    day_number = STORED_MONTH["flight_days"]
+    changed["reject_log"] = _month_numbers(whole_days, day_number) | {0}
+    old_overlaps = published("reject_log", schemas.REJECT_LOG, changed["reject_log"]).where(F.col("rule") == "overlap")
     rejects = (
-        old_overlaps.join(reflagged_days, ["aircraft_id", "dep_day"], "left_anti")
-        .drop("dep_day")
+        old_overlaps.withColumn("departure_day", F.to_date("departure"))
+        .join(whole_days, ["aircraft_id", "departure_day"], "left_anti")
+        .drop("departure_day")
         .unionByName(fl.overlap_rejects(core))
         .unionByName(rp.unknown_aircraft_rejects(sources.reports, sources.aircraft))
     )
+    changed["flight_days"] = _month_numbers(new_days, day_number)
     warehouse = Warehouse(
         dim_aircraft=wh.dim_aircraft(sources.aircraft),
         dim_reporteur=wh.dim_reporteur(counts, sources.staff),
-        dim_month=wh.dim_month(days),
-        dim_date=wh.dim_date(days),
+        dim_month=wh.dim_month(dates),
+        dim_date=wh.dim_date(dates),
         fact_flight_daily=fact_daily,
         fact_flight_monthly=fact_monthly,
         fact_logbook=wh.fact_logbook(counts),
         reject_log=rejects,
     )
     tables = warehouse.tables()
-    check_candidate(tables, sources.flights)
-    return publish(spark, root, tables)
+    # Keys hold their month and dimensions only grow, so what was checked in other months still holds.
+    check_candidate(tables, new_rows)
+    tables["flight_days"] = merged(published("flight_days", schemas.FLIGHT_DAYS, changed["flight_days"]))
+    unchanged = [entry for name in STORED_MONTH for entry in stored[name] if entry["month"] not in changed[name]]
+    return publish(spark, root, tables, unchanged=unchanged)
+
+
+def _changed_slots(published: DataFrame, slot_sums: DataFrame) -> DataFrame:
+    """Aircraft-months whose published out-of-service days differ from those of the slots."""
+    current = wh.fact_flight_monthly(_no_flights(published.sparkSession), slot_sums)
+    measures = ["aircraft_id", "month_code", "adoss", "adosu"]
+    compared = published.select(*measures, F.lit(True).alias("known")).unionByName(
+        current.select("aircraft_id", "month_code", (-F.col("adoss")).alias("adoss"), (-F.col("adosu")).alias("adosu"), F.lit(False).alias("known"))
+    )
+    sums = compared.groupBy("aircraft_id", "month_code").agg(F.sum("adoss").alias("adoss"), F.sum("adosu").alias("adosu"), F.max("known").alias("known"))
+    return sums.where("adoss <> 0 OR adosu <> 0 OR NOT known")
+
+
+def _no_flights(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "aircraft_id string, month_code string, hours_us bigint, take_offs bigint, cancellations bigint, delays bigint, delay_us bigint"
+    )
 
 
 def _no_slots(spark: SparkSession) -> DataFrame:
@@ -448,6 +608,7 @@ __all__ = [
     "current_tables",
     "full_refresh",
     "affected_months",
+    "flight_days",
     "incremental_refresh",
     "load_date_snowflake",
     "load_dimensions",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -90,6 +91,14 @@ REPORT_COLUMNS = ["aircraftregistration", "reporteurclass", "reporteurid", "repo
 
 HOURS = DecimalType(10, 2)
 
+# Days on which each aircraft departs, kept for incremental refreshes.
+FLIGHT_DAYS = _schema(
+    ("aircraft_id", StringType()),
+    ("departure_day", DateType()),
+    ("first_departure", TimestampNTZType()),
+    ("months", ArrayType(StringType())),
+)
+
 # Warehouse tables: (schema, primary key).
 DIM_AIRCRAFT = _schema(("aircraft_id", StringType()), ("model", StringType()), ("manufacturer", StringType()))
 DIM_REPORTEUR = _schema(("reporteur_id", LongType()), ("type", StringType()), ("airport_code", StringType()))

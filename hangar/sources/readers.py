@@ -63,15 +63,15 @@ def conform(
 
 def read_table(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     fmt: str = "parquet",
     name: str | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read a file-based table (Parquet, ORC, ...) and check it against ``schema``."""
+    """Read a file-based table (Parquet, ORC, ...), in one folder or several, and check it against ``schema``."""
     df = spark.read.format(fmt).options(**options).load(path)
-    return conform(df, schema, name or path)
+    return conform(df, schema, name or str(path))
 
 
 def _time_ranges(column: str, lower: dt.datetime, upper: dt.datetime, parts: int) -> list[str]:

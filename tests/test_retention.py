@@ -28,7 +28,9 @@ def test_newest_versions_stay(spark, scratch):
     assert retained(spark, scratch, 2) == expected
     assert {name: refresh.open_table(spark, scratch, name).count() for name in refresh.TABLE_SCHEMAS} == before
     folders = [path for path, _, files in os.walk(f"{scratch}/versions") if any(f.endswith(".parquet") for f in files)]
-    assert len(folders) == 2 * len(before)
+    # Some tables have a folder for each month.
+    stored = {tuple(os.path.relpath(path, f"{scratch}/versions").split(os.sep)[:2]) for path in folders}
+    assert len(stored) == 2 * (len(before) + len(refresh.WORKING_TABLES))
 
 
 def test_shared_tables_stay_until_no_kept_version_needs_them(spark, scratch):
@@ -58,7 +60,7 @@ def test_a_stopped_removal_is_finished(spark, scratch, monkeypatch):
     monkeypatch.setattr(retention, "_delete_own_folder", stop_after_one)
     with pytest.raises(KeyboardInterrupt):
         retention.retain_versions(spark, scratch, 1)
-    assert spark.read.parquet(refresh.current_tables(spark, scratch)["a"][0]).count() == 3
+    assert spark.read.parquet(*refresh.current_tables(spark, scratch)["a"][0]).count() == 3
     monkeypatch.setattr(retention, "_delete_own_folder", delete)
     assert retained(spark, scratch, 1) == [(False, False, None, 0), (False, False, None, 0), (True, True, 6, 0)]
     assert len([path for path, _, files in os.walk(f"{scratch}/versions") if any(f.endswith(".parquet") for f in files)]) == 2

@@ -90,3 +90,37 @@ def test_incremental_refresh_equals_full_refresh(spark, scratch):
     assert table_rows(spark, incremental_root) == table_rows(spark, full_root)
     rejected = {r.departure for r in refresh.open_table(spark, incremental_root, "reject_log").collect()}
     assert dt.datetime(2024, 1, 10, 7, 0) in rejected
+
+
+def test_incremental_refresh_keeps_unchanged_months_where_they_are(spark, scratch):
+    # Late flights in January and in June; the slot in March was added without any flight.
+    late = [
+        ("late1", "XY-AAA", "01-10 07:00", "01-10 09:00", "01-10 07:00", "01-10 08:30", False),
+        ("late2", "XY-BBB", "06-05 08:00", "06-05 09:00", "06-05 08:00", "06-05 09:00", False),
+    ]
+    history = [
+        ("old1", "XY-AAA", "03-10 07:00", "03-10 09:00", "03-10 07:00", "03-10 09:00", False),
+        ("old2", "XY-AAA", "04-10 07:00", "04-10 09:00", "04-10 07:00", "04-10 09:00", False),
+        # Scheduled for one month, departs in the next.
+        ("old3", "XY-BBB", "04-30 23:00", "05-01 02:00", "05-01 01:00", "05-01 04:00", False),
+    ]
+    current = _late(make_sources(spark, flights=FLIGHTS + history + late, slots=SLOTS + [(3, "XY-BBB", "03-05 20:00", "03-06 04:00", True)]), {"late1", "late2"})
+    cutoff = dt.datetime(2024, 5, 20)
+    earlier = FleetSources(
+        current.flights.where(F.col("recorded_at") <= F.lit(cutoff)), make_sources(spark).slots, current.reports, current.aircraft, current.staff
+    )
+    root, full_root = f"{scratch}/incremental", f"{scratch}/full"
+    refresh.full_refresh(spark, earlier, root)
+    before = {name: {entry["month"]: entry["path"] for entry in rows} for name, rows in refresh.current_entries(spark, root).items()}
+    refresh.incremental_refresh(spark, current, root, cutoff)
+    after = {name: {entry["month"]: entry["path"] for entry in rows} for name, rows in refresh.current_entries(spark, root).items()}
+    refresh.full_refresh(spark, current, full_root)
+    assert table_rows(spark, root) == table_rows(spark, full_root)
+
+    def kept(name):
+        return {month for month, path in after[name].items() if before[name].get(month) == path}
+
+    # XY-BBB's flight before the new one in June is scheduled for April, so that month is computed again.
+    assert kept("fact_flight_daily") == {202402, 202403} & set(before["fact_flight_daily"])
+    assert kept("fact_flight_monthly") == {202402} & set(before["fact_flight_monthly"])
+    assert {202403, 202404, 202405} <= kept("flight_days")

@@ -124,3 +124,9 @@ def test_incremental_refresh_keeps_unchanged_months_where_they_are(spark, scratc
     assert kept("fact_flight_daily") == {202402, 202403} & set(before["fact_flight_daily"])
     assert kept("fact_flight_monthly") == {202402} & set(before["fact_flight_monthly"])
     assert {202403, 202404, 202405} <= kept("flight_days")
+
+
+def test_a_table_stored_by_month_may_be_empty(spark, scratch):
+    refresh.publish(spark, scratch, {"reject_log": spark.createDataFrame([], schemas.REJECT_LOG)})
+    assert refresh.current_tables(spark, scratch)["reject_log"][1] == 0
+    assert refresh.open_table(spark, scratch, "reject_log").collect() == []

@@ -260,17 +260,17 @@ k1 AS (
   FROM sums
 )
 SELECT aircraft_level, time_level, member, period, CAST(days - ADOS AS DECIMAL(10,2)) AS ADIS, ADOS, ADOSS, ADOSU,
-  CAST(100 * {_r('d', 'c', 4, 18)} AS DECIMAL(10,4)) AS DYR,
-  CAST(100 * {_r('x', 'c', 4, 18)} AS DECIMAL(10,4)) AS CNR,
+  TRY_CAST(100 * {_r('d', 'c', 4, 18)} AS DECIMAL(10,4)) AS DYR,
+  TRY_CAST(100 * {_r('x', 'c', 4, 18)} AS DECIMAL(10,4)) AS CNR,
   CAST(100 - {_r('100 * (d + x)', 'c', 2, 18)} AS DECIMAL(10,2)) AS TDR,
-  CAST(100 * {_r('m', 'd', 2, 18)} AS DECIMAL(10,2)) AS "ADD"
+  TRY_CAST(100 * {_r('m', 'd', 2, 18)} AS DECIMAL(10,2)) AS "ADD"
 FROM k1"""
 
 
 def _rates_sql(prefix: str, r: str) -> str:
     return (
-        f"CAST(1000 * {_r(f'100 * {r}', 'h', 3, 18)} AS DECIMAL(10,3)) AS {prefix}RRh, "
-        f"CAST(100 * {_r(r, 'c', 2, 18)} AS DECIMAL(10,2)) AS {prefix}RRc"
+        f"TRY_CAST(1000 * {_r(f'100 * {r}', 'h', 3, 18)} AS DECIMAL(10,3)) AS {prefix}RRh, "
+        f"TRY_CAST(100 * {_r(r, 'c', 2, 18)} AS DECIMAL(10,2)) AS {prefix}RRc"
     )
 
 

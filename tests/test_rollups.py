@@ -43,3 +43,24 @@ def test_report_rates(warehouse):
     """Two maintenance reports and one pilot report in January."""
     row = _row(olap.rollup_report_rates(warehouse), "Airbus", "2024-01")
     assert [row[k] for k in olap.RATE_COLUMNS] == [400, 75, 133, 25, 267, 50]
+
+
+# Made up: XY-AAA flies for 36 seconds, 0.01 hours, and has 120 reports; 12,000,000 reports per 1,000 hours don't fit decimal(10,3).
+BARELY_FLOWN = [
+    ("f1", "XY-AAA", "01-10 08:00", "01-10 08:01", "01-10 08:00:00", "01-10 08:00:36", False),
+    ("f2", "XY-BBB", "01-11 08:00", "01-11 10:00", "01-11 08:00", "01-11 10:00", False),
+]
+BUSY_REPORTS = [(i, "XY-AAA", "MAREP", 1, "01-10") for i in range(120)] + [(200, "XY-BBB", "MAREP", 1, "01-11")]
+
+
+@pytest.fixture()
+def barely_flown(spark):
+    return build_warehouse(make_sources(spark, flights=BARELY_FLOWN, slots=[(1, "XY-BBB", "01-20 00:00", "01-21 00:00", True)], reports=BUSY_REPORTS)).warehouse
+
+
+def test_airport_rates_of_an_aircraft_that_barely_flew(barely_flown):
+    """The hourly rate too large for its column is NULL; the row, its cycle rate and all other rows stay."""
+    rates = olap.maintenance_rates_by_airport(barely_flown)
+    assert dict(rates.dtypes)["MRRh"] == "decimal(10,3)"
+    rows = {r.member: (r.MRRh, r.MRRc) for r in rates.where("aircraft_level = 'aircraft'").collect()}
+    assert rows == {"XY-AAA": (None, D("12000.00")), "XY-BBB": (D("500.000"), D("100.00"))}

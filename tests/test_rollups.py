@@ -64,3 +64,13 @@ def test_airport_rates_of_an_aircraft_that_barely_flew(barely_flown):
     assert dict(rates.dtypes)["MRRh"] == "decimal(10,3)"
     rows = {r.member: (r.MRRh, r.MRRc) for r in rates.where("aircraft_level = 'aircraft'").collect()}
     assert rows == {"XY-AAA": (None, D("12000.00")), "XY-BBB": (D("500.000"), D("100.00"))}
+
+
+def test_report_rates_of_an_aircraft_that_barely_flew(barely_flown):
+    """By month and year the same holds, and the rates that fit stay."""
+    rollup = olap.rollup_report_rates(barely_flown)
+    for period in ("2024-01", "2024"):
+        row = _row(rollup, "XY-AAA", period)
+        assert [row[k] for k in olap.RATE_COLUMNS] == [None, 12000, 0, 0, None, 12000]
+        row = _row(rollup, "XY-BBB", period)
+        assert [row[k] for k in olap.RATE_COLUMNS] == [500, 100, 0, 0, 500, 100]
